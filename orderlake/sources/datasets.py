@@ -15,8 +15,14 @@ from pyspark.sql import types as T
 from orderlake.schemas import DATASET_SCHEMAS
 
 
+def _shape(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns in its order, cast to its types."""
+    """Select ``schema``'s columns in its order, cast to its types (a no-op when they match)."""
+    if _shape(df.schema) == _shape(schema):
+        return df
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -46,5 +52,8 @@ class Datasets:
         path = self.path(name)
         if self.fmt == "json":
             return read_json(self.spark, path, schema)
-        df = self.spark.read.format(self.fmt).load(path)
-        return conform(df, schema) if schema is not None else df
+        if schema is None:
+            return self.spark.read.format(self.fmt).load(path)
+        # The declared schema goes to the reader: no footer inference, and
+        # columns come back by name in schema order.
+        return self.spark.read.format(self.fmt).schema(schema).load(path)

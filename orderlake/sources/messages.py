@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.schemas import ENVELOPE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from orderlake.schemas import ENVELOPE_SCHEMA, ORDER_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,10 @@ def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     Text is kept exactly as sent.
     """
     text = F.col(text_col)
-    parsed = F.when(_is_one_object(text), F.from_json(text, ORDER_SCHEMA))
-    return raw.select(parsed.alias("_order")).select(
-        [F.col(f"_order.{c}").alias(c) for c in ORDER_COLUMNS]
-    )
+    # The shape test goes inside from_json's argument (NULL text parses to NULL)
+    # so that Catalyst can still prune the JSON schema to the fields used.
+    parsed = F.from_json(F.when(_is_one_object(text), text), ORDER_SCHEMA)
+    return raw.select(parsed.alias("_order")).select("_order.*")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
