@@ -37,12 +37,19 @@ def read_json(
 
 
 class Datasets:
-    """Datasets stored as ``<root>/<name>.<fmt>`` (a file or a folder of files)."""
+    """Datasets stored as ``<root>/<name>.<fmt>`` (a file or a folder of files).
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+    For ``fmt="json"``, ``multiline=True`` reads files that each hold one JSON
+    array; the default reads JSON Lines.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, fmt: str = "parquet", multiline: bool = False
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.multiline = multiline
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
@@ -51,7 +58,7 @@ class Datasets:
         schema = schema or DATASET_SCHEMAS.get(name)
         path = self.path(name)
         if self.fmt == "json":
-            return read_json(self.spark, path, schema)
+            return read_json(self.spark, path, schema, self.multiline)
         if schema is None:
             return self.spark.read.format(self.fmt).load(path)
         # The declared schema goes to the reader: no footer inference, and
