@@ -11,9 +11,16 @@ rounding, as the reports do.
 
 from __future__ import annotations
 
-from orderlake.schemas import FACT_COLUMNS, ORDER_FIELDS, ORDER_COLUMNS
 from pyspark.sql import types as T
 
+from orderlake.schemas import (
+    FACT_COLUMNS,
+    LOOKUP_SCHEMAS,
+    ORDER_COLUMNS,
+    ORDER_FIELDS,
+    REQUIRED_ORDER_FIELDS,
+)
+
 _COLS = ", ".join(ORDER_COLUMNS)
 
 
@@ -355,6 +362,65 @@ DIM_LOCATION_MERGE = f"""
 SELECT * FROM ({ZONE_HISTORY})
 """
 
+# The older merge rules as a walk over each zone's loads in time order: with
+# no current version the load opens one; a current version whose zone_name or
+# region differ by plain inequality (NULL never differs) is closed, and the
+# zone waits for its next load to open again.
+ZONE_HISTORY_COMPAT = f"""
+WITH RECURSIVE zone_loads AS ({ZONE_LOADS}),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY snapshot_at) AS rn FROM zone_loads
+),
+walk(zone_id, rn, cur_from, cur_name, cur_city, cur_state, cur_region, closed_from, closed_at) AS (
+    SELECT zone_id, rn, snapshot_at, zone_name, city, state, region,
+           CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS TIMESTAMPTZ)
+    FROM ordered WHERE rn = 1
+    UNION ALL
+    SELECT w.zone_id, l.rn,
+           CASE WHEN w.cur_from IS NULL THEN l.snapshot_at
+                WHEN COALESCE(w.cur_region <> l.region OR w.cur_name <> l.zone_name, false) THEN NULL
+                ELSE w.cur_from END,
+           CASE WHEN w.cur_from IS NULL THEN l.zone_name
+                WHEN COALESCE(w.cur_region <> l.region OR w.cur_name <> l.zone_name, false) THEN NULL
+                ELSE w.cur_name END,
+           CASE WHEN w.cur_from IS NULL THEN l.city
+                WHEN COALESCE(w.cur_region <> l.region OR w.cur_name <> l.zone_name, false) THEN NULL
+                ELSE w.cur_city END,
+           CASE WHEN w.cur_from IS NULL THEN l.state
+                WHEN COALESCE(w.cur_region <> l.region OR w.cur_name <> l.zone_name, false) THEN NULL
+                ELSE w.cur_state END,
+           CASE WHEN w.cur_from IS NULL THEN l.region
+                WHEN COALESCE(w.cur_region <> l.region OR w.cur_name <> l.zone_name, false) THEN NULL
+                ELSE w.cur_region END,
+           CASE WHEN w.cur_from IS NOT NULL
+                 AND COALESCE(w.cur_region <> l.region OR w.cur_name <> l.zone_name, false)
+                THEN w.cur_from END,
+           CASE WHEN w.cur_from IS NOT NULL
+                 AND COALESCE(w.cur_region <> l.region OR w.cur_name <> l.zone_name, false)
+                THEN l.snapshot_at END
+    FROM walk w JOIN ordered l ON l.zone_id = w.zone_id AND l.rn = w.rn + 1
+),
+versions AS (
+    SELECT DISTINCT zone_id, cur_from, cur_name, cur_city, cur_state, cur_region
+    FROM walk WHERE cur_from IS NOT NULL
+),
+closes AS (SELECT zone_id, closed_from, closed_at FROM walk WHERE closed_from IS NOT NULL),
+history AS (
+    SELECT v.zone_id, v.cur_name AS zone_name, v.cur_city AS city, v.cur_state AS state,
+           v.cur_region AS region, v.cur_from AS effective_from, c.closed_at AS effective_to,
+           c.closed_at IS NULL AS is_current
+    FROM versions v LEFT JOIN closes c ON v.zone_id = c.zone_id AND v.cur_from = c.closed_from
+)
+"""
+
+DIM_LOCATION_HISTORY_COMPAT = ZONE_HISTORY_COMPAT + "SELECT * FROM history"
+
+CHECK_SINGLE_CURRENT_ZONE = ZONE_HISTORY_COMPAT + """
+SELECT 'FAIL: multiple current rows in dim_location' AS check_result, zone_id,
+       COUNT(*) AS current_count
+FROM history WHERE is_current GROUP BY zone_id HAVING COUNT(*) > 1
+"""
+
 VALIDATE_ORDER_IDENTITY = """
 SELECT "check", bad_rows, bad_rows = 0 AS passed FROM (
     SELECT 1 AS pos, 'required_fields' AS "check", COUNT(*) FILTER (WHERE {required}) AS bad_rows
@@ -372,8 +438,6 @@ SELECT "check", bad_rows, bad_rows = 0 AS passed FROM (
 
 
 def _required() -> str:
-    from orderlake.schemas import REQUIRED_ORDER_FIELDS
-
     return " OR ".join(f"{c} IS NULL" for c in REQUIRED_ORDER_FIELDS)
 
 
@@ -440,8 +504,6 @@ def _lookup_checks(table: str, key: str, cols: list[str]) -> str:
 
 
 def _validate_lookups() -> str:
-    from orderlake.schemas import LOOKUP_SCHEMAS
-
     parts = []
     for table, schema in LOOKUP_SCHEMAS.items():
         cols = schema.fieldNames()
@@ -544,6 +606,8 @@ def oracle_queries() -> dict[str, str]:
         "dim_location_initial": _with(dim["dim_location"]),
         "dim_location_history": _with(DIM_LOCATION_HISTORY),
         "dim_location_merge": _with(DIM_LOCATION_MERGE),
+        "dim_location_history_compat": DIM_LOCATION_HISTORY_COMPAT,
+        "check_single_current_zone": CHECK_SINGLE_CURRENT_ZONE,
         "dedupe_orders": _with(DEDUPE_ORDERS),
         "revenue_by_restaurant": _with(REVENUE_BY_RESTAURANT),
         "delivery_by_zone": _with(DELIVERY_BY_ZONE),
