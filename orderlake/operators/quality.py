@@ -156,11 +156,16 @@ def validate_order_references(orders: DataFrame, lookups: Mapping[str, DataFrame
         ("zone_known", "zone_id", "map_delivery_zones"),
         ("payment_known", "payment_method_id", "map_payment_methods"),
     ]
-    out = orders.select(*[key for _, key, _ in refs])
+    # Count orders per key combination first (a map-side partial aggregate),
+    # so the joins meet one row per combination, not one per order.
+    out = orders.groupBy(*[key for _, key, _ in refs]).agg(F.count(F.lit(1)).alias("_n"))
     for check, key, table in refs:
         known = lookups[table].select(key).distinct().withColumn(f"_{check}", F.lit(True))
         out = out.join(known, key, "left")
-    totals = out.agg(*[F.count_if(F.col(f"_{c}").isNull()).alias(c) for c, _, _ in refs])
+    totals = out.agg(*[
+        F.sum(F.when(F.col(f"_{c}").isNull(), F.col("_n")).otherwise(0)).alias(c)
+        for c, _, _ in refs
+    ])
     names = [c for c, _, _ in refs]
     return _check_rows(_unpivot(totals, names), names)
 

@@ -8,8 +8,8 @@ counts are exact integers (cents, minutes), so regrouping them after the
 join gives the same figures as joining first; averages and shares are taken
 last with exact half-away-from-zero rounding.
 
-Sort orders follow the stated contract: NULL first ascending, last
-descending, with the group keys as tie-breakers.
+Sorts put NULL first ascending and last descending, with the group keys as
+tie-breakers, so every report has one defined row order.
 """
 
 from __future__ import annotations

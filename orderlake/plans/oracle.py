@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: an independent statement of what each query returns.
+"""SQL for DuckDB: an independent statement of what each query returns.
 
 The SQL runs over the datasets registered as views under their own names
 (``order_messages``, ``bulk_orders``, the six ``map_*`` lookups and

@@ -1,4 +1,4 @@
-"""Every job against its DuckDB reference SQL over the same datasets."""
+"""Every job against its independent DuckDB SQL over the same datasets."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import compare
 from orderlake.plans import jobs
 from orderlake.plans.oracle import oracle_queries
 
-# Jobs whose result order is part of the contract.
+# Jobs whose row order is part of their result.
 ORDERED = {
     "revenue_by_restaurant", "delivery_by_zone", "payment_mix", "cancellation_breakdown",
     "cancellation_breakdown_exact", "top_drivers", "cuisine_by_city", "hourly_pattern",
@@ -41,11 +41,11 @@ def _check(spark, data_dir, duck_by_folder, name, folder):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_on_odd_rows(spark, data_dir, duck_by_folder, name):
+def test_matches_duckdb_on_odd_rows(spark, data_dir, duck_by_folder, name):
     """The dirty copy: NULLs, repeated rows and repeated keys everywhere."""
     _check(spark, data_dir, duck_by_folder, name, "odd")
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_match_reference_at_sf001(spark, data_dir, duck_by_folder, name):
+def test_reports_match_duckdb_at_sf001(spark, data_dir, duck_by_folder, name):
     _check(spark, data_dir, duck_by_folder, name, "sf0.01")

@@ -141,3 +141,14 @@ def test_enrich_keeps_every_order_and_repeats_on_repeated_lookup_keys(spark):
     rows = {r.order_id: r for r in obt.collect()}
     assert rows[fixtures.order(2)[0]].restaurant_name is None
     assert rows[fixtures.order(3)[0]].zone_name is None
+
+
+def test_published_bulk_orders_parse_back_exactly(spark, data_dir):
+    from orderlake.plans import jobs
+    from orderlake.sources.datasets import Datasets
+
+    root = f"{data_dir}/odd"
+    messages = jobs.publish_orders(spark, root)
+    back = parse_orders(messages.withColumnRenamed("value", "order_raw"))
+    bulk = Datasets(spark, root).read("bulk_orders")
+    assert back.exceptAll(bulk).count() == 0 and bulk.exceptAll(back).count() == 0
