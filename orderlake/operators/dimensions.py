@@ -22,39 +22,45 @@ from orderlake.operators.relational import latest_per_key
 from orderlake.schemas import DIM_LOCATION_SCHEMA, FACT_COLUMNS, LOCATION_ATTRS
 
 
-def _latest_order() -> list[Column]:
+# Attributes of each Type 1 dimension, in column order (the order breaks ties).
+CUSTOMER_ATTRS = ["customer_name", "customer_email", "customer_phone"]
+DRIVER_ATTRS = ["driver_name", "driver_rating", "driver_phone"]
+RESTAURANT_ATTRS = ["restaurant_name", "cuisine_id", "cuisine_type", "avg_prep_time_min"]
+PAYMENT_ATTRS = ["payment_method", "is_digital"]
+STATUS_ATTRS = ["order_status", "is_completed"]
+
+
+def latest_order() -> list[Column]:
+    """Ranking of enriched rows for "latest": valid order time, then order id."""
     return [parse_order_time(F.col("order_timestamp")), F.col("order_id")]
 
 
 def scd1(obt: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
     """Type 1 dimension over the enriched orders: one row per distinct key."""
-    return latest_per_key(obt, keys, attrs, _latest_order())
+    return latest_per_key(obt, keys, attrs, latest_order())
 
 
 def dim_customer(obt: DataFrame) -> DataFrame:
-    return scd1(obt, ["customer_id"], ["customer_name", "customer_email", "customer_phone"])
+    return scd1(obt, ["customer_id"], CUSTOMER_ATTRS)
 
 
 def dim_driver(obt: DataFrame) -> DataFrame:
-    return scd1(obt, ["driver_id"], ["driver_name", "driver_rating", "driver_phone"])
+    return scd1(obt, ["driver_id"], DRIVER_ATTRS)
 
 
 def dim_restaurant(obt: DataFrame) -> DataFrame:
     """Every restaurant seen in orders; unknown ids get NULL name and prep time."""
-    return scd1(
-        obt, ["restaurant_id"],
-        ["restaurant_name", "cuisine_id", "cuisine_type", "avg_prep_time_min"],
-    )
+    return scd1(obt, ["restaurant_id"], RESTAURANT_ATTRS)
 
 
 def dim_payment(obt: DataFrame) -> DataFrame:
-    return scd1(obt, ["payment_method_id"], ["payment_method", "is_digital"])
+    return scd1(obt, ["payment_method_id"], PAYMENT_ATTRS)
 
 
 def dim_order_status(obt: DataFrame) -> DataFrame:
     """One row per (status key, reason text) pair seen."""
-    out = scd1(obt, ["order_status_id", "cancellation_reason"], ["order_status", "is_completed"])
-    return out.select("order_status_id", "cancellation_reason", "order_status", "is_completed")
+    out = scd1(obt, ["order_status_id", "cancellation_reason"], STATUS_ATTRS)
+    return out.select("order_status_id", "cancellation_reason", *STATUS_ATTRS)
 
 
 def zones_seen(obt: DataFrame) -> DataFrame:

@@ -20,13 +20,21 @@ def latest_per_key(
     with a map-side partial aggregate, so a key holding a third of all rows is reduced
     inside each task before anything is shuffled, and no group is collected anywhere.
     """
-    ranked = [c.alias(f"_rank{i}") for i, c in enumerate(order_by)]
-    best = F.max(F.struct(*ranked, *[F.col(a) for a in attrs])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
+    return df.groupBy(*keys).agg(latest_of(attrs, order_by).alias("_best")).select(
         *keys, *[F.col(f"_best.{a}").alias(a) for a in attrs]
     )
 
 
+def latest_of(attrs: Sequence[str], order_by: Sequence[Column]) -> Column:
+    """Aggregate: struct of ``attrs`` from the greatest row by ``order_by``, then ``attrs``.
+
+    Can sit beside other aggregates of the same ``groupBy``, so a per-key
+    summary and a dimension's attributes come out of one pass.
+    """
+    ranked = [c.alias(f"_rank{i}") for i, c in enumerate(order_by)]
+    return F.max(F.struct(*ranked, *[F.col(a) for a in attrs]))
+
+
 def share_of_total(df: DataFrame, count_col: str, out: str, places: int = 1) -> DataFrame:
     """Each row's percentage of the column total, rounded half away from zero.
 

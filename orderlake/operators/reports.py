@@ -8,28 +8,47 @@ counts are exact integers (cents, minutes), so regrouping them after the
 join gives the same figures as joining first; averages and shares are taken
 last with exact half-away-from-zero rounding.
 
+Every joining report comes in two forms sharing one roll-up:
+
+- ``report(fact, dim, ...)`` over gold tables (as the refresh writes them);
+- ``report_one_pass(obt)`` over the enriched orders the gold tables are built
+  from. There the dimension's attributes are one more aggregate of the same
+  ``groupBy`` as the fact's per-key sums, so the orders are scanned and
+  shuffled once. A dimension built from the same rows has exactly one row per
+  non-NULL key, so this equals the inner join of the two.
+
 Sorts put NULL first ascending and last descending, with the group keys as
 tie-breakers, so every report has one defined row order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.exact import avg_from_units, sum_units, units_to_double
+from orderlake.functions.exact import avg_from_units, sum_units, units, units_to_double
 from orderlake.functions.times import order_hour
-from orderlake.operators.relational import current, delivered, rated, share_of_total
+from orderlake.operators import dimensions as D
+from orderlake.operators.relational import current, delivered, latest_of, rated, share_of_total
+from orderlake.schemas import LOCATION_ATTRS
+
 
+def _measure(name: str, col: str, scale: int, when: Column | None = None) -> list[Column]:
+    """Partial aggregates for an exact average of ``col``: unit sum and non-NULL count.
 
-def _measure(name: str, col: str, scale: int) -> list[Column]:
-    """Partial aggregates for an exact average of ``col``: unit sum and non-NULL count."""
+    With ``when``, only rows meeting it are counted.
+    """
+    value = F.col(col) if when is None else F.when(when, F.col(col))
     return [
-        sum_units(F.col(col), scale).alias(f"{name}_s"),
-        F.count(col).alias(f"{name}_n"),
+        F.sum(units(value, scale)).alias(f"{name}_s"),
+        F.count(value).alias(f"{name}_n"),
     ]
 
 
+def _rows(when: Column | None = None) -> Column:
+    return (F.count(F.lit(1)) if when is None else F.count_if(when)).alias("n")
+
+
 def _regroup(name: str) -> list[Column]:
     return [F.sum(f"{name}_s").alias(f"{name}_s"), F.sum(f"{name}_n").alias(f"{name}_n")]
 
@@ -46,15 +65,29 @@ def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
-def revenue_by_restaurant(fact: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
-    """Orders, revenue, average order value and average tip by restaurant name and cuisine."""
-    per_key = fact.groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).alias("n"), *_measure("total", "total_amount", 2),
-        *_measure("tip", "tip_amount", 2),
-    )
-    joined = per_key.join(
-        dim_restaurant.select("restaurant_id", "restaurant_name", "cuisine_type"), "restaurant_id"
-    )
+def _with_latest(
+    obt: DataFrame, keys: list[str], measures: list[Column], attrs: list[str]
+) -> DataFrame:
+    """Per key: ``measures`` and the latest row's ``attrs``, in one aggregate."""
+    out = obt.groupBy(*keys).agg(*measures, latest_of(attrs, D.latest_order()).alias("_best"))
+    return out.select("*", *[F.col(f"_best.{a}").alias(a) for a in attrs]).drop("_best")
+
+
+def _known(per_key: DataFrame, *keys: str) -> DataFrame:
+    """Rows an inner join on ``keys`` keeps: every key non-NULL."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return per_key.where(cond)
+
+
+# --- revenue by restaurant ---------------------------------------------------
+
+def _revenue_measures() -> list[Column]:
+    return [_rows(), *_measure("total", "total_amount", 2), *_measure("tip", "tip_amount", 2)]
+
+
+def _revenue_rollup(joined: DataFrame) -> DataFrame:
     out = joined.groupBy("restaurant_name", "cuisine_type").agg(
         F.sum("n").alias("total_orders"), *_regroup("total"), *_regroup("tip")
     )
@@ -66,17 +99,32 @@ def revenue_by_restaurant(fact: DataFrame, dim_restaurant: DataFrame) -> DataFra
     ).orderBy(_desc("total_revenue"), _asc("restaurant_name"), _asc("cuisine_type"))
 
 
-def delivery_by_zone(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Rated orders' delivery time, prep time and rating by current zone, slowest first."""
-    per_key = rated(fact).groupBy("zone_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        *_measure("deliv", "delivery_time_minutes", 0),
-        *_measure("prep", "prep_time_minutes", 0),
-        *_measure("rating", "rating", 2),
-    )
+def revenue_by_restaurant(fact: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
+    """Orders, revenue, average order value and average tip by restaurant name and cuisine."""
+    per_key = fact.groupBy("restaurant_id").agg(*_revenue_measures())
     joined = per_key.join(
-        current(dim_location).select("zone_id", "zone_name", "city", "region"), "zone_id"
+        dim_restaurant.select("restaurant_id", "restaurant_name", "cuisine_type"), "restaurant_id"
     )
+    return _revenue_rollup(joined)
+
+
+def revenue_by_restaurant_one_pass(obt: DataFrame) -> DataFrame:
+    per_key = _with_latest(obt, ["restaurant_id"], _revenue_measures(), D.RESTAURANT_ATTRS)
+    return _revenue_rollup(_known(per_key, "restaurant_id"))
+
+
+# --- delivery by zone --------------------------------------------------------
+
+def _zone_measures(when: Column | None = None) -> list[Column]:
+    return [
+        _rows(when),
+        *_measure("deliv", "delivery_time_minutes", 0, when),
+        *_measure("prep", "prep_time_minutes", 0, when),
+        *_measure("rating", "rating", 2, when),
+    ]
+
+
+def _zone_rollup(joined: DataFrame) -> DataFrame:
     out = joined.groupBy("zone_name", "city", "region").agg(
         F.sum("n").alias("total_orders"), *_regroup("deliv"), *_regroup("prep"),
         *_regroup("rating"),
@@ -89,14 +137,30 @@ def delivery_by_zone(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     ).orderBy(_desc("avg_delivery_min"), _asc("zone_name"), _asc("city"), _asc("region"))
 
 
-def payment_mix(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
-    """Orders, revenue and share of orders (not of revenue) by payment method."""
-    per_key = fact.groupBy("payment_method_id").agg(
-        F.count(F.lit(1)).alias("n"), sum_units(F.col("total_amount")).alias("total_s")
-    )
+def delivery_by_zone(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Rated orders' delivery time, prep time and rating by current zone, slowest first."""
+    per_key = rated(fact).groupBy("zone_id").agg(*_zone_measures())
     joined = per_key.join(
-        dim_payment.select("payment_method_id", "payment_method", "is_digital"), "payment_method_id"
+        current(dim_location).select("zone_id", "zone_name", "city", "region"), "zone_id"
+    )
+    return _zone_rollup(joined)
+
+
+def delivery_by_zone_one_pass(obt: DataFrame) -> DataFrame:
+    """As :func:`delivery_by_zone` with the zone dimension's first load from ``obt``."""
+    per_key = _with_latest(
+        obt, ["zone_id"], _zone_measures(F.col("rating").isNotNull()), LOCATION_ATTRS
     )
+    return _zone_rollup(_known(per_key, "zone_id").where(F.col("n") > 0))
+
+
+# --- payment mix -------------------------------------------------------------
+
+def _payment_measures() -> list[Column]:
+    return [_rows(), sum_units(F.col("total_amount")).alias("total_s")]
+
+
+def _payment_rollup(joined: DataFrame) -> DataFrame:
     out = joined.groupBy("payment_method", "is_digital").agg(
         F.sum("n").alias("order_count"), F.sum("total_s").alias("total_s")
     )
@@ -107,6 +171,22 @@ def payment_mix(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
     ).orderBy(_desc("total_revenue"), _asc("payment_method"), _asc("is_digital"))
 
 
+def payment_mix(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    """Orders, revenue and share of orders (not of revenue) by payment method."""
+    per_key = fact.groupBy("payment_method_id").agg(*_payment_measures())
+    joined = per_key.join(
+        dim_payment.select("payment_method_id", "payment_method", "is_digital"), "payment_method_id"
+    )
+    return _payment_rollup(joined)
+
+
+def payment_mix_one_pass(obt: DataFrame) -> DataFrame:
+    per_key = _with_latest(obt, ["payment_method_id"], _payment_measures(), D.PAYMENT_ATTRS)
+    return _payment_rollup(_known(per_key, "payment_method_id"))
+
+
+# --- cancellations -----------------------------------------------------------
+
 def _breakdown(counts: DataFrame) -> DataFrame:
     out = share_of_total(counts, "order_count", "pct_of_total")
     return out.select("order_status", "cancellation_reason", "order_count", "pct_of_total").orderBy(
@@ -114,6 +194,13 @@ def _breakdown(counts: DataFrame) -> DataFrame:
     )
 
 
+def _breakdown_rollup(joined: DataFrame) -> DataFrame:
+    counts = joined.groupBy("order_status", "cancellation_reason").agg(
+        F.sum("n").alias("order_count")
+    )
+    return _breakdown(counts)
+
+
 def cancellation_breakdown(fact: DataFrame, dim_order_status: DataFrame) -> DataFrame:
     """Counts and shares by status and reason, joining the fact on status alone.
 
@@ -121,15 +208,28 @@ def cancellation_breakdown(fact: DataFrame, dim_order_status: DataFrame) -> Data
     reason key, so each order is counted once per reason seen with its status.
     Kept for comparison; :func:`cancellation_breakdown_exact` counts each order once.
     """
-    per_key = fact.groupBy("order_status_id").agg(F.count(F.lit(1)).alias("n"))
+    per_key = fact.groupBy("order_status_id").agg(_rows())
     joined = per_key.join(
         dim_order_status.select("order_status_id", "order_status", "cancellation_reason"),
         "order_status_id",
     )
-    counts = joined.groupBy("order_status", "cancellation_reason").agg(
-        F.sum("n").alias("order_count")
+    return _breakdown_rollup(joined)
+
+
+def cancellation_breakdown_one_pass(obt: DataFrame) -> DataFrame:
+    """As :func:`cancellation_breakdown`, from one aggregate per (status, reason text).
+
+    Each dimension row of a status joins every order of that status, so its
+    count is the status total: a sum over the status's pairs, taken with a
+    window over the (few) aggregated pairs.
+    """
+    pairs = _with_latest(
+        obt, ["order_status_id", "cancellation_reason"], [_rows()], D.STATUS_ATTRS
     )
-    return _breakdown(counts)
+    joined = _known(pairs, "order_status_id").withColumn(
+        "n", F.sum("n").over(Window.partitionBy("order_status_id"))
+    )
+    return _breakdown_rollup(joined)
 
 
 def cancellation_breakdown_exact(obt: DataFrame) -> DataFrame:
@@ -140,20 +240,17 @@ def cancellation_breakdown_exact(obt: DataFrame) -> DataFrame:
     return _breakdown(counts)
 
 
-def top_drivers(
-    fact: DataFrame, dim_driver: DataFrame, min_deliveries: int = 3, k: int = 10
-) -> DataFrame:
-    """Best drivers by rating, then average tip, among those with enough deliveries.
+# --- top drivers -------------------------------------------------------------
 
-    Groups are (driver_name, driver_rating) from the dimension, so drivers
-    sharing both share a row.
-    """
-    per_key = delivered(fact).groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        *_measure("deliv", "delivery_time_minutes", 0),
-        *_measure("tip", "tip_amount", 2),
-    )
-    joined = per_key.join(dim_driver.select("driver_id", "driver_name", "driver_rating"), "driver_id")
+def _driver_measures(when: Column | None = None) -> list[Column]:
+    return [
+        _rows(when),
+        *_measure("deliv", "delivery_time_minutes", 0, when),
+        *_measure("tip", "tip_amount", 2, when),
+    ]
+
+
+def _drivers_rollup(joined: DataFrame, min_deliveries: int, k: int) -> DataFrame:
     out = (
         joined.groupBy("driver_name", "driver_rating")
         .agg(F.sum("n").alias("deliveries"), *_regroup("deliv"), *_regroup("tip"))
@@ -166,18 +263,34 @@ def top_drivers(
     ).orderBy(_desc("driver_rating"), _desc("avg_tip_received"), _asc("driver_name")).limit(k)
 
 
-def cuisine_by_city(
-    fact: DataFrame, dim_restaurant: DataFrame, dim_location: DataFrame
+def top_drivers(
+    fact: DataFrame, dim_driver: DataFrame, min_deliveries: int = 3, k: int = 10
 ) -> DataFrame:
-    """Delivered orders, revenue and rating by current city and cuisine."""
-    per_key = delivered(fact).groupBy("restaurant_id", "zone_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        sum_units(F.col("total_amount")).alias("total_s"),
-        *_measure("rating", "rating", 2),
+    """Best drivers by rating, then average tip, among those with enough deliveries.
+
+    Groups are (driver_name, driver_rating) from the dimension, so drivers
+    sharing both share a row.
+    """
+    per_key = delivered(fact).groupBy("driver_id").agg(*_driver_measures())
+    joined = per_key.join(dim_driver.select("driver_id", "driver_name", "driver_rating"), "driver_id")
+    return _drivers_rollup(joined, min_deliveries, k)
+
+
+def top_drivers_one_pass(obt: DataFrame, min_deliveries: int = 3, k: int = 10) -> DataFrame:
+    per_key = _with_latest(
+        obt, ["driver_id"], _driver_measures(F.col("order_status_id") == 1), D.DRIVER_ATTRS
     )
-    joined = per_key.join(
-        dim_restaurant.select("restaurant_id", "cuisine_type"), "restaurant_id"
-    ).join(current(dim_location).select("zone_id", "city"), "zone_id")
+    return _drivers_rollup(_known(per_key, "driver_id").where(F.col("n") > 0), min_deliveries, k)
+
+
+# --- cuisine by city ---------------------------------------------------------
+
+def _city_measures(when: Column | None = None) -> list[Column]:
+    total = F.col("total_amount") if when is None else F.when(when, F.col("total_amount"))
+    return [_rows(when), F.sum(units(total)).alias("total_s"), *_measure("rating", "rating", 2, when)]
+
+
+def _city_rollup(joined: DataFrame) -> DataFrame:
     out = joined.groupBy("city", "cuisine_type").agg(
         F.sum("n").alias("orders"), F.sum("total_s").alias("total_s"), *_regroup("rating")
     )
@@ -188,6 +301,42 @@ def cuisine_by_city(
     ).orderBy(_asc("city"), _desc("revenue"), _asc("cuisine_type"))
 
 
+def cuisine_by_city(
+    fact: DataFrame, dim_restaurant: DataFrame, dim_location: DataFrame
+) -> DataFrame:
+    """Delivered orders, revenue and rating by current city and cuisine."""
+    per_key = delivered(fact).groupBy("restaurant_id", "zone_id").agg(*_city_measures())
+    joined = per_key.join(
+        dim_restaurant.select("restaurant_id", "cuisine_type"), "restaurant_id"
+    ).join(current(dim_location).select("zone_id", "city"), "zone_id")
+    return _city_rollup(joined)
+
+
+def cuisine_by_city_one_pass(obt: DataFrame) -> DataFrame:
+    """As :func:`cuisine_by_city`, with both dimensions from the same single aggregate.
+
+    One pass groups by (restaurant, zone) and keeps each pair's latest
+    restaurant and zone attributes; the latest per restaurant and per zone is
+    then the greatest over that key's pairs, taken with windows over the
+    aggregated pairs (one lineage, so the orders are scanned once).
+    """
+    rank = D.latest_order()
+    pairs = obt.groupBy("restaurant_id", "zone_id").agg(
+        *_city_measures(F.col("order_status_id") == 1),
+        latest_of(D.RESTAURANT_ATTRS, rank).alias("_rest"),
+        latest_of(LOCATION_ATTRS, rank).alias("_zone"),
+    )
+    joined = (
+        pairs.withColumn("_rest", F.max("_rest").over(Window.partitionBy("restaurant_id")))
+        .withColumn("_zone", F.max("_zone").over(Window.partitionBy("zone_id")))
+        .select("*", F.col("_rest.cuisine_type").alias("cuisine_type"),
+                F.col("_zone.city").alias("city"))
+    )
+    return _city_rollup(_known(joined, "restaurant_id", "zone_id").where(F.col("n") > 0))
+
+
+# --- reports over the fact alone ---------------------------------------------
+
 def hourly_pattern(fact: DataFrame) -> DataFrame:
     """Orders, average order value and delivery time by hour placed; NULL hour for bad times."""
     out = fact.groupBy(order_hour(F.col("order_timestamp")).alias("order_hour")).agg(
@@ -226,17 +375,3 @@ def discount_impact(fact: DataFrame) -> DataFrame:
         _avg("total", 2, 2).alias("avg_total"),
         _avg("tip", 2, 2).alias("avg_tip"),
     ).orderBy(_desc("avg_total"), _asc("discount_category"))
-
-
-__all__ = [
-    "cancellation_breakdown",
-    "cancellation_breakdown_exact",
-    "cuisine_by_city",
-    "delivery_by_zone",
-    "discount_band",
-    "discount_impact",
-    "hourly_pattern",
-    "payment_mix",
-    "revenue_by_restaurant",
-    "top_drivers",
-]

@@ -243,25 +243,23 @@ def run_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- reports ----------------------------------------------------------------
+# Over the raw datasets the dimensions are built from the same enriched rows as
+# the fact, so each report takes its one-pass form: one scan, one aggregate.
 
 def revenue_by_restaurant(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
-    return R.revenue_by_restaurant(L.fact, L.dim_restaurant)
+    return R.revenue_by_restaurant_one_pass(Layers(spark, root).obt)
 
 
 def delivery_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
-    return R.delivery_by_zone(L.fact, L.dim_location)
+    return R.delivery_by_zone_one_pass(Layers(spark, root).obt)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
-    return R.payment_mix(L.fact, L.dim_payment)
+    return R.payment_mix_one_pass(Layers(spark, root).obt)
 
 
 def cancellation_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
-    return R.cancellation_breakdown(L.fact, L.dim_order_status)
+    return R.cancellation_breakdown_one_pass(Layers(spark, root).obt)
 
 
 def cancellation_breakdown_exact(spark: SparkSession, root: str) -> DataFrame:
@@ -269,13 +267,11 @@ def cancellation_breakdown_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_drivers(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
-    return R.top_drivers(L.fact, L.dim_driver)
+    return R.top_drivers_one_pass(Layers(spark, root).obt)
 
 
 def cuisine_by_city(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
-    return R.cuisine_by_city(L.fact, L.dim_restaurant, L.dim_location)
+    return R.cuisine_by_city_one_pass(Layers(spark, root).obt)
 
 
 def hourly_pattern(spark: SparkSession, root: str) -> DataFrame:

@@ -128,3 +128,16 @@ def test_averages_round_half_away_from_zero_on_the_decimal_value(spark):
     assert row["avg_order_value"] == 1.01
     (band,) = R.discount_impact(df).collect()
     assert band["avg_tip"] == -1.01
+
+
+@pytest.mark.parametrize("name, dims", [
+    ("revenue_by_restaurant", ["dim_restaurant"]),
+    ("delivery_by_zone", ["dim_location"]),
+    ("payment_mix", ["dim_payment"]),
+    ("cancellation_breakdown", ["dim_order_status"]),
+    ("top_drivers", ["dim_driver"]),
+    ("cuisine_by_city", ["dim_restaurant", "dim_location"]),
+])
+def test_one_pass_form_equals_the_join_of_gold_tables(gold, name, dims):
+    joined = getattr(R, name)(gold["fact"], *[gold[d] for d in dims])
+    assert rows(getattr(R, f"{name}_one_pass")(gold["obt"])) == rows(joined)
