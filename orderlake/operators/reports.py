@@ -65,19 +65,31 @@ def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
+def _seen(keys: list[str]) -> list[Column]:
+    """Aggregates counting each key's non-NULL values in the group (0 only for the NULL key)."""
+    return [F.count(k).alias(f"_seen_{k}") for k in keys]
+
+
 def _with_latest(
     obt: DataFrame, keys: list[str], measures: list[Column], attrs: list[str]
 ) -> DataFrame:
     """Per key: ``measures`` and the latest row's ``attrs``, in one aggregate."""
-    out = obt.groupBy(*keys).agg(*measures, latest_of(attrs, D.latest_order()).alias("_best"))
+    out = obt.groupBy(*keys).agg(
+        *measures, *_seen(keys), latest_of(attrs, D.latest_order()).alias("_best")
+    )
     return out.select("*", *[F.col(f"_best.{a}").alias(a) for a in attrs]).drop("_best")
 
 
 def _known(per_key: DataFrame, *keys: str) -> DataFrame:
-    """Rows an inner join on ``keys`` keeps: every key non-NULL."""
+    """Groups an inner join on ``keys`` keeps: every key non-NULL.
+
+    Tested on the ``_seen_*`` counts rather than on the keys, because a filter
+    on a grouping key is pushed below the aggregate into the message parsing,
+    which would then parse every payload twice.
+    """
     cond = F.lit(True)
     for k in keys:
-        cond = cond & F.col(k).isNotNull()
+        cond = cond & (F.col(f"_seen_{k}") > 0)
     return per_key.where(cond)
 
 
@@ -323,6 +335,7 @@ def cuisine_by_city_one_pass(obt: DataFrame) -> DataFrame:
     rank = D.latest_order()
     pairs = obt.groupBy("restaurant_id", "zone_id").agg(
         *_city_measures(F.col("order_status_id") == 1),
+        *_seen(["restaurant_id", "zone_id"]),
         latest_of(D.RESTAURANT_ATTRS, rank).alias("_rest"),
         latest_of(LOCATION_ATTRS, rank).alias("_zone"),
     )

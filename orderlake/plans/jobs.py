@@ -21,7 +21,7 @@ from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
 from orderlake.operators.relational import row_counts
 from orderlake.plans import refresh
-from orderlake.plans.layers import DEFAULT_LOAD_TIME, DIMENSION_NAMES, Layers
+from orderlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from orderlake.schemas import LOOKUP_NAMES
 from orderlake.sources import files
 from orderlake.sources.datasets import Datasets

@@ -67,7 +67,7 @@ class FileMessageSource:
     folder: str
     glob: str = "*.parquet"
     fmt: str = "parquet"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 1000
 
 
 MessageSource = KafkaSource | FileMessageSource

@@ -59,9 +59,20 @@ def land_bronze(
     return start_append(decode_messages(messages), lake, table, trigger)
 
 
-def stream_table(lake: Lake, table: str) -> DataFrame:
+# Files per micro-batch when a stream reads a lake table. A bound keeps each
+# batch's memory and its recomputation after a lost executor small; with
+# ``AVAILABLE_NOW`` the stream still drains everything, in several batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def stream_table(
+    lake: Lake, table: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """A lake table as a stream: the rows already there first, then appends."""
-    return lake.spark.readStream.table(lake.qualified(table))
+    reader = lake.spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.table(lake.qualified(table))
 
 
 def stage_orders(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+import fixtures
 from orderlake.plans import jobs
 
 
@@ -32,11 +33,28 @@ def test_lookups_are_broadcast_and_orders_never_shuffled_for_enrichment(plan_of)
     assert "SortMergeJoin" not in plan
 
 
-def test_status_filter_reaches_the_scan(plan_of):
-    plan = plan_of("top_drivers")
+def test_status_filter_reaches_the_scan_of_a_gold_table(spark, capsys):
+    from orderlake.operators import reports as R
+    from orderlake.sources.tables import Lake
+
+    lake = Lake.fresh(spark)
+    fact = lake.replace(fixtures.orders(spark, [fixtures.order(1)]), "fact_orders")
+    dim = spark.createDataFrame([("drv-1", "Driver One", 4.5)],
+                                "driver_id string, driver_name string, driver_rating double")
+    capsys.readouterr()
+    R.top_drivers(fact, dim).explain()
+    plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(order_status_id), EqualTo(order_status_id,1)" in plan
 
 
+def test_each_report_parses_the_messages_once(plan_of):
+    for name in ["revenue_by_restaurant", "delivery_by_zone", "payment_mix",
+                 "cancellation_breakdown", "top_drivers", "cuisine_by_city"]:
+        plan = plan_of(name)
+        assert plan.count("order_messages.parquet") == 1, name
+        assert plan.count("from_json(") == 1, name
+
+
 def test_fact_is_aggregated_before_it_is_joined_to_a_dimension(plan_of):
     plan = plan_of("revenue_by_restaurant")
     assert "partial_count(1)" in plan and "partial_sum(cast(round((total_amount" in plan

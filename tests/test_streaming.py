@@ -74,3 +74,16 @@ def test_staging_equals_the_batch_union_and_resumes(spark):
     batch = enrich_orders(staged, fixtures.lookups(spark))
     assert sorted(map(tuple, lake.table("silver_obt_live").collect()), key=str) == sorted(
         map(tuple, batch.collect()), key=str)
+
+
+def test_bounded_micro_batches_still_drain_everything(spark):
+    lake = Lake.fresh(spark)
+    bulk = fixtures.orders(spark, [fixtures.order(n) for n in range(1, 7)])
+    bulk.repartition(6).write.format(lake.fmt).saveAsTable(lake.qualified("bulk_orders"))
+    query = streams.start_append(
+        streams.stream_table(lake, "bulk_orders", max_files_per_trigger=2), lake, "copy",
+        trigger=streams.AVAILABLE_NOW,
+    )
+    streams.drain(query)
+    assert lake.table("copy").count() == 6
+    assert len(query.recentProgress) >= 3
