@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.relational import orphans, row_counts
+from orderlake.operators.relational import orphans, row_counts, top_k
 from orderlake.schemas import LOOKUP_SCHEMAS, REQUIRED_ORDER_FIELDS
 
 FACT_CHECK_LABELS = {
@@ -97,13 +97,12 @@ def check_single_current_zone(dim_location: DataFrame) -> DataFrame:
 
 def check_duplicate_order_id(fact: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` order ids (exact, NULL as one) occurring more than once, most repeated first."""
-    return (
+    return top_k(
         fact.groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("duplicates"))
         .where(F.col("duplicates") > 1)
-        .select(F.lit(DUPLICATE_LABEL).alias("check_result"), "order_id", "duplicates")
-        .orderBy(F.col("duplicates").desc(), F.col("order_id").asc_nulls_first())
-        .limit(k)
+        .select(F.lit(DUPLICATE_LABEL).alias("check_result"), "order_id", "duplicates"),
+        k, F.col("duplicates").desc(), F.col("order_id").asc_nulls_first(),
     )
 
 

@@ -81,6 +81,20 @@ def current(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("is_current"))
 
 
+def join_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join of fact rows (or per-key fact aggregates) to a dimension.
+
+    No hint: the planner broadcasts whichever side is under the broadcast
+    threshold at run time and shuffles both otherwise.
+    """
+    return facts.join(dim, key, "inner")
+
+
+def join_current(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Inner join to the current version of a Type 2 dimension (not the version at order time)."""
+    return join_dimension(facts, current(dim), key)
+
+
 def delivered(fact: DataFrame) -> DataFrame:
     """Orders with status 1 (Delivered)."""
     return fact.where(F.col("order_status_id") == 1)

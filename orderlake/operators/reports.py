@@ -29,7 +29,15 @@ from pyspark.sql import functions as F
 from orderlake.functions.exact import avg_from_units, sum_units, units, units_to_double
 from orderlake.functions.times import order_hour
 from orderlake.operators import dimensions as D
-from orderlake.operators.relational import current, delivered, latest_of, rated, share_of_total
+from orderlake.operators.relational import (
+    delivered,
+    join_current,
+    join_dimension,
+    latest_of,
+    rated,
+    share_of_total,
+    top_k,
+)
 from orderlake.schemas import LOCATION_ATTRS
 
 
@@ -114,8 +122,9 @@ def _revenue_rollup(joined: DataFrame) -> DataFrame:
 def revenue_by_restaurant(fact: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
     """Orders, revenue, average order value and average tip by restaurant name and cuisine."""
     per_key = fact.groupBy("restaurant_id").agg(*_revenue_measures())
-    joined = per_key.join(
-        dim_restaurant.select("restaurant_id", "restaurant_name", "cuisine_type"), "restaurant_id"
+    joined = join_dimension(
+        per_key, dim_restaurant.select("restaurant_id", "restaurant_name", "cuisine_type"),
+        "restaurant_id",
     )
     return _revenue_rollup(joined)
 
@@ -152,8 +161,9 @@ def _zone_rollup(joined: DataFrame) -> DataFrame:
 def delivery_by_zone(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Rated orders' delivery time, prep time and rating by current zone, slowest first."""
     per_key = rated(fact).groupBy("zone_id").agg(*_zone_measures())
-    joined = per_key.join(
-        current(dim_location).select("zone_id", "zone_name", "city", "region"), "zone_id"
+    joined = join_current(
+        per_key, dim_location.select("zone_id", "zone_name", "city", "region", "is_current"),
+        "zone_id",
     )
     return _zone_rollup(joined)
 
@@ -186,8 +196,9 @@ def _payment_rollup(joined: DataFrame) -> DataFrame:
 def payment_mix(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
     """Orders, revenue and share of orders (not of revenue) by payment method."""
     per_key = fact.groupBy("payment_method_id").agg(*_payment_measures())
-    joined = per_key.join(
-        dim_payment.select("payment_method_id", "payment_method", "is_digital"), "payment_method_id"
+    joined = join_dimension(
+        per_key, dim_payment.select("payment_method_id", "payment_method", "is_digital"),
+        "payment_method_id",
     )
     return _payment_rollup(joined)
 
@@ -221,8 +232,8 @@ def cancellation_breakdown(fact: DataFrame, dim_order_status: DataFrame) -> Data
     Kept for comparison; :func:`cancellation_breakdown_exact` counts each order once.
     """
     per_key = fact.groupBy("order_status_id").agg(_rows())
-    joined = per_key.join(
-        dim_order_status.select("order_status_id", "order_status", "cancellation_reason"),
+    joined = join_dimension(
+        per_key, dim_order_status.select("order_status_id", "order_status", "cancellation_reason"),
         "order_status_id",
     )
     return _breakdown_rollup(joined)
@@ -268,11 +279,12 @@ def _drivers_rollup(joined: DataFrame, min_deliveries: int, k: int) -> DataFrame
         .agg(F.sum("n").alias("deliveries"), *_regroup("deliv"), *_regroup("tip"))
         .where(F.col("deliveries") >= min_deliveries)
     )
-    return out.select(
+    out = out.select(
         "driver_name", "driver_rating", "deliveries",
         _avg("deliv", 0, 1).alias("avg_delivery_min"),
         _avg("tip", 2, 2).alias("avg_tip_received"),
-    ).orderBy(_desc("driver_rating"), _desc("avg_tip_received"), _asc("driver_name")).limit(k)
+    )
+    return top_k(out, k, _desc("driver_rating"), _desc("avg_tip_received"), _asc("driver_name"))
 
 
 def top_drivers(
@@ -284,7 +296,9 @@ def top_drivers(
     sharing both share a row.
     """
     per_key = delivered(fact).groupBy("driver_id").agg(*_driver_measures())
-    joined = per_key.join(dim_driver.select("driver_id", "driver_name", "driver_rating"), "driver_id")
+    joined = join_dimension(
+        per_key, dim_driver.select("driver_id", "driver_name", "driver_rating"), "driver_id"
+    )
     return _drivers_rollup(joined, min_deliveries, k)
 
 
@@ -318,9 +332,12 @@ def cuisine_by_city(
 ) -> DataFrame:
     """Delivered orders, revenue and rating by current city and cuisine."""
     per_key = delivered(fact).groupBy("restaurant_id", "zone_id").agg(*_city_measures())
-    joined = per_key.join(
-        dim_restaurant.select("restaurant_id", "cuisine_type"), "restaurant_id"
-    ).join(current(dim_location).select("zone_id", "city"), "zone_id")
+    joined = join_current(
+        join_dimension(per_key, dim_restaurant.select("restaurant_id", "cuisine_type"),
+                       "restaurant_id"),
+        dim_location.select("zone_id", "city", "is_current"),
+        "zone_id",
+    )
     return _city_rollup(joined)
 
 

@@ -6,7 +6,8 @@ Each function takes a session and the folder holding the order datasets
 whole of that data.
 
 Reports and checks are declared over :class:`~orderlake.plans.layers.Layers`,
-one lazy plan from the raw files to the result. Jobs whose purpose is to
+one lazy plan from the raw files to the result. Jobs that read the enriched
+orders many times write them once to a table first. Jobs whose purpose is to
 write (tables, streams, exports) run against a fresh :class:`Lake` under the
 session's shared checkpoint folder and return what they wrote.
 """
@@ -49,7 +50,7 @@ def check_null_order_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_orphan_restaurant(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root).with_obt_written(Lake.fresh(spark))
     return Q.check_orphan_restaurant(L.fact, L.dim_restaurant)
 
 
@@ -90,11 +91,12 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_counts(spark: SparkSession, root: str) -> DataFrame:
-    return row_counts(spark, Layers(spark, root).dimensions(), "dim_table", "rows")
+    L = Layers(spark, root).with_obt_written(Lake.fresh(spark))
+    return row_counts(spark, L.dimensions(), "dim_table", "rows")
 
 
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root).with_obt_written(Lake.fresh(spark))
     return Q.quality_summary(L.fact, L.dimensions(), L.staged, L.bulk)
 
 
@@ -155,9 +157,8 @@ def fact_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
     lake = Lake.fresh(spark)
-    lake.replace(L.obt, "silver_obt")
+    Layers(spark, root).with_obt_written(lake)
     return refresh.refresh_gold(lake, DEFAULT_LOAD_TIME)
 
 

@@ -20,6 +20,7 @@ from orderlake.operators.orders import enrich_orders, merge_orders
 from orderlake.schemas import LOOKUP_NAMES
 from orderlake.sources.datasets import Datasets
 from orderlake.sources.messages import parse_messages
+from orderlake.sources.tables import Lake
 
 # Load time stamped on first-load zone versions when none is given: the day
 # after the order history ends.
@@ -36,11 +37,22 @@ class Layers:
 
     def __init__(
         self, spark: SparkSession, root: str, fmt: str = "parquet",
-        load_time: datetime = DEFAULT_LOAD_TIME,
+        load_time: datetime = DEFAULT_LOAD_TIME, obt: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.datasets = Datasets(spark, root, fmt)
         self.load_time = load_time
+        self._obt = obt
+
+    def with_obt_written(self, lake: Lake) -> Layers:
+        """The same layers with the enriched orders written once to ``lake`` and read back.
+
+        For jobs that read the enriched orders many times (a fact and several
+        dimensions): the messages are parsed once, each reader scans only the
+        Parquet columns it needs, and the lineage is cut at a durable table.
+        """
+        obt = lake.replace(self.obt, "silver_obt")
+        return Layers(self.spark, self.datasets.root, self.datasets.fmt, self.load_time, obt)
 
     def read(self, name: str) -> DataFrame:
         return self.datasets.read(name)
@@ -69,9 +81,11 @@ class Layers:
     def staged(self) -> DataFrame:
         return merge_orders(self.parsed, self.bulk)
 
-    @cached_property
+    @property
     def obt(self) -> DataFrame:
-        return enrich_orders(self.staged, self.lookups)
+        if self._obt is None:
+            self._obt = enrich_orders(self.staged, self.lookups)
+        return self._obt
 
     @cached_property
     def fact(self) -> DataFrame:
