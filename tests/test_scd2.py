@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlake.operators import dimensions as D
@@ -105,3 +107,50 @@ def test_replay_writes_through_tables_and_keeps_one_current_row(spark):
     assert not lake.exists("dim_location__staging")
     # zone 6: the repeat with the greater name wins in run 2, and stays in run 3
     assert [r[0] for r in _versions(dim, 6)] == ["Zone 6", "Zone 6 twin", "Zone 6"]
+
+
+def _brute_force(loads, compat):
+    """Plain-Python replay of the merge rules: {zone: [versions]} after all loads."""
+    versions = []   # dicts: zone, name, region, from, to, current
+    for at, rows in loads:
+        for zone, name, region in rows:
+            cur = [v for v in versions if v["current"] and (
+                v["zone"] == zone if not compat else (zone is not None and v["zone"] == zone))]
+            if not cur:
+                versions.append(dict(zone=zone, name=name, region=region, frm=at, to=None,
+                                     current=True))
+                continue
+            (v,) = cur
+            if compat:
+                changed = (v["region"] is not None and region is not None and v["region"] != region) \
+                    or (v["name"] is not None and name is not None and v["name"] != name)
+            else:
+                changed = v["region"] != region or v["name"] != name
+            if changed:
+                v["to"], v["current"] = at, False
+                if not compat:
+                    versions.append(dict(zone=zone, name=name, region=region, frm=at, to=None,
+                                         current=True))
+    return sorted(((v["zone"], v["name"], v["region"], v["frm"], v["to"], v["current"])
+                   for v in versions), key=str)
+
+
+_names = st.sampled_from(["a", "b", None])
+_load = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 4)), _names, _names), max_size=4,
+                 unique_by=lambda r: r[0])
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(_load, min_size=1, max_size=4), st.booleans())
+def test_merge_matches_a_brute_force_replay(spark, loads, compat):
+    stamped = [(datetime(2024, i + 1, 1), rows) for i, rows in enumerate(loads)]
+    dim = spark.createDataFrame([], DIM_LOCATION_SCHEMA)
+    for at, rows in stamped:
+        snap = spark.createDataFrame(
+            [(z, n, "c", "s", r) for z, n, r in rows],
+            "zone_id long, zone_name string, city string, state string, region string")
+        dim = spark.createDataFrame(
+            D.scd2_merge(dim, snap, at, compat=compat).collect(), DIM_LOCATION_SCHEMA)
+    got = sorted(((r.zone_id, r.zone_name, r.region, r.effective_from, r.effective_to,
+                   r.is_current) for r in dim.collect()), key=str)
+    assert got == _brute_force(stamped, compat)
