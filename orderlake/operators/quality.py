@@ -199,13 +199,22 @@ def validate_order_ranges(
     return _check_rows(_unpivot(orders.agg(*aggs), names), names)
 
 
-def validate_status_reason(orders: DataFrame) -> DataFrame:
-    """Cancelled orders carry reason 1..3; delivered orders carry the no-reason key 4."""
+def validate_status_reason(
+    orders: DataFrame,
+    cancelled: int = 2,
+    delivered: int = 1,
+    reasons: tuple[int, ...] = (1, 2, 3),
+    no_reason: int = 4,
+) -> DataFrame:
+    """Cancelled orders carry one of ``reasons``; delivered orders carry ``no_reason``.
+
+    A NULL reason is bad in both; other statuses are not checked.
+    """
     status, reason = F.col("order_status_id"), F.col("cancellation_reason_id")
     totals = orders.agg(
-        F.count_if((status == 2) & ~F.coalesce(reason.isin(1, 2, 3), F.lit(False)))
+        F.count_if((status == cancelled) & ~F.coalesce(reason.isin(*reasons), F.lit(False)))
         .alias("cancelled_has_reason"),
-        F.count_if((status == 1) & ~F.coalesce(reason == 4, F.lit(False)))
+        F.count_if((status == delivered) & ~F.coalesce(reason == no_reason, F.lit(False)))
         .alias("delivered_has_no_reason"),
     )
     names = ["cancelled_has_reason", "delivered_has_no_reason"]

@@ -38,15 +38,32 @@ def write_counted(lake: Lake, df: DataFrame, name: str) -> int:
     return int(obs.get["rows"])
 
 
+Manifest = str | Iterable[str] | Iterable[Mapping[str, str]]
+
+
+def manifest_names(spark: SparkSession, manifest: Manifest) -> list[str]:
+    """Dataset names of a manifest, in order, each once.
+
+    A manifest is a list of names, a list of ``{"file": name}`` entries, or
+    the path of a JSON file holding such a list (a small settings file).
+    """
+    if isinstance(manifest, str):
+        rows = spark.read.option("multiLine", True).json(manifest).select("file").collect()
+        entries = [r["file"] for r in rows]
+    else:
+        entries = [m["file"] if isinstance(m, Mapping) else m for m in manifest]
+    return list(dict.fromkeys(entries))
+
+
 def load_manifest(
-    lake: Lake, datasets: Datasets, manifest: Iterable[str] = DEFAULT_MANIFEST
+    lake: Lake, datasets: Datasets, manifest: Manifest = DEFAULT_MANIFEST
 ) -> DataFrame:
     """Load each dataset named in ``manifest`` into a table of the same name.
 
     Names are loaded once each, in manifest order; a name with no dataset
     fails the job. Returns one row per name with the rows loaded.
     """
-    names = list(dict.fromkeys(manifest))
+    names = manifest_names(lake.spark, manifest)
     counts = []
     for name in names:
         df = datasets.read(name, DATASET_SCHEMAS.get(name))

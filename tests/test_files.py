@@ -51,3 +51,19 @@ def test_export_round_trips_with_nulls_kept(spark, data_dir):
         assert _multiset(back) == _multiset(df)
     line = spark.read.text(f"{folder}/map_cancellation_reasons").where("value like '%4%'").first()[0]
     assert '"cancellation_reason":null' in line
+
+
+def test_manifest_forms(spark):
+    import json
+    import tempfile
+
+    from orderlake.sources.files import manifest_names
+
+    entries = [{"file": "map_cuisines"}, {"file": "bulk_orders"}, {"file": "map_cuisines"}]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/manifest.json"
+    with open(path, "w") as f:
+        json.dump(entries, f)
+    expected = ["map_cuisines", "bulk_orders"]
+    assert manifest_names(spark, entries) == expected
+    assert manifest_names(spark, ["map_cuisines", "bulk_orders"]) == expected
+    assert manifest_names(spark, path) == expected
