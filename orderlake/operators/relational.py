@@ -16,9 +16,10 @@ def latest_per_key(
     """One row per distinct ``keys`` (NULL is a key of its own), attributes taken together
     from the row that is greatest by ``order_by``, then by the attributes in order.
 
-    NULL loses at every step. This is ``max(struct(...))`` per key: a hash of the key
-    with a map-side partial aggregate, so a key holding a third of all rows is reduced
-    inside each task before anything is shuffled, and no group is collected anywhere.
+    NULL loses at every step. This is ``max(struct(...))`` per key, planned as a
+    sort-based aggregate with a map-side partial step (the buffer holds strings), so a
+    key holding a third of all rows is reduced inside each task before anything is
+    shuffled, and no group is collected anywhere.
     """
     return df.groupBy(*keys).agg(latest_of(attrs, order_by).alias("_best")).select(
         *keys, *[F.col(f"_best.{a}").alias(a) for a in attrs]

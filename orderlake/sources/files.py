@@ -85,13 +85,14 @@ def load_bulk_orders(lake: Lake, bulk: DataFrame, only_if_absent: bool = False)
 def export_json(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write each table to ``<folder>/<name>`` as JSON Lines with NULL fields kept.
 
-    Returns one row per table with the records written.
+    An existing ``<folder>/<name>`` fails the export rather than being
+    replaced. Returns one row per table with the records written.
     """
     counts = []
     for name, df in tables.items():
         observed, obs = counted(df, f"export_{name}")
         (
-            observed.write.mode("overwrite")
+            observed.write.mode("errorifexists")
             .option("ignoreNullFields", "false")
             .json(f"{folder.rstrip('/')}/{name}")
         )
