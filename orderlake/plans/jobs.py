@@ -31,13 +31,15 @@ from orderlake.sources.publish import FileSink, order_messages, publish
 from orderlake.sources.tables import Lake
 from orderlake.streaming import streams
 
-MESSAGE_FILES = "order_messages*.parquet"
+def _messages(spark: SparkSession, root: str) -> FileMessageSource:
+    """The order messages of a dataset folder, followed as a file stream."""
+    return FileMessageSource(Datasets(spark, root).stream_path("order_messages"))
 
 
 def _config(spark: SparkSession, root: str) -> refresh.RefreshConfig:
     return refresh.RefreshConfig(
         datasets=Datasets(spark, root),
-        messages=FileMessageSource(root, MESSAGE_FILES),
+        messages=_messages(spark, root),
         trigger=streams.AVAILABLE_NOW,
         as_of=DEFAULT_LOAD_TIME,
     )
@@ -166,10 +168,9 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
 
 def land_order_messages(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.fresh(spark)
-    source = FileMessageSource(root, MESSAGE_FILES)
-    streams.drain(
-        streams.land_bronze(read_messages(spark, source), lake, trigger=streams.AVAILABLE_NOW)
-    )
+    streams.drain(streams.land_bronze(
+        read_messages(spark, _messages(spark, root)), lake, trigger=streams.AVAILABLE_NOW
+    ))
     return lake.table("orders_raw")
 
 

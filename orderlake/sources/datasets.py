@@ -54,6 +54,10 @@ class Datasets:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
+    def stream_path(self, name: str) -> str:
+        """A path a file stream can follow: matches the dataset as one file or a folder."""
+        return f"{self.path(name)}*"
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or DATASET_SCHEMAS.get(name)
         path = self.path(name)

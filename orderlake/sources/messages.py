@@ -58,14 +58,16 @@ class KafkaSource:
 
 @dataclass(frozen=True)
 class FileMessageSource:
-    """Envelope records stored as files in one folder, picked up as they appear.
+    """Envelope records stored as files, picked up as they appear.
 
-    ``glob`` selects the files of the folder that hold messages. Files are
-    taken whole, so pacing is by ``max_files_per_trigger``.
+    ``path`` is a folder or a glob pattern: ``<root>/order_messages.parquet*``
+    matches the dataset whether it is one file or a folder of part files.
+    ``glob``, when given, keeps only the file names it matches. Files are taken
+    whole, so pacing is by ``max_files_per_trigger``.
     """
 
-    folder: str
-    glob: str = "*.parquet"
+    path: str
+    glob: str | None = None
     fmt: str = "parquet"
     max_files_per_trigger: int | None = 1000
 
@@ -77,14 +79,12 @@ def read_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
     """Stream of broker envelopes (key, value, topic, partition, offset, timestamp, timestampType)."""
     if isinstance(source, KafkaSource):
         return spark.readStream.format("kafka").options(**source.options()).load()
-    reader = (
-        spark.readStream.format(source.fmt)
-        .schema(ENVELOPE_SCHEMA)
-        .option("pathGlobFilter", source.glob)
-    )
+    reader = spark.readStream.format(source.fmt).schema(ENVELOPE_SCHEMA)
+    if source.glob:
+        reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return reader.load(source.folder)
+    return reader.load(source.path)
 
 
 def read_messages_batch(spark: SparkSession, source: MessageSource) -> DataFrame:
@@ -92,13 +92,10 @@ def read_messages_batch(spark: SparkSession, source: MessageSource) -> DataFrame
     if isinstance(source, KafkaSource):
         opts = {k: v for k, v in source.options().items() if k != "maxOffsetsPerTrigger"}
         return spark.read.format("kafka").options(**opts).load()
-    df = (
-        spark.read.format(source.fmt)
-        .schema(ENVELOPE_SCHEMA)
-        .option("pathGlobFilter", source.glob)
-        .load(source.folder)
-    )
-    return df
+    reader = spark.read.format(source.fmt).schema(ENVELOPE_SCHEMA)
+    if source.glob:
+        reader = reader.option("pathGlobFilter", source.glob)
+    return reader.load(source.path)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def test_run_refresh_twice_writes_the_same_tables(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     config = refresh.RefreshConfig(
         datasets=Datasets(spark, root),
-        messages=FileMessageSource(root, "order_messages*.parquet"),
+        messages=FileMessageSource(Datasets(spark, root).stream_path("order_messages")),
         as_of=datetime(2026, 7, 1, tzinfo=timezone.utc),
     )
     lake = Lake.fresh(spark)
