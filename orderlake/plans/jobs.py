@@ -31,6 +31,7 @@ from orderlake.sources.publish import FileSink, order_messages, publish
 from orderlake.sources.tables import Lake
 from orderlake.streaming import streams
 
+
 def _messages(spark: SparkSession, root: str) -> FileMessageSource:
     """The order messages of a dataset folder, followed as a file stream."""
     return FileMessageSource(Datasets(spark, root).stream_path("order_messages"))
