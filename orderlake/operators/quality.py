@@ -84,6 +84,23 @@ def check_orphan_restaurant(fact: DataFrame, dim_restaurant: DataFrame) -> DataF
     )
 
 
+def check_orphan_restaurant_one_pass(obt: DataFrame) -> DataFrame:
+    """As :func:`check_orphan_restaurant` with the dimension built from ``obt`` itself.
+
+    That dimension holds every non-NULL ``restaurant_id`` of the rows, so the
+    orphans are the rows of the NULL-key group of one per-key count (the key
+    is tested through a count, so the filter is not pushed into the scan).
+    """
+    per_key = obt.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("restaurant_id").alias("_seen")
+    )
+    missing = per_key.where(F.col("_seen") == 0)
+    counted = missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("bad_rows"))
+    return counted.where(F.col("bad_rows") > 0).select(
+        F.lit(FACT_CHECK_LABELS["orphan_restaurant_id"]).alias("check_result"), "bad_rows"
+    )
+
+
 def check_single_current_zone(dim_location: DataFrame) -> DataFrame:
     """Zones (NULL as one) with more than one current version."""
     return (

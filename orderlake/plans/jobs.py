@@ -53,8 +53,7 @@ def check_null_order_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_orphan_restaurant(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root).with_obt_written(Lake.fresh(spark))
-    return Q.check_orphan_restaurant(L.fact, L.dim_restaurant)
+    return Q.check_orphan_restaurant_one_pass(Layers(spark, root).obt)
 
 
 def check_negative_total(spark: SparkSession, root: str) -> DataFrame:

@@ -115,3 +115,11 @@ def test_quality_summary_asserts_the_intent(spark):
         "duplicate_order_id": (1, False), "staged_covers_bulk": (0, True),
         "dimensions_not_empty": (1, False),
     }
+
+
+def test_orphan_check_one_pass_equals_the_anti_join(spark):
+    obt = enrich_orders(_faulty(spark), fixtures.lookups(spark))
+    assert rows(Q.check_orphan_restaurant_one_pass(obt)) == rows(
+        Q.check_orphan_restaurant(D.fact_orders(obt), D.dim_restaurant(obt)))
+    clean = enrich_orders(fixtures.orders(spark, [fixtures.order(1)]), fixtures.lookups(spark))
+    assert rows(Q.check_orphan_restaurant_one_pass(clean)) == []
