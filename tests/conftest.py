@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import os
-import sys
-import tempfile
 import time
 
 import pytest
 
+from orderlake.session import build_session
+
+# Timestamps come back to Python in the process's zone; keep it UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, os.path.dirname(__file__))
-
-from orderlake.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
@@ -24,11 +22,10 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         "local[4]",
         app_name="orderlake-tests",
-        conf={"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": scratch},
+        conf={"spark.sql.shuffle.partitions": "4"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

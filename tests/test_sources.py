@@ -22,7 +22,8 @@ def test_kafka_subscription_options():
 
 def test_lakes_live_under_the_session_checkpoint_dir(spark):
     root = shared_root(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == named.rstrip("/")
     lake = Lake.fresh(spark)
     assert lake.root.startswith(root + "/")
     assert lake.checkpoint("orders_raw").startswith(lake.root)
