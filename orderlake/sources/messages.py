@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.schemas import ENVELOPE_SCHEMA, ORDER_SCHEMA
 
@@ -117,9 +118,15 @@ def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     Text is kept exactly as sent.
     """
     text = F.col(text_col)
-    # The shape test goes inside from_json's argument (NULL text parses to NULL)
-    # so that Catalyst can still prune the JSON schema to the fields used.
-    parsed = F.from_json(F.when(_is_one_object(text), text), ORDER_SCHEMA)
+    # Parsed as the only element of a JSON array, so one parse both reads the
+    # fields and proves the payload is exactly one complete object: two objects
+    # back to back are not a valid array, and two separated by a comma give two
+    # elements. A value out of its type's range is then NULL on its own.
+    as_array = F.from_json(
+        F.when(_is_one_object(text), F.concat(F.lit("["), text, F.lit("]"))),
+        T.ArrayType(ORDER_SCHEMA),
+    )
+    parsed = F.when(F.size(as_array) == 1, as_array[0])
     return raw.select(parsed.alias("_order")).select("_order.*")
 
 

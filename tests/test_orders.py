@@ -26,18 +26,20 @@ def test_parse_is_permissive_field_by_field(spark):
     whole = {**good, "rating": 4}
     partial = {"order_id": "abc"}
     text = json.dumps(good)
+    huge = {**good, "item_count": 10**20}
     rows = _parse(spark, [
-        text, json.dumps(mistyped), json.dumps(whole), json.dumps(partial),
-        text[:20], None, "[1, 2]", "",
+        text, json.dumps(mistyped), json.dumps(whole), json.dumps(partial), json.dumps(huge),
+        text[:20], None, "[1, 2]", "", text + " " + text, text + "," + text, text + "]",
     ])
     assert tuple(rows[0]) == fixtures.order(1)
     assert rows[1]["restaurant_id"] is None and rows[1]["food_cost"] is None
     assert rows[1]["zone_id"] == good["zone_id"] and rows[1]["order_id"] == good["order_id"]
     assert rows[2]["rating"] == 4.0
     assert rows[3]["order_id"] == "abc" and rows[3]["zone_id"] is None
-    for r in rows[4:]:
+    assert rows[4]["item_count"] is None and rows[4]["order_id"] == good["order_id"]
+    for r in rows[5:]:
         assert all(v is None for v in r)
-    assert len(rows) == 8
+    assert len(rows) == 12
 
 
 def test_parse_keeps_text_exactly(spark):
