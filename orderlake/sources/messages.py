@@ -122,12 +122,18 @@ def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     # fields and proves the payload is exactly one complete object: two objects
     # back to back are not a valid array, and two separated by a comma give two
     # elements. A value out of its type's range is then NULL on its own.
+    # The parse is its own projection: the next one reads it twice, which keeps
+    # Catalyst from inlining (and so repeating) the parse.
     as_array = F.from_json(
         F.when(_is_one_object(text), F.concat(F.lit("["), text, F.lit("]"))),
         T.ArrayType(ORDER_SCHEMA),
     )
-    parsed = F.when(F.size(as_array) == 1, as_array[0])
-    return raw.select(parsed.alias("_order")).select("_order.*")
+    orders = F.col("_orders")
+    return (
+        raw.select(as_array.alias("_orders"))
+        .select(F.when(F.size(orders) == 1, orders[0]).alias("_order"))
+        .select("_order.*")
+    )
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
