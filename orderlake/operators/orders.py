@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import add_minutes, format_order_time, parse_order_time
@@ -41,9 +41,9 @@ def enrich_orders(orders: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFr
     return out.select(*OBT_COLUMNS)
 
 
-def order_time(df_col: str = "order_timestamp"):
+def order_time(column: str = "order_timestamp") -> Column:
     """Parsed order time of a record (NULL when invalid)."""
-    return parse_order_time(F.col(df_col))
+    return parse_order_time(F.col(column))
 
 
 def price_orders(orders: DataFrame, tax_rate: float | str | Decimal = "0.08") -> DataFrame:
