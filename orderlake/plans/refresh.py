@@ -81,6 +81,7 @@ def build_order_obt(lake: Lake, staged_table: str = "stg_orders") -> DataFrame:
 
 def refresh_dim_location(lake: Lake, obt: DataFrame, as_of: datetime) -> DataFrame:
     """First load of ``dim_location``, or the corrected Type 2 merge of the zones seen."""
+    lake.recover("dim_location")
     if not lake.exists("dim_location"):
         return lake.write_new(D.dim_location(obt, as_of), "dim_location")
     merged = D.scd2_merge(lake.table("dim_location"), D.zones_seen(obt), as_of)
@@ -116,6 +117,7 @@ def replay_zone_history(
         .distinct().orderBy("us").collect()
     ]
     for us in times:
+        lake.recover(table)
         as_of = F.timestamp_micros(F.lit(us))
         load = D.latest_snapshot_rows(snapshots.where(F.unix_micros("snapshot_at") == us))
         if not lake.exists(table):

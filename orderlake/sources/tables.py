@@ -114,6 +114,23 @@ class Lake:
         """
         staging = f"{name}__staging"
         self.replace(df, staging)
+        return self._promote(staging, name)
+
+    def recover(self, name: str) -> bool:
+        """Finish a replace that stopped after its staging table was written.
+
+        A staging table left behind holds the complete result of the last
+        replace, while the target may be partly overwritten; the target is
+        rewritten from it. Call before reading a table that is replaced
+        through staging. Returns whether anything was recovered.
+        """
+        staging = f"{name}__staging"
+        if not self.exists(staging):
+            return False
+        self._promote(staging, name)
+        return True
+
+    def _promote(self, staging: str, name: str) -> DataFrame:
         self.replace(self.table(staging), name)
         self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
         return self.table(name)

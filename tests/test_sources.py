@@ -27,3 +27,15 @@ def test_lakes_live_under_the_session_checkpoint_dir(spark):
     lake = Lake.fresh(spark)
     assert lake.root.startswith(root + "/")
     assert lake.checkpoint("orders_raw").startswith(lake.root)
+
+
+def test_a_replace_interrupted_after_staging_is_finished_on_recover(spark):
+    lake = Lake.fresh(spark)
+    lake.replace(spark.range(3).toDF("x"), "dim")
+    # As if a run stopped after writing staging, mid-way through the overwrite.
+    lake.replace(spark.range(5).toDF("x"), "dim__staging")
+    lake.replace(spark.range(1).toDF("x"), "dim")
+    assert lake.recover("dim")
+    assert lake.table("dim").count() == 5
+    assert not lake.exists("dim__staging")
+    assert not lake.recover("dim")
