@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlake.functions import format_order_time, parse_order_time, rounded_ratio
@@ -50,3 +52,24 @@ def test_format_order_time_drops_a_zero_fraction(spark):
 def test_rounded_ratio_is_exact_half_away_from_zero(spark, num, den, places, expected):
     df = spark.createDataFrame([(num, den)], "n long, d long")
     assert df.select(rounded_ratio(F.col("n"), F.col("d"), places)).first()[0] == expected
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-10**6, 10**6)), min_size=1, max_size=12),
+       st.sampled_from([1, 2]))
+def test_exact_average_equals_decimal_half_up(spark, cents, places):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlake.functions import avg_from_units, sum_units
+
+    values = [None if c is None else c / 100 for c in cents]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.agg(sum_units(F.col("x")).alias("s"), F.count("x").alias("n")).select(
+        avg_from_units(F.col("s"), F.col("n"), 2, places)).first()[0]
+    present = [Decimal(c) / 100 for c in cents if c is not None]
+    if not present:
+        assert got is None
+        return
+    exact = sum(present) / len(present)
+    want = float(exact.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+    assert got == want
