@@ -64,3 +64,10 @@ def test_scans_read_only_needed_columns(plan_of):
     plan = plan_of("discount_impact")
     bulk = [line for line in plan.splitlines() if "bulk_orders.parquet" in line][0]
     assert "customer_email" not in bulk and "delivery_address" not in bulk
+
+
+def test_many_reader_jobs_parse_the_messages_once_then_read_a_table(plan_of):
+    for name in ["quality_summary", "dimension_counts"]:
+        plan = plan_of(name)
+        assert "from_json(" not in plan, name
+        assert "silver_obt" in plan, name
