@@ -21,3 +21,19 @@ def test_same_result_with_one_or_many_shuffle_partitions(spark, data_dir, name):
             spark.conf.set("spark.sql.shuffle.partitions", "4")
             spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert results[0] == results[1]
+
+
+def test_same_result_when_lookups_are_too_big_to_broadcast(spark, data_dir, capsys):
+    root = f"{data_dir}/odd"
+    expected = sorted(map(tuple, jobs.revenue_by_restaurant(spark, root).collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.revenue_by_restaurant(spark, root)
+        capsys.readouterr()
+        df.explain()
+        plan = capsys.readouterr().out
+        got = sorted(map(tuple, df.collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert got == expected
