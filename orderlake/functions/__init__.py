@@ -3,7 +3,6 @@
 from orderlake.functions.exact import (
     avg_from_units,
     percent,
-    round_money,
     rounded_ratio,
     sum_units,
     units,
@@ -25,7 +24,6 @@ __all__ = [
     "order_hour",
     "parse_order_time",
     "percent",
-    "round_money",
     "rounded_ratio",
     "sum_units",
     "units",

@@ -59,8 +59,3 @@ def units_to_double(total_units: Column, scale: int = 2) -> Column:
 def percent(part: Column, whole: Column, places: int = 1) -> Column:
     """``100 * part / whole`` rounded half away from zero."""
     return rounded_ratio(part * F.lit(100), whole, places)
-
-
-def round_money(x: Column) -> Column:
-    """A money expression rounded to cents half away from zero on its decimal value."""
-    return F.round(x.cast("decimal(38,6)"), 2).cast("double")
