@@ -18,10 +18,11 @@ from orderlake.llm.columns import add_columns
 from orderlake.llm.training import ByWord, hashed, labelled_sample
 
 #: The training sample: at most so many documents, none longer than so many bytes.
-SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 12_000, 10_000
+SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 4_000, 5_000
 BUCKETS, DIMENSIONS = 1 << 17, 8
-NGRAMS = (2, 3, 4)
-EPOCHS, BATCH_DOCUMENTS, LEARNING_RATE = 8, 32, 0.5
+NGRAMS = (2, 3)
+#: Few documents are gone through more often, up to the given number of steps.
+STEPS, BATCH_DOCUMENTS, LEARNING_RATE = 700, 32, 0.5
 #: The probability from which a document counts as good.
 THRESHOLD = 0.7
 
@@ -35,13 +36,12 @@ def words(text: str | None) -> list[str]:
     return [_AGAIN if a == b else a for a, b in zip(found, [None, *found])]
 
 
-def word_features(word: str) -> list[int]:
-    """Buckets of a word and of its character n-grams, its bounds marked."""
+def subwords(word: str) -> list[str]:
+    """A word and its character n-grams, the word's bounds marked."""
     if word == _AGAIN:
-        return [hashed(word, BUCKETS)]
-    marked = f"<{word[:200]}>"
-    grams = [marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
-    return [hashed("=" + word, BUCKETS), *(hashed(g, BUCKETS) for g in grams)]
+        return [word]
+    marked = f"<{word}>"
+    return ["=" + word] + [marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
 
 
 class QualityModel:
@@ -60,17 +60,17 @@ class QualityModel:
         share = float(np.mean(labels)) if labels else 0.5
         if not 0 < share < 1 or not texts:
             return cls(vectors, layer, np.array([0, 60 * (share - 0.5)], np.float32))
-        features = ByWord(lambda w: np.array(word_features(w), np.int32))
+        features = ByWord(lambda w: np.array([hashed(g, BUCKETS) for g in subwords(w)], np.int32))
         bags = [np.concatenate([np.zeros(0, np.int32), *map(features.__getitem__, words(t))])
                 for t in texts]
         y = np.array(labels)
         used = np.array([i for i, b in enumerate(bags) if len(b)])
-        steps, step = EPOCHS * -(-len(used) // BATCH_DOCUMENTS), 0
-        for _ in range(EPOCHS):
+        step = 0
+        while step < STEPS and len(used):
             random.shuffle(used)
             for begin in range(0, len(used), BATCH_DOCUMENTS):
                 batch = used[begin : begin + BATCH_DOCUMENTS]
-                rate = LEARNING_RATE * (1 - step / steps)
+                rate = LEARNING_RATE * max(1 - step / STEPS, 0.01)
                 step += 1
                 length = np.array([len(bags[i]) for i in batch])
                 feature = np.concatenate([bags[i] for i in batch])
@@ -89,15 +89,22 @@ class QualityModel:
                     vectors[:, d] -= np.bincount(feature, move[document, d], BUCKETS)
         return cls(vectors, layer, bias)
 
-    def word_share(self, word: str) -> complex:
-        """A word's part in the score difference of the classes, and its number of vectors.
+    def word_shares(self) -> ByWord:
+        """Per word, its part in the score difference of the classes and its number of vectors.
 
         The softmax of an average is linear in the words, so both can be summed
         over a document; they are the two parts of one complex number.
         """
-        buckets = word_features(word)
-        difference = self.layer[:, 1] - self.layer[:, 0]
-        return complex(float(self.vectors[buckets].sum(axis=0) @ difference), len(buckets))
+        worth = (self.vectors @ (self.layer[:, 1] - self.layer[:, 0])).tolist()
+        find = ByWord(lambda g: worth[hashed(g, BUCKETS)]).__getitem__
+
+        def share(word: str) -> complex:
+            if word == _AGAIN:
+                return complex(find(word), 1)
+            first, *grams = subwords(word)
+            return complex(worth[hashed(first, BUCKETS)] + sum(map(find, grams)), len(grams) + 1)
+
+        return ByWord(share)
 
 
 _shares: dict[str, ByWord] = {}
@@ -122,7 +129,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
         own = shared.value
         if own.id not in _shares:
             _shares.clear()
-            _shares[own.id] = ByWord(own.word_share)
+            _shares[own.id] = own.word_shares()
         find, bias = _shares[own.id].__getitem__, float(own.bias[1] - own.bias[0])
 
         def compute(texts: list) -> list:

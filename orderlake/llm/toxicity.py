@@ -22,10 +22,12 @@ from orderlake.llm.columns import add_columns
 from orderlake.llm.training import ByWord, hashed, labelled_sample, sigmoid
 
 #: The training sample: at most so many documents, none longer than so many bytes.
-SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 12_000, 20_000
+SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 10_000, 20_000
 #: Buckets that hashed features share; the model is one float each.
 BUCKETS = 1 << 19
-EPOCHS, BATCH_DOCUMENTS, LEARNING_RATE, DECAY = 12, 128, 0.3, 1e-6
+#: Documents that a feature must occur in to be learned; rarer ones only fit noise.
+LEAST_DOCUMENTS = 5
+EPOCHS, BATCH_DOCUMENTS, LEARNING_RATE = 5, 64, 0.3
 #: What a document must score to count as toxic, and a sentence to be reported.
 THRESHOLD = 0.3
 
@@ -33,8 +35,10 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
 
 
-def sentences(text: str | None) -> list[str]:
-    return _SENTENCE.findall(text) if text else []
+def sentences(text: str | None) -> list[tuple[str, set[str]]]:
+    """The sentences of a text that have a word, each with its distinct lower-cased words."""
+    found = _SENTENCE.findall(text) if text else []
+    return [(s, words) for s in found if (words := set(_WORD.findall(s.lower())))]
 
 
 def word_features(word: str) -> list[int]:
@@ -57,18 +61,24 @@ class ToxicityModel:
         With no toxic document, or only toxic ones, every text scores their share.
         """
         share = float(np.mean(labels)) if labels else 0.0
-        weights = np.zeros(BUCKETS, np.float32)
         if not 0 < share < 1:
-            return cls(weights, 30.0 if share else -30.0)
+            return cls(np.zeros(BUCKETS, np.float32), 30.0 if share else -30.0)
         features = ByWord(lambda w: np.array(word_features(w), np.int32))
         bags = []  # per document: features of all sentences, and their number in each
         for text in texts:
-            rows = [[features[w] for w in _WORD.findall(s.lower())] for s in sentences(text)]
-            rows = [np.concatenate(r) for r in rows if r]
+            rows = [np.concatenate([features[w] for w in sorted(ws)]) for _, ws in sentences(text)]
             bags.append((np.concatenate(rows), [len(r) for r in rows]) if rows else None)
+        # Documents of each label that have a feature. Their ratio is where learning starts.
+        seen = np.zeros((2, BUCKETS))
+        for bag, label in zip(bags, labels, strict=True):
+            if bag:
+                seen[label, np.unique(bag[0])] += 1
+        common = seen.sum(axis=0) >= LEAST_DOCUMENTS
+        start_weights = np.log((seen[1] + 3) / (seen[0] * share / (1 - share) + 3))
+        weights = np.maximum(start_weights * common, 0).astype(np.float32)
         y = np.array(labels, np.float64)
         used = np.array([i for i, b in enumerate(bags) if b is not None])
-        bias, bias_square = -5.0, 1.0
+        bias, bias_square = -9.0, 1.0
         squares = np.full(BUCKETS, 1e-3, np.float32)
         random = np.random.default_rng(0)
         for _ in range(EPOCHS):
@@ -87,15 +97,19 @@ class ToxicityModel:
                 pull = np.where(y[batch] > 0, -np.exp(-clean) / np.maximum(toxic, 1e-9), 1.0)
                 slope = sigmoid(z) * np.repeat(pull, in_document)
                 gradient = np.bincount(feature, np.repeat(slope, length), BUCKETS)
-                gradient += DECAY * len(feature) * weights
+                gradient *= common
                 squares += gradient**2
                 weights -= (LEARNING_RATE * gradient / np.sqrt(squares)).astype(np.float32)
+                # No word makes up for a toxic one, so no weight is negative.
+                np.maximum(weights, 0, out=weights)
                 bias_square += slope.sum() ** 2
                 bias -= LEARNING_RATE * slope.sum() / np.sqrt(bias_square)
         return cls(weights, float(bias))
 
-    def word_weight(self, word: str) -> float:
-        return float(self.weights[word_features(word.lower())].sum())
+    def word_weights(self) -> ByWord:
+        """The summed weight of a word's features."""
+        weights = self.weights.tolist()
+        return ByWord(lambda word: sum([weights[f] for f in word_features(word)]))
 
 
 _weights: dict[str, ByWord] = {}
@@ -120,14 +134,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         own = shared.value
         if own.id not in _weights:
             _weights.clear()
-            _weights[own.id] = ByWord(own.word_weight)
+            _weights[own.id] = own.word_weights()
         find, bias = _weights[own.id].__getitem__, own.bias
         limit = float(np.log(THRESHOLD / (1 - THRESHOLD)))
 
         def compute(texts: list) -> list:
             scores, worst = [], []
             for t in texts:
-                found = [(s, words) for s in sentences(t) if (words := _WORD.findall(s))]
+                found = sentences(t)
                 z = np.array([bias + sum(map(find, words)) for _, words in found])
                 scores.append(float(-np.expm1(-np.logaddexp(0, z).sum())))
                 worst.append([found[i][0].strip() for i in np.flatnonzero(z >= limit).tolist()])
