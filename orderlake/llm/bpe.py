@@ -61,6 +61,7 @@ class BytePairEncoder:
         self.special = {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
         self.bytes_of = {i: bytes(to_byte[c] for c in t) for t, i in vocabulary.items()}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
+        self.bytes_of = _TokenBytes(self.bytes_of)
         self.byte_ids = np.zeros(256, np.int64)
         for char, byte in to_byte.items():
             self.byte_ids[byte] = vocabulary[char]
@@ -196,14 +197,21 @@ class BytePairEncoder:
         find = cache.__getitem__
         cache.update([(c, b"".join(map(find, inside))) for c, inside in new.items()])
         encoded = [np.frombuffer(b"".join(map(find, chunks)), np.int32) for chunks in cut]
-        for long in [c for c in chain(new, words) if len(c) > LONG_WORD]:
-            cache.pop(long, None)
+        if long := [c for c in new if len(c) > LONG_WORD]:
+            for chunk in chain(long, [w for w in words if len(w) > LONG_WORD]):
+                cache.pop(chunk, None)
         return encoded
 
-    def decode(self, ids: list[int] | None) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that aren't UTF-8 become U+FFFD, unknown ids nothing."""
-        get = self.bytes_of.get
-        return b"".join([get(i, b"") for i in ids or []]).decode("utf-8", errors="replace")
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
+
+
+class _TokenBytes(dict):
+    """Bytes by token id."""
+
+    def __missing__(self, token: int | None) -> bytes:
+        return b""
 
 
 @lru_cache(maxsize=2)
@@ -251,6 +259,13 @@ def decode_ids(
 
     def start():
         encoder = _encoder(shared.value)
-        return lambda rows: [[encoder.decode(r) for r in rows]]
 
-    return add_columns(df, ids, StructType([StructField(text, StringType())]), start)
+        def compute(rows: pa.ListArray) -> list:
+            sizes = rows.value_lengths().fill_null(0).to_numpy()
+            tokens = rows.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = np.cumsum(sizes).tolist()
+            return [[encoder.decode(tokens[a:b]) for a, b in zip([0, *ends], ends)]]
+
+        return compute
+
+    return add_columns(df, ids, StructType([StructField(text, StringType())]), start, arrow=True)

@@ -34,11 +34,13 @@ def add_columns(
     fields: StructType,
     start: Callable[[], Compute],
     binary: bool = False,
+    arrow: bool = False,
 ) -> DataFrame:
     """``df`` with ``fields`` added, computed from the column ``source``.
 
     ``start`` runs once per task and returns the function that computes the
-    new columns. With ``binary`` the texts arrive as UTF-8 bytes. NULLs arrive
+    new columns. With ``binary`` the texts arrive as UTF-8 bytes, and with
+    ``arrow`` the values arrive as an Arrow array instead of a list. NULLs arrive
     as None. An existing column with the name of a new one is replaced, as
     ``withColumn`` does, unless it is the source itself, which must stay.
     """
@@ -60,7 +62,9 @@ def add_columns(
                     values = values.cast(pa.binary())
                 new = [
                     c if isinstance(c, pa.Array) else pa.array(c, t)
-                    for c, t in zip(compute(values.to_pylist()), types, strict=True)
+                    for c, t in zip(
+                        compute(values if arrow else values.to_pylist()), types, strict=True
+                    )
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=names)
 

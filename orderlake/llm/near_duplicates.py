@@ -226,11 +226,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents with one left of each component: that with the smallest id.
 
-    Rows without an id are kept, since nothing can name them.
+    Rows without an id are kept, since nothing can name them. Rows that share
+    an id count as one document; they stay if any of them has to.
     """
     extra = (
         near_duplicate_components(docs, doc_id, text, shingle_words)
-        .where(F.col("component_id") != F.col(doc_id))
+        .groupBy(doc_id)
+        .agg(F.bool_or(F.col("component_id") == F.col(doc_id)).alias("stays"))
+        .where("NOT stays")
         .select(doc_id)
     )
     return docs.join(extra, doc_id, "left_anti").select(docs.columns)

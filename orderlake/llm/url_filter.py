@@ -155,11 +155,11 @@ def fit_url_model(ruled: DataFrame) -> UrlModel:
     accepted, rejected = (sum(r[k] for r in scores) for k in ("accepted", "rejected"))
     if accepted and rejected:
         best, lost, caught = 1.0, 0, 0
-        for r in scores:  # a threshold just above this score
+        for r, above in zip(scores, scores[1:]):  # a threshold between two scores
             lost, caught = lost + r["accepted"], caught + r["rejected"]
             balance = 1 - lost / accepted + caught / rejected
             if balance > best:
-                best, model.threshold = balance, r["score"] + 0.005
+                best, model.threshold = balance, (r["score"] + above["score"]) / 2
     return model
 
 
