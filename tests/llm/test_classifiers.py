@@ -81,7 +81,7 @@ def test_url_rules_and_models(spark):
         "http://a.example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
         "http://www.example.com/en/1#t": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
-        "http://a.com": ("a.com", "", None, "allow"),
+        "http://shop1.com": ("shop1.com", "", None, "allow"),  # no path, so no rule: the models decide
         "mailto:someone": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
