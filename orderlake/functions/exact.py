@@ -4,7 +4,7 @@ Amounts are stored as ``double`` but always hold whole cents. Engines round a
 double tie differently (1.005 is 1.01 in one and 1.0 in another), and
 ``ROUND(AVG(x), 2)`` over doubles can land on the wrong side of a tie. So
 aggregates here are worked in integers: a column with ``scale`` decimals is
-summed as ``round(x * 10**scale)`` in a ``long``, and an average of ``S`` over
+summed as ``round(x * 10**scale)`` in a wide decimal, and an average of ``S`` over
 ``n`` values is rounded half away from zero with integer division,
 
     q = (2 * |S| * 10**places + n * 10**scale) div (2 * n * 10**scale)
@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 
 def units(x: Column, scale: int = 2) -> Column:
-    """``x`` as a whole number of ``10**-scale`` units (cents for ``scale=2``)."""
-    return F.round(x * F.lit(10**scale)).cast("long")
+    """``x`` as a whole number of ``10**-scale`` units (cents for ``scale=2``).
+
+    NULL for what is no amount: NaN, infinities and numbers of over 26 digits.
+    """
+    return F.round(x * F.lit(10**scale)).try_cast("decimal(26,0)")
 
 
 def sum_units(x: Column, scale: int = 2) -> Column:
@@ -33,7 +36,7 @@ def sum_units(x: Column, scale: int = 2) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``places`` decimals.
 
-    Both are whole numbers (``long``). NULL when the denominator is 0 or NULL.
+    Both are whole numbers. NULL when the denominator is 0 or NULL.
     """
     num = numerator.cast("decimal(38,0)") * F.lit(10**places)
     den = denominator.cast("decimal(38,0)")

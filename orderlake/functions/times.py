@@ -14,7 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a valid order time.
-ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
+
+# About four thousand years.
+MOST_MINUTES = 2_000_000_000
 
 
 def parse_order_time(text: Column) -> Column:
@@ -23,7 +26,7 @@ def parse_order_time(text: Column) -> Column:
     The pattern fixes the shape; ``try_cast`` rejects impossible calendar
     values such as February 30 or hour 24.
     """
-    normalized = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
+    normalized = F.translate(text, "TZ", " ")
     return F.when(
         text.rlike(ORDER_TIME_PATTERN), normalized.try_cast("timestamp_ntz")
     )
@@ -35,12 +38,20 @@ def order_hour(text: Column) -> Column:
 
 
 def format_order_time(ts: Column) -> Column:
-    """ISO text ``YYYY-MM-DDTHH:MM:SS``, plus ``.ffffff`` only for a non-zero fraction."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.when(fraction == "000000", base).otherwise(F.concat(base, F.lit("."), fraction))
+    """ISO text ``YYYY-MM-DDTHH:MM:SS``, plus ``.ffffff`` only for a non-zero fraction.
+
+    ``ts`` has no zone, and the text doesn't depend on the session's. A time
+    outside the years 1 to 9999 has no such text and gives NULL.
+    """
+    text = F.translate(ts.cast("string"), " ", "T")
+    exact = F.when(F.length(text) <= 19, text).otherwise(F.rpad(text, 26, "0"))
+    return F.when(F.year(ts).between(1, 9999), exact)
 
 
 def add_minutes(ts: Column, minutes: Column) -> Column:
-    """Calendar arithmetic with no zone: ``ts`` plus a whole number of minutes."""
-    return F.timestamp_add("MINUTE", minutes, ts)
+    """Calendar arithmetic with no zone: ``ts`` plus a whole number of minutes.
+
+    NULL for more than MOST_MINUTES either way, which no calendar time survives.
+    """
+    near = minutes.between(-MOST_MINUTES, MOST_MINUTES)
+    return F.when(near, F.timestamp_add("MINUTE", F.when(near, minutes), ts))

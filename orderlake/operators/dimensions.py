@@ -169,3 +169,26 @@ def scd2_merge(
 def fact_orders(obt: DataFrame) -> DataFrame:
     """The 20-column order fact: one row per enriched row, values unchanged."""
     return obt.select(*FACT_COLUMNS)
+
+
+def orders_with_zone_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order with the zone version that was valid when it was placed.
+
+    ``history`` is a Type 2 zone dimension. A version holds from
+    ``effective_from`` until just before ``effective_to``; order times are read
+    as UTC. Orders without a valid time, a known zone or a version at that time
+    keep NULLs. The history is small, so the orders aren't shuffled.
+    """
+    version = ["zone_name", "city", "state", "region", "effective_from", "effective_to", "is_current"]
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    placed = F.timestamp_micros(
+        F.timestamp_diff("MICROSECOND", epoch, parse_order_time(F.col("order_timestamp")))
+    )
+    orders = fact.withColumn("_placed", placed)
+    versions = history.select(F.col("zone_id").alias("_zone"), *version)
+    valid = (
+        (F.col("zone_id") == F.col("_zone"))
+        & (F.col("_placed") >= F.col("effective_from"))
+        & (F.col("effective_to").isNull() | (F.col("_placed") < F.col("effective_to")))
+    )
+    return orders.join(versions, valid, "left").select(*fact.columns, *version)

@@ -51,12 +51,13 @@ def price_orders(orders: DataFrame, tax_rate: float | str | Decimal = "0.08") ->
 
     ``tax = round(food_cost * tax_rate, 2)`` on the pre-discount cost, and
     ``total = round(food_cost + delivery_fee + tax - discount + tip_amount, 2)``,
-    in exact decimal arithmetic, rounded half away from zero.
+    in exact decimal arithmetic, rounded half away from zero. What follows from
+    an amount that is NaN or has over 20 digits before the point is NULL.
     """
     rate = F.lit(Decimal(str(tax_rate)))
 
     def dec(c: str):
-        return F.col(c).cast("decimal(30,10)")
+        return F.col(c).try_cast("decimal(30,10)")
 
     tax = F.round(dec("food_cost") * rate, 2)
     total = F.round(dec("food_cost") + dec("delivery_fee") + tax - dec("discount") + dec("tip_amount"), 2)
@@ -79,13 +80,14 @@ def order_timeline(orders: DataFrame) -> DataFrame:
     )
 
 
-def resolve_order_keys(labels: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+def resolve_order_keys(
+    labels: DataFrame, lookups: Mapping[str, DataFrame], no_reason: int = 4
+) -> DataFrame:
     """Resolve order labels back to lookup keys, and the restaurant to its cuisine.
 
     Labels match exactly as stored. A label held by several lookup rows takes
     the smallest key (and that restaurant's cuisine). Unmatched or NULL labels
-    give NULL, except the cancellation reason, which matches NULL-safely: a
-    NULL reason resolves to the lookup's no-reason key.
+    give NULL, except that a NULL cancellation reason gives the key ``no_reason``.
     """
     restaurants = (
         lookups["map_restaurants"].where(F.col("restaurant_name").isNotNull())
@@ -99,18 +101,18 @@ def resolve_order_keys(labels: DataFrame, lookups: Mapping[str, DataFrame]) -> D
     zones = lookups["map_delivery_zones"].groupBy("zone_name").agg(F.min("zone_id").alias("zone_id"))
     reasons = (
         lookups["map_cancellation_reasons"].groupBy("cancellation_reason")
-        .agg(F.min("cancellation_reason_id").alias("cancellation_reason_id"))
-        .withColumnRenamed("cancellation_reason", "_reason")
+        .agg(F.min("cancellation_reason_id").alias("_reason_id"))
     )
     out = (
         labels.join(restaurants, "restaurant_name", "left")
         .join(payments, "payment_method", "left")
         .join(zones, "zone_name", "left")
-        .join(reasons, F.col("cancellation_reason").eqNullSafe(F.col("_reason")), "left")
+        .join(reasons, "cancellation_reason", "left")
     )
+    reason = F.when(F.col("cancellation_reason").isNull(), F.lit(no_reason).cast("long"))
     return out.select(
         "order_id", "restaurant_id", "cuisine_id", "payment_method_id", "zone_id",
-        "cancellation_reason_id",
+        reason.otherwise(F.col("_reason_id")).alias("cancellation_reason_id"),
     )
 
 

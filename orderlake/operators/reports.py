@@ -26,8 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.exact import avg_from_units, sum_units, units, units_to_double
-from orderlake.functions.times import order_hour
+from orderlake.functions.exact import avg_from_units, percent, sum_units, units, units_to_double
+from orderlake.functions.times import order_hour, parse_order_time
 from orderlake.operators import dimensions as D
 from orderlake.operators.relational import (
     delivered,
@@ -42,14 +42,14 @@ from orderlake.schemas import LOCATION_ATTRS
 
 
 def _measure(name: str, col: str, scale: int, when: Column | None = None) -> list[Column]:
-    """Partial aggregates for an exact average of ``col``: unit sum and non-NULL count.
+    """Partial aggregates for an exact average of ``col``: unit sum and count of amounts.
 
     With ``when``, only rows meeting it are counted.
     """
     value = F.col(col) if when is None else F.when(when, F.col(col))
     return [
         F.sum(units(value, scale)).alias(f"{name}_s"),
-        F.count(value).alias(f"{name}_n"),
+        F.count(units(value, scale)).alias(f"{name}_n"),
     ]
 
 
@@ -405,3 +405,35 @@ def discount_impact(fact: DataFrame) -> DataFrame:
         _avg("total", 2, 2).alias("avg_total"),
         _avg("tip", 2, 2).alias("avg_tip"),
     ).orderBy(_desc("avg_total"), _asc("discount_category"))
+
+
+# --- customers over time -----------------------------------------------------
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in later months.
+
+    ``orders`` has one row per order. Those without a customer or a valid time
+    are left out. One row per cohort and month with an order of one of its
+    customers; each customer counts once a month.
+    """
+    month = F.trunc(parse_order_time(F.col("order_timestamp")).cast("date"), "month")
+    active = orders.select("customer_id", month.alias("month")).where(
+        "customer_id IS NOT NULL AND month IS NOT NULL"
+    )
+    # A customer's months are few, however many orders they place.
+    months = active.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    each = months.select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")
+    )
+    later = (
+        (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    )
+    counted = each.groupBy("cohort_month", later.alias("months_later")).agg(
+        F.count("*").alias("active_customers")
+    )
+    first = F.when(F.col("months_later") == 0, F.col("active_customers"))
+    size = F.max(first).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "cohort_size", "active_customers",
+        percent(F.col("active_customers"), F.col("cohort_size")).alias("retention_pct"),
+    )

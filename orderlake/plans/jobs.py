@@ -332,3 +332,13 @@ def resolve_order_keys(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "restaurant_name", "payment_method", "zone_name", "cancellation_reason"
     )
     return O.resolve_order_keys(labels, L.lookups)
+
+
+def zone_history_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with its zone as it was when the order was placed."""
+    return D.orders_with_zone_as_of(Layers(spark, root).fact, dim_location_history(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-order month who order again, by month."""
+    return R.customer_retention(O.dedupe_orders(Layers(spark, root).staged))

@@ -119,7 +119,7 @@ def replay_zone_history(
     for us in times:
         lake.recover(table)
         as_of = F.timestamp_micros(F.lit(us))
-        load = D.latest_snapshot_rows(snapshots.where(F.unix_micros("snapshot_at") == us))
+        load = D.latest_snapshot_rows(snapshots.where(F.col("snapshot_at") == as_of))
         if not lake.exists(table):
             lake.write_new(D.scd2_merge(_empty_location(lake), load, as_of, compat=compat), table)
         else:

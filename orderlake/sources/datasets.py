@@ -55,8 +55,11 @@ class Datasets:
         return f"{self.root}/{name}.{self.fmt}"
 
     def stream_path(self, name: str) -> str:
-        """A path a file stream can follow: matches the dataset as one file or a folder."""
-        return f"{self.path(name)}*"
+        """A path a file stream can follow: a pattern that only the dataset itself matches.
+
+        A stream takes a plain path for a folder; a pattern also takes a single file.
+        """
+        return f"{self.root}/{name}.{{{self.fmt}}}"
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or DATASET_SCHEMAS.get(name)

@@ -105,7 +105,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def _is_one_object(text: Column) -> Column:
-    trimmed = F.trim(text)
+    trimmed = F.trim(text, F.lit(" \t\r\n"))  # what JSON counts as white space
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
@@ -127,6 +127,7 @@ def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     as_array = F.from_json(
         F.when(_is_one_object(text), F.concat(F.lit("["), text, F.lit("]"))),
         T.ArrayType(ORDER_SCHEMA),
+        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"},
     )
     orders = F.col("_orders")
     return (
