@@ -57,7 +57,7 @@ def test_each_report_parses_the_messages_once(plan_of):
 
 def test_fact_is_aggregated_before_it_is_joined_to_a_dimension(plan_of):
     plan = plan_of("revenue_by_restaurant")
-    assert "partial_count(1)" in plan and "partial_sum(cast(round((total_amount" in plan
+    assert "partial_count(1)" in plan and "partial_sum(try_cast(round((total_amount" in plan
 
 
 def test_scans_read_only_needed_columns(plan_of):
