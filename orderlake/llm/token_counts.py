@@ -12,10 +12,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -23,9 +21,9 @@ from sentencepiece import SentencePieceProcessor
 
 from orderlake.llm.columns import add_columns
 
-#: Documents whose pre-tokens are counted for the frequent table, and its entries.
-#: Both only set the speed: every count is the same without the table.
-SAMPLE_DOCUMENTS, FREQUENT_ENTRIES = 2_000, 50_000
+#: Documents whose pre-tokens are counted for the frequent table, the longest of them, and
+#: the table's entries. They only set the speed: every count is the same without the table.
+SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES, FREQUENT_ENTRIES = 1_000, 20_000, 50_000
 #: Entries of a worker's cache before it is emptied, and the longest pre-token kept.
 CACHE_ENTRIES, CACHED_CHARS = 800_000, 64
 
@@ -78,22 +76,12 @@ _lengths: dict[str, Lengths] = {}
 
 def frequent_lengths(docs: DataFrame, text: str, model: bytes) -> dict[str, int]:
     """Lengths of the most frequent pre-tokens in a bounded sample of the documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                seen.update(w for w in pre_tokens(value) if len(w) <= CACHED_CHARS)
-        lengths = Lengths({}, model)
-        words = [w for w, _ in seen.most_common(FREQUENT_ENTRIES)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), pa.array([lengths[w] for w in words], pa.int32())],
-            names=["word", "length"],
-        )
-
-    sample = docs.select(F.col(text)).limit(SAMPLE_DOCUMENTS).coalesce(1)
-    table = sample.mapInArrow(count, "word string, length int").limit(FREQUENT_ENTRIES).collect()
-    return {r["word"]: r["length"] for r in table}
+    short = docs.select(F.col(text).alias("text")).where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+    seen: Counter = Counter()
+    for row in short.take(SAMPLE_DOCUMENTS):
+        seen.update(w for w in pre_tokens(row["text"]) if len(w) <= CACHED_CHARS)
+    lengths = Lengths({}, model)
+    return {w: lengths[w] for w, _ in seen.most_common(FREQUENT_ENTRIES)}
 
 
 def read_model(path: str) -> bytes:
