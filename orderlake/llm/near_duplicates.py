@@ -9,7 +9,9 @@ since each differing bit changes the count by one at most.
 To spread that work, the 64 bits are cut into three bands. Two differing bits
 leave at least one band equal, so tiles are formed among fingerprints that
 share a band, and no link is lost. Copies share one fingerprint and are
-reduced to one row before any comparison.
+reduced to one row before any comparison. Where very many fingerprints share a
+band, as those of a large group of near copies do, the other bits are cut into
+three again, and so on: no task ever compares more than a bounded number.
 """
 
 from __future__ import annotations
@@ -19,17 +21,18 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from orderlake.llm.columns import add_columns
 
-#: Most differing bits of two linked fingerprints; the bands below rely on it.
+#: Most differing bits of two linked fingerprints.
 RADIUS = 2
-#: First bit and width of each band.
-BANDS = ((0, 21), (21, 21), (42, 22))
+#: Fingerprints that may share a band before it is cut again, and how often one is cut at
+#: most: after four cuts 14 bits are left to differ in, so at most 2**14 fingerprints are.
+CROWD, CUTS = 1 << 16, 4
 #: Fingerprints per tile, and shingles whose bits are counted at once.
 TILE, SHINGLES_AT_ONCE = 256, 65_536
 
@@ -135,15 +138,58 @@ def _link_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from flush([np.concatenate(c) for c in zip(*held, strict=True)])
 
 
+def cut_mask(mask: int) -> list[int]:
+    """Masks that each add a part of the bits not in ``mask`` to it.
+
+    There is one part more than bits that may differ, so two linked
+    fingerprints that agree under ``mask`` also agree under one of these.
+    """
+    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    parts = RADIUS + 1
+    bounds = [len(free) * i // parts for i in range(parts + 1)]
+    return [mask | sum(free[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+
+def _signed(mask: int) -> Column:
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
+
+
+def in_bands(prints: DataFrame) -> DataFrame:
+    """Every fingerprint once per band it is compared in: columns band, fingerprint and node.
+
+    A band is named by a hash of its bits. Should two bands share a name, their
+    fingerprints are compared as well, which adds no false link.
+    """
+    masks, whole = [0], None
+    crowded = prints.withColumn("mask", _signed(0))
+    for cut in range(CUTS):
+        finer = {mask: cut_mask(mask) for mask in masks}
+        masks = sorted(set().union(*finer.values()))
+        choices = F.create_map(*[
+            c for mask, parts in finer.items()
+            for c in (_signed(mask), F.array(*map(_signed, parts)))
+        ])
+        banded = crowded.select(
+            F.explode(choices[F.col("mask")]).alias("mask"), "fingerprint", "node"
+        ).withColumn("band", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+        crowds = None
+        if cut < CUTS - 1:
+            # At most one row for every CROWD fingerprints.
+            crowds = banded.groupBy("band").count().where(F.col("count") > CROWD)
+            crowds = crowds.select("band").checkpoint()
+        done = crowds is None or crowds.isEmpty()
+        ready = banded if done else banded.join(crowds, "band", "left_anti")
+        ready = ready.select("band", "fingerprint", "node")
+        whole = ready if whole is None else whole.union(ready)
+        if done:
+            break
+        crowded = banded.join(crowds, "band", "left_semi").select("mask", "fingerprint", "node")
+    return whole
+
+
 def links_between(prints: DataFrame) -> DataFrame:
     """Links (node, other) between distinct fingerprints; ``prints`` has node and fingerprint."""
-    bands = F.array(*[
-        F.shiftleft(F.lit(i).cast("long"), 32)
-        .bitwiseOR(F.shiftrightunsigned("fingerprint", first).bitwiseAND((1 << width) - 1))
-        for i, (first, width) in enumerate(BANDS)
-    ])
-    banded = prints.select(F.explode(bands).alias("band"), "fingerprint", "node")
-    sorted_bands = banded.repartition("band").sortWithinPartitions(
+    sorted_bands = in_bands(prints).repartition("band").sortWithinPartitions(
         "band", F.bit_count("fingerprint"), "fingerprint"
     )
     return sorted_bands.mapInArrow(_link_partition, "node long, other long").distinct()
@@ -209,7 +255,7 @@ def near_duplicate_components(
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
         "text", shingle_words,
     ).select("doc_id", "fingerprint").checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
     roots = smallest_reachable(links_between(prints.where("node IS NOT NULL")))
     components = prints.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")

@@ -48,6 +48,22 @@ def test_components_equal_brute_force(make_docs):
     assert {r["doc_id"]: r["component_id"] for r in rows} == plain_components(prints)
 
 
+@pytest.mark.parametrize("crowd", [3, 40])
+def test_crowded_bands_are_cut_again_without_losing_a_link(spark, monkeypatch, crowd):
+    """A chain of near copies and scattered fingerprints, with bands cut up to four times."""
+    monkeypatch.setattr(nd, "CROWD", crowd)
+    draw = random.Random(2)
+    prints, at = {}, draw.getrandbits(64)
+    for i in range(150):
+        at ^= 1 << draw.randrange(64) | 1 << draw.randrange(64)
+        prints[at if i % 10 else draw.getrandbits(64)] = i
+    rows = [(p - (1 << 64) if p >> 63 else p, i) for p, i in prints.items()]
+    links = nd.links_between(spark.createDataFrame(rows, "fingerprint long, node long"))
+    root = {r["node"]: r["root"] for r in nd.smallest_reachable(links).collect()}
+    expected = plain_components({i: p for p, i in prints.items()})
+    assert {i: root.get(i, i) for i in expected} == expected
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_tiles_lose_no_link(seed, monkeypatch):
     """Fingerprints of one band, in tiles of four, are connected as all pairs connect them."""
