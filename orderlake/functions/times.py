@@ -32,6 +32,11 @@ def parse_order_time(text: Column) -> Column:
     )
 
 
+def as_utc(ts: Column) -> Column:
+    """The instant that a zoneless time names when read as UTC, whatever the session's zone."""
+    return F.concat(ts.cast("string"), F.lit("Z")).try_cast("timestamp")
+
+
 def order_hour(text: Column) -> Column:
     """Hour of day (int) of a valid order time, else NULL."""
     return F.hour(parse_order_time(text))

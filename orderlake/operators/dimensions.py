@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import parse_order_time
+from orderlake.functions.times import as_utc, parse_order_time
 from orderlake.operators.relational import latest_per_key
 from orderlake.schemas import DIM_LOCATION_SCHEMA, FACT_COLUMNS, LOCATION_ATTRS
 
@@ -180,11 +180,7 @@ def orders_with_zone_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
     keep NULLs. The history is small, so the orders aren't shuffled.
     """
     version = ["zone_name", "city", "state", "region", "effective_from", "effective_to", "is_current"]
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    placed = F.timestamp_micros(
-        F.timestamp_diff("MICROSECOND", epoch, parse_order_time(F.col("order_timestamp")))
-    )
-    orders = fact.withColumn("_placed", placed)
+    orders = fact.withColumn("_placed", as_utc(parse_order_time(F.col("order_timestamp"))))
     versions = history.select(F.col("zone_id").alias("_zone"), *version)
     valid = (
         (F.col("zone_id") == F.col("_zone"))

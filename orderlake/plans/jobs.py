@@ -14,12 +14,16 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators import arrivals as A
 from orderlake.operators import dimensions as D
 from orderlake.operators import orders as O
 from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
+from orderlake.operators.forecast import forecast_demand as forecast
 from orderlake.operators.relational import row_counts
 from orderlake.plans import refresh
 from orderlake.plans.layers import DEFAULT_LOAD_TIME, Layers
@@ -244,6 +248,38 @@ def run_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.run_refresh(Lake.fresh(spark), _config(spark, root))
 
 
+def ingest_live(spark: SparkSession, root: str) -> DataFrame:
+    """Both order streams run together until they have caught up; what has landed by partition."""
+    lake = Lake.fresh(spark)
+    config = _config(spark, root)
+    files.load_bulk_orders(lake, config.datasets.read("bulk_orders"), only_if_absent=True)
+    running = streams.start_ingest(read_messages(spark, config.messages), lake, "1 second")
+    try:
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    return A.landed_offsets(lake.table("orders_raw"))
+
+
+def stream_order_latency(spark: SparkSession, root: str) -> DataFrame:
+    """By hour, how long after delivery messages were sent, landed and sent again."""
+    lake = Lake.fresh(spark)
+    streams.drain(streams.land_arrivals(
+        read_messages(spark, _messages(spark, root)), lake, trigger=streams.AVAILABLE_NOW
+    ))
+    return A.latency_by_hour(lake.table("message_arrivals"))
+
+
+def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that lose data in parsing, set aside; all others are written as clean orders."""
+    lake = Lake.fresh(spark)
+    checked = A.with_problems(Layers(spark, root).messages)
+    lake.replace(A.clean_orders(checked), "clean_orders")
+    return lake.replace(A.quarantined(checked), "quarantine")
+
+
 # --- reports ----------------------------------------------------------------
 # Over the raw datasets the dimensions are built from the same enriched rows as
 # the fact, so each report takes its one-pass form: one scan, one aggregate.
@@ -342,3 +378,21 @@ def zone_history_as_of(spark: SparkSession, root: str) -> DataFrame:
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers of each first-order month who order again, by month."""
     return R.customer_retention(O.dedupe_orders(Layers(spark, root).staged))
+
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All business reports written as tables from stored gold tables."""
+    lake = Lake.fresh(spark)
+    Layers(spark, root).with_obt_written(lake)
+    refresh.refresh_gold(lake, DEFAULT_LOAD_TIME)
+    return refresh.refresh_reports(lake)
+
+
+#: The first hour to forecast: a week before the order history ends.
+FORECAST_START = datetime(2026, 6, 24, tzinfo=timezone.utc)
+
+
+def forecast_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Expected orders per zone and hour of a week, from the orders before it."""
+    L = Layers(spark, root)
+    return forecast(O.dedupe_orders(L.staged), L.read("map_delivery_zones"), FORECAST_START)

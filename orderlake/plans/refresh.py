@@ -13,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators import dimensions as D
+from orderlake.operators import reports as R
 from orderlake.operators.orders import enrich_orders
 from orderlake.operators.quality import quality_summary
 from orderlake.operators.relational import row_counts
@@ -102,6 +104,36 @@ def refresh_gold(lake: Lake, as_of: datetime | None = None) -> DataFrame:
     return table_counts(lake, GOLD_TABLES)
 
 
+#: Per report: how it is made from the gold tables, and its column of order counts.
+REPORTS = {
+    "revenue_by_restaurant": (R.revenue_by_restaurant, ["dim_restaurant"], "total_orders"),
+    "delivery_by_zone": (R.delivery_by_zone, ["dim_location"], "total_orders"),
+    "payment_mix": (R.payment_mix, ["dim_payment"], "order_count"),
+    "cancellation_breakdown": (R.cancellation_breakdown, ["dim_order_status"], "order_count"),
+    "top_drivers": (R.top_drivers, ["dim_driver"], "deliveries"),
+    "cuisine_by_city": (R.cuisine_by_city, ["dim_restaurant", "dim_location"], "orders"),
+    "hourly_pattern": (R.hourly_pattern, [], "order_count"),
+    "discount_impact": (R.discount_impact, [], "order_count"),
+}
+
+
+def refresh_reports(lake: Lake) -> DataFrame:
+    """Write the business reports as tables from the lake's gold tables, rebuilding nothing.
+
+    A missing gold table fails the job before any report is replaced. Returns
+    the rows of each report and the orders it counts.
+    """
+    gold = {name: lake.table(name) for name in GOLD_TABLES}
+    parts = []
+    for name, (report, dimensions, orders) in REPORTS.items():
+        written = lake.replace(report(gold["fact_orders"], *[gold[d] for d in dimensions]), name)
+        parts.append(written.agg(
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum(orders), F.lit(0)).alias("orders_counted"),
+        ).select(F.lit(name).alias("report"), "row_count", "orders_counted"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def replay_zone_history(
     lake: Lake, snapshots: DataFrame, table: str = "dim_location", compat: bool = False
 ) -> DataFrame:

@@ -36,6 +36,31 @@ def read_json(
     return reader.json(path)
 
 
+def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Records of files that each hold one JSON array of objects, under a declared schema.
+
+    A file that isn't one complete array, or a value that doesn't fit its type,
+    fails the job. Each file is read whole by one task, so large datasets
+    should come in several files.
+    """
+    text = F.col("value")
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    whole = trimmed.startswith("[") & trimmed.endswith("]")
+    # As the only element of an outer array, so that two arrays in a row are no valid JSON.
+    arrays = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(schema)),
+        {"mode": "FAILFAST"},
+    )
+    broken = F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("file")))
+    return (
+        spark.read.text(path, wholetext=True)
+        .select("value", F.col("_metadata.file_path").alias("file"))
+        .select(F.when(whole, arrays).otherwise(broken).alias("arrays"), "file")
+        .select(F.when(F.size("arrays") == 1, F.col("arrays")[0]).otherwise(broken).alias("rows"))
+        .select(F.inline("rows"))
+    )
+
+
 class Datasets:
     """Datasets stored as ``<root>/<name>.<fmt>`` (a file or a folder of files).
 
@@ -64,6 +89,8 @@ class Datasets:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or DATASET_SCHEMAS.get(name)
         path = self.path(name)
+        if self.fmt == "json" and self.multiline and schema is not None:
+            return read_json_arrays(self.spark, path, schema)
         if self.fmt == "json":
             return read_json(self.spark, path, schema, self.multiline)
         if schema is None:

@@ -8,6 +8,7 @@ by a recount.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,18 @@ def load_manifest(
     return count_table(lake.spark, counts)
 
 
+def table_contents(lake: Lake, names: Iterable[str]) -> DataFrame:
+    """One row per table: its name, rows, and NULL fields over all rows and columns."""
+    parts = []
+    for name in names:
+        df = lake.table(name)
+        nulls = sum((F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns), F.lit(0))
+        parts.append(df.agg(F.count("*").alias("row_count"), nulls.alias("null_values")).select(
+            F.lit(name).alias("table_name"), "row_count", "null_values"
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_bulk_orders(lake: Lake, bulk: DataFrame, only_if_absent: bool = False) -> DataFrame:
     """Write the bulk order history to bronze ``bulk_orders`` under the order schema.
 

@@ -19,6 +19,23 @@ from pyspark.sql import types as T
 from orderlake.schemas import ENVELOPE_SCHEMA, ORDER_SCHEMA
 
 
+def login_options(username: str | None, password: str | None) -> dict[str, str]:
+    """Connector options to sign in over SASL_SSL/PLAIN; none without a user name."""
+    if username is None:
+        return {}
+    user, secret = (
+        text.replace("\\", "\\\\").replace('"', '\\"') for text in (username, password or "")
+    )
+    return {
+        "kafka.security.protocol": "SASL_SSL",
+        "kafka.sasl.mechanism": "PLAIN",
+        "kafka.sasl.jaas.config": (
+            "org.apache.kafka.common.security.plain.PlainLoginModule required "
+            f'username="{user}" password="{secret}";'
+        ),
+    }
+
+
 @dataclass(frozen=True)
 class KafkaSource:
     """Subscription to one topic, from the earliest offset, failing on data loss."""
@@ -34,7 +51,7 @@ class KafkaSource:
     session_timeout_ms: int = 10_000
 
     def options(self) -> dict[str, str]:
-        opts = {
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
             "startingOffsets": self.starting_offsets,
@@ -42,19 +59,8 @@ class KafkaSource:
             "maxOffsetsPerTrigger": str(self.max_offsets_per_trigger),
             "kafka.request.timeout.ms": str(self.request_timeout_ms),
             "kafka.session.timeout.ms": str(self.session_timeout_ms),
+            **login_options(self.username, self.password),
         }
-        if self.username is not None:
-            user = self.username.replace("\\", "\\\\").replace('"', '\\"')
-            secret = (self.password or "").replace("\\", "\\\\").replace('"', '\\"')
-            opts.update({
-                "kafka.security.protocol": "SASL_SSL",
-                "kafka.sasl.mechanism": "PLAIN",
-                "kafka.sasl.jaas.config": (
-                    "org.apache.kafka.common.security.plain.PlainLoginModule required "
-                    f'username="{user}" password="{secret}";'
-                ),
-            })
-        return opts
 
 
 @dataclass(frozen=True)
@@ -104,6 +110,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("order_raw", F.col("value").cast("string"))
 
 
+#: Payloads are strict JSON.
+PAYLOAD_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
 def _is_one_object(text: Column) -> Column:
     trimmed = F.trim(text, F.lit(" \t\r\n"))  # what JSON counts as white space
     return trimmed.startswith("{") & trimmed.endswith("}")
@@ -117,6 +127,11 @@ def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     number fits a double, absent fields are NULL and extra fields are dropped.
     Text is kept exactly as sent.
     """
+    return with_order(raw, text_col).select("order.*")
+
+
+def with_order(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
+    """Add each payload's typed fields as the struct ``order``: NULL if it is not one object."""
     text = F.col(text_col)
     # Parsed as the only element of a JSON array, so one parse both reads the
     # fields and proves the payload is exactly one complete object: two objects
@@ -127,13 +142,12 @@ def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     as_array = F.from_json(
         F.when(_is_one_object(text), F.concat(F.lit("["), text, F.lit("]"))),
         T.ArrayType(ORDER_SCHEMA),
-        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"},
+        PAYLOAD_OPTIONS,
     )
     orders = F.col("_orders")
     return (
-        raw.select(as_array.alias("_orders"))
-        .select(F.when(F.size(orders) == 1, orders[0]).alias("_order"))
-        .select("_order.*")
+        raw.select("*", as_array.alias("_orders"))
+        .select(*raw.columns, F.when(F.size(orders) == 1, orders[0]).alias("order"))
     )
 
 

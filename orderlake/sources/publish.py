@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.sources.messages import login_options
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,15 @@ class KafkaSink:
 
     bootstrap_servers: str
     topic: str
-    options: tuple[tuple[str, str], ...] = ()
+    username: str | None = None
+    password: str | None = None
+
+    def options(self) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "topic": self.topic,
+            **login_options(self.username, self.password),
+        }
 
 
 @dataclass(frozen=True)
@@ -49,9 +58,7 @@ def publish(messages: DataFrame, sink: KafkaSink | FileSink) -> None:
         (
             messages.select(F.col("value").cast("binary").alias("value"))
             .write.format("kafka")
-            .option("kafka.bootstrap.servers", sink.bootstrap_servers)
-            .option("topic", sink.topic)
-            .options(**dict(sink.options))
+            .options(**sink.options())
             .save()
         )
     else:

@@ -16,6 +16,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -96,12 +97,26 @@ class Lake:
 
         ``df`` must not read the table it replaces; use :meth:`replace_via_staging`.
         """
-        df.write.format(self.fmt).mode("overwrite").saveAsTable(self.qualified(name))
-        return self.table(name)
+        return self._save(df, name, "overwrite")
 
     def write_new(self, df: DataFrame, name: str) -> DataFrame:
         """Create a table that must not exist yet."""
-        df.write.format(self.fmt).mode("errorifexists").saveAsTable(self.qualified(name))
+        return self._save(df, name, "errorifexists")
+
+    def _save(self, df: DataFrame, name: str, mode: str) -> DataFrame:
+        """Write a table; files left by a first write that was cut off don't stand in the way.
+
+        They stay where they are, since another run made them, and the table
+        gets a folder of its own beside them.
+        """
+        writer = df.write.format(self.fmt).mode(mode)
+        try:
+            writer.saveAsTable(self.qualified(name))
+        except AnalysisException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            folder = f"{self.root}/warehouse/{name}-{uuid.uuid4().hex[:12]}"
+            writer.option("path", folder).saveAsTable(self.qualified(name))
         return self.table(name)
 
     def replace_via_staging(self, df: DataFrame, name: str) -> DataFrame:

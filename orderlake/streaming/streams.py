@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.times import as_utc, parse_order_time
 from orderlake.operators.orders import enrich_orders, merge_orders
-from orderlake.sources.messages import decode_messages, parse_orders
+from orderlake.sources.messages import decode_messages, parse_orders, with_order
 from orderlake.sources.tables import Lake
 
 AVAILABLE_NOW = "available_now"
@@ -94,6 +96,31 @@ def stage_orders(
     return start_append(merge_orders(live, bulk), lake, table, trigger)
 
 
+def start_ingest(
+    messages: DataFrame, lake: Lake, trigger: str = DEFAULT_TRIGGER
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run landing and staging together until they are stopped: (landing, staging).
+
+    ``bulk_orders`` must be loaded; staging takes it once. Each stream has a
+    checkpoint of its own, so both can be stopped at any moment and started again.
+    """
+    landing = land_bronze(messages, lake, trigger=trigger)
+    return landing, stage_orders(lake, trigger=trigger)
+
+
+def land_arrivals(
+    messages: DataFrame, lake: Lake, table: str = "message_arrivals", trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Record when each message was sent, landed and its order delivered, without the payload."""
+    arrivals = with_order(decode_messages(messages)).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("sent_at"),
+        F.current_timestamp().alias("landed_at"),
+        as_utc(parse_order_time(F.col("order.delivery_timestamp"))).alias("delivered_at"),
+        F.sha2("value", 256).alias("payload"),
+    )
+    return start_append(arrivals, lake, table, trigger)
+
+
 def stream_enriched_orders(
     lake: Lake,
     lookups: Mapping[str, DataFrame],
