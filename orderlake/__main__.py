@@ -4,6 +4,8 @@
     python -m orderlake job revenue_by_restaurant --data /data/orders --show 20
     python -m orderlake job hourly_pattern --data /data/orders --out /reports/hourly
     python -m orderlake refresh --data /data/orders --database orders --root /lake/orders
+    python -m orderlake reports --database orders --root /lake/orders
+    python -m orderlake ingest --data /data/orders --database orders --root /lake/orders
 
 The same module runs under ``spark-submit`` with the package on the Python path.
 """
@@ -14,11 +16,20 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from orderlake.plans import jobs, refresh
 from orderlake.session import build_session
+from orderlake.sources import files
 from orderlake.sources.datasets import Datasets
-from orderlake.sources.messages import FileMessageSource, KafkaSource
+from orderlake.sources.messages import (
+    FileMessageSource,
+    KafkaSource,
+    MessageSource,
+    read_messages,
+)
 from orderlake.sources.tables import Lake
+from orderlake.streaming import streams
 
 
 def job_names() -> list[str]:
@@ -47,10 +58,35 @@ def _parser() -> argparse.ArgumentParser:
     ref.add_argument("--bootstrap-servers", help="broker to subscribe to instead of files")
     ref.add_argument("--topic", default="order-events")
     ref.add_argument("--username")
-    ref.add_argument("--password")
+    ref.add_argument("--password-file", help="file that holds the broker password")
+    ref.add_argument("--json-arrays", action="store_true",
+                     help="bulk_orders and the lookups are <name>.json files of one array each")
+
+    live = sub.add_parser("ingest", help="land and stage orders every 30 seconds until stopped")
+    reports = sub.add_parser("reports", help="write the reports from a lake's gold tables")
+    for part in (live, reports):
+        part.add_argument("--database", required=True, help="catalog database of the lake")
+        part.add_argument("--root", required=True, help="shared folder of the lake")
+        part.add_argument("--format", default="parquet", help="table format (parquet or delta)")
+    live.add_argument("--data", required=True, help="folder holding bulk_orders")
+    live.add_argument("--bootstrap-servers", help="broker to subscribe to instead of files")
+    live.add_argument("--topic", default="order-events")
+    live.add_argument("--username")
+    live.add_argument("--password-file", help="file that holds the broker password")
     return p
 
 
+def _messages(args: argparse.Namespace, spark: SparkSession) -> MessageSource:
+    """The broker that the arguments name, or the message files of the data folder."""
+    if not args.bootstrap_servers:
+        return FileMessageSource(Datasets(spark, args.data).stream_path("order_messages"))
+    password = None
+    if args.password_file:
+        with open(args.password_file, encoding="utf-8") as file:
+            password = file.read().rstrip("\r\n")
+    return KafkaSource(args.bootstrap_servers, args.topic, args.username, password)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
@@ -64,15 +100,23 @@ def main(argv: list[str] | None = None) -> int:
         if args.show:
             df.show(args.show, truncate=False)
         return 0
-    datasets = Datasets(spark, args.data)
-    if args.bootstrap_servers:
-        messages = KafkaSource(args.bootstrap_servers, args.topic, args.username, args.password)
-    else:
-        messages = FileMessageSource(datasets.stream_path("order_messages"))
     lake = Lake(spark, args.database, args.root, args.format)
-    summary = refresh.run_refresh(lake, refresh.RefreshConfig(datasets, messages))
-    summary.show(truncate=False)
-    return 0 if all(r["passed"] for r in summary.collect()) else 1
+    if args.command == "reports":
+        refresh.refresh_reports(lake).show(truncate=False)
+        return 0
+    if args.command == "ingest":
+        bulk = Datasets(spark, args.data).read("bulk_orders")
+        files.load_bulk_orders(lake, bulk, only_if_absent=True)
+        streams.start_ingest(read_messages(spark, _messages(args, spark)), lake)
+        spark.streams.awaitAnyTermination()
+        return 0
+    fmt = "json" if args.json_arrays else "parquet"
+    datasets = Datasets(spark, args.data, fmt, multiline=args.json_arrays)
+    config = refresh.RefreshConfig(datasets, _messages(args, spark))
+    checks = refresh.run_refresh(lake, config).collect()  # one row per check
+    for check in checks:
+        print(*check, sep="\t")
+    return 0 if all(c["passed"] for c in checks) else 1
 
 
 if __name__ == "__main__":

@@ -12,7 +12,7 @@ from orderlake.functions.times import as_utc, parse_order_time
 #: Past weeks that a forecast is based on.
 WEEKS = 8
 #: Orders that a zone's daily pattern counts for beside those of the same hour of the week.
-DAILY_WEIGHT = 8.0
+DAILY_WEIGHT = 40.0
 _HOURS = 7 * 24
 
 

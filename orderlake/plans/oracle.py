@@ -587,6 +587,35 @@ DEDUPE_ORDERS = DEDUPE_ORDERS.format(
 LANDED_MESSAGES = "SELECT *, TRY(decode(value)) AS order_raw FROM order_messages"
 
 
+LANDED_OFFSETS = """
+SELECT topic, partition, COUNT(*) AS landed, MIN("offset") AS first_offset,
+       MAX("offset") AS last_offset,
+       MAX("offset") - MIN("offset") + 1 - COUNT(DISTINCT "offset") AS missing_offsets,
+       MAX("timestamp") AS last_sent
+FROM order_messages GROUP BY topic, partition
+"""
+
+_PROBLEMS = [
+    f"SELECT topic, partition, \"offset\", '{name}' AS field, 'mistyped' AS problem, raw FROM docs "
+    f"WHERE json_type(doc, '$.{name}') <> 'NULL' AND ({_field(name, kind).removesuffix(f' AS {name}')}) IS NULL"
+    for name, kind in ORDER_FIELDS
+]
+
+QUARANTINED_MESSAGES = f"""
+WITH docs AS (
+    SELECT *, CASE WHEN json_valid(raw) THEN CASE WHEN json_type(raw) = 'OBJECT' THEN raw END END AS doc
+    FROM (SELECT *, TRY(decode(value)) AS raw FROM order_messages)
+)
+SELECT topic, partition, "offset", NULL AS field, 'unreadable' AS problem, raw FROM docs
+WHERE doc IS NULL
+UNION ALL
+SELECT topic, partition, "offset", 'order_id', 'no order_id', raw FROM docs
+WHERE doc IS NOT NULL AND json_extract_string(doc, '$.order_id') IS NULL
+UNION ALL
+{" UNION ALL ".join(_PROBLEMS)}
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per query name, each a complete statement over the dataset views."""
     dim = {d: f"SELECT * FROM {d}" for d in _DIMS}
@@ -642,4 +671,6 @@ def oracle_queries() -> dict[str, str]:
         "price_orders": PRICE_ORDERS,
         "order_timeline": ORDER_TIMELINE,
         "resolve_order_keys": _with(RESOLVE_ORDER_KEYS),
+        "ingest_live": LANDED_OFFSETS,
+        "quarantine_messages": QUARANTINED_MESSAGES,
     }

@@ -40,7 +40,8 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Records of files that each hold one JSON array of objects, under a declared schema.
 
     A file that isn't one complete array, or a value that doesn't fit its type,
-    fails the job. Each file is read whole by one task, so large datasets
+    fails the job. Files without a single byte are passed over, as by all file
+    readers. Each file is read whole by one task, so large datasets
     should come in several files.
     """
     text = F.col("value")

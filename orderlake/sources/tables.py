@@ -16,7 +16,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 _SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -112,7 +112,7 @@ class Lake:
         writer = df.write.format(self.fmt).mode(mode)
         try:
             writer.saveAsTable(self.qualified(name))
-        except AnalysisException as error:
+        except PySparkException as error:
             if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
             folder = f"{self.root}/warehouse/{name}-{uuid.uuid4().hex[:12]}"
