@@ -49,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="folder holding the order datasets")
     job.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     job.add_argument("--out", help="also write the result here as Parquet (must not exist)")
+    job.add_argument("--database", help="catalog database of the lake that a writing job writes to")
+    job.add_argument("--root", help="shared folder of that lake")
+    job.add_argument("--format", default="parquet", help="table format (parquet or delta)")
 
     ref = sub.add_parser("refresh", help="run bronze, silver, gold and the checks")
     ref.add_argument("--data", required=True, help="folder holding bulk_orders and the lookups")
@@ -88,13 +91,22 @@ def _messages(args: argparse.Namespace, spark: SparkSession) -> MessageSource:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "jobs":
         print("\n".join(job_names()))
         return 0
+    if args.command == "job" and (args.database or args.root):
+        if not (args.database and args.root):
+            parser.error("--database and --root go together")
+        if "lake" not in inspect.signature(getattr(jobs, args.name)).parameters:
+            parser.error(f"{args.name} writes no tables, so it takes no lake")
     spark = build_session()
     if args.command == "job":
-        df = getattr(jobs, args.name)(spark, args.data)
+        target = {}
+        if args.database:
+            target["lake"] = Lake(spark, args.database, args.root, args.format)
+        df = getattr(jobs, args.name)(spark, args.data, **target)
         if args.out:
             df.write.parquet(args.out)
         if args.show:

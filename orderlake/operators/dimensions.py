@@ -29,6 +29,13 @@ RESTAURANT_ATTRS = ["restaurant_name", "cuisine_id", "cuisine_type", "avg_prep_t
 PAYMENT_ATTRS = ["payment_method", "is_digital"]
 STATUS_ATTRS = ["order_status", "is_completed"]
 
+# Columns of the enriched orders that the fact and the dimensions are made from.
+GOLD_INPUTS = list(dict.fromkeys([
+    *FACT_COLUMNS, "order_timestamp", "customer_id", "driver_id", "restaurant_id",
+    "payment_method_id", "order_status_id", "cancellation_reason", "zone_id", *CUSTOMER_ATTRS,
+    *DRIVER_ATTRS, *RESTAURANT_ATTRS, *PAYMENT_ATTRS, *STATUS_ATTRS, *LOCATION_ATTRS,
+]))
+
 
 def latest_order() -> list[Column]:
     """Ranking of enriched rows for "latest": valid order time, then order id."""

@@ -345,9 +345,10 @@ def cuisine_by_city_one_pass(obt: DataFrame) -> DataFrame:
     """As :func:`cuisine_by_city`, with both dimensions from the same single aggregate.
 
     One pass groups by (restaurant, zone) and keeps each pair's latest
-    restaurant and zone attributes; the latest per restaurant and per zone is
-    then the greatest over that key's pairs, taken with windows over the
-    aggregated pairs (one lineage, so the orders are scanned once).
+    restaurant and zone attributes. A restaurant's latest are the greatest over
+    its pairs, of which there are no more than zones. Zones have as many pairs
+    as restaurants, so those are first summed by zone and cuisine; a zone's
+    latest attributes are then the greatest over a row per cuisine.
     """
     rank = D.latest_order()
     pairs = obt.groupBy("restaurant_id", "zone_id").agg(
@@ -356,13 +357,18 @@ def cuisine_by_city_one_pass(obt: DataFrame) -> DataFrame:
         latest_of(D.RESTAURANT_ATTRS, rank).alias("_rest"),
         latest_of(LOCATION_ATTRS, rank).alias("_zone"),
     )
-    joined = (
+    by_cuisine = (
         pairs.withColumn("_rest", F.max("_rest").over(Window.partitionBy("restaurant_id")))
-        .withColumn("_zone", F.max("_zone").over(Window.partitionBy("zone_id")))
-        .select("*", F.col("_rest.cuisine_type").alias("cuisine_type"),
-                F.col("_zone.city").alias("city"))
+        # Orders without a restaurant are not reported, but still tell of their zone.
+        .groupBy("zone_id", F.col("_rest.cuisine_type").alias("cuisine_type"),
+                 (F.col("_seen_restaurant_id") > 0).alias("_has_restaurant"))
+        .agg(F.sum("n").alias("n"), F.sum("total_s").alias("total_s"), *_regroup("rating"),
+             F.sum("_seen_zone_id").alias("_seen_zone_id"), F.max("_zone").alias("_zone"))
     )
-    return _city_rollup(_known(joined, "restaurant_id", "zone_id").where(F.col("n") > 0))
+    joined = by_cuisine.withColumn(
+        "city", F.max("_zone").over(Window.partitionBy("zone_id"))["city"]
+    )
+    return _city_rollup(_known(joined, "zone_id").where("_has_restaurant AND n > 0"))
 
 
 # --- reports over the fact alone ---------------------------------------------

@@ -8,12 +8,14 @@ whole of that data.
 Reports and checks are declared over :class:`~orderlake.plans.layers.Layers`,
 one lazy plan from the raw files to the result. Jobs that read the enriched
 orders many times write them once to a table first. Jobs whose purpose is to
-write (tables, streams, exports) run against a fresh :class:`Lake` under the
-session's shared checkpoint folder and return what they wrote.
+write (tables, streams) take the :class:`Lake` to write to, where a rerun
+resumes or replaces what is there; without one they open a fresh lake under the
+session's shared checkpoint folder. They return what they wrote.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,46 +98,59 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _with_obt_written(
+    spark: SparkSession, root: str, summary: Callable[[Layers], DataFrame]
+) -> DataFrame:
+    """A summary of a few rows, for which the enriched orders are written once and then dropped."""
+    lake = Lake.fresh(spark)
+    result = summary(Layers(spark, root).with_obt_written(lake, D.GOLD_INPUTS))
+    rows = result.collect()  # a row per table or check
+    lake.drop_own()
+    return spark.createDataFrame(rows, result.schema)
+
+
 def dimension_counts(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root).with_obt_written(Lake.fresh(spark))
-    return row_counts(spark, L.dimensions(), "dim_table", "rows")
+    return _with_obt_written(
+        spark, root, lambda L: row_counts(spark, L.dimensions(), "dim_table", "rows")
+    )
 
 
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root).with_obt_written(Lake.fresh(spark))
-    return Q.quality_summary(L.fact, L.dimensions(), L.staged, L.bulk)
+    return _with_obt_written(
+        spark, root, lambda L: Q.quality_summary(L.fact, L.dimensions(), L.staged, L.bulk)
+    )
 
 
 # --- gold -------------------------------------------------------------------
 
-def _write_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _write_dimension(spark: SparkSession, root: str, name: str, lake: Lake | None) -> DataFrame:
     L = Layers(spark, root)
-    return Lake.fresh(spark).replace(getattr(L, name), name)
+    return (lake or Lake.fresh(spark)).replace(getattr(L, name), name)
 
 
-def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _write_dimension(spark, root, "dim_customer")
+def dim_customer(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return _write_dimension(spark, root, "dim_customer", lake)
 
 
-def dim_driver(spark: SparkSession, root: str) -> DataFrame:
-    return _write_dimension(spark, root, "dim_driver")
+def dim_driver(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return _write_dimension(spark, root, "dim_driver", lake)
 
 
-def dim_restaurant(spark: SparkSession, root: str) -> DataFrame:
-    return _write_dimension(spark, root, "dim_restaurant")
+def dim_restaurant(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return _write_dimension(spark, root, "dim_restaurant", lake)
 
 
-def dim_payment(spark: SparkSession, root: str) -> DataFrame:
-    return _write_dimension(spark, root, "dim_payment")
+def dim_payment(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return _write_dimension(spark, root, "dim_payment", lake)
 
 
-def dim_order_status(spark: SparkSession, root: str) -> DataFrame:
-    return _write_dimension(spark, root, "dim_order_status")
+def dim_order_status(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return _write_dimension(spark, root, "dim_order_status", lake)
 
 
-def dim_location_initial(spark: SparkSession, root: str) -> DataFrame:
+def dim_location_initial(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     L = Layers(spark, root)
-    return Lake.fresh(spark).write_new(L.dim_location, "dim_location")
+    return (lake or Lake.fresh(spark)).write_new(L.dim_location, "dim_location")
 
 
 def dim_location_history(spark: SparkSession, root: str) -> DataFrame:
@@ -157,21 +172,21 @@ def dim_location_merge(spark: SparkSession, root: str) -> DataFrame:
     return lake.replace_via_staging(merged, "dim_location")
 
 
-def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+def fact_orders(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     L = Layers(spark, root)
-    return Lake.fresh(spark).replace(L.fact, "fact_orders")
+    return (lake or Lake.fresh(spark)).replace(L.fact, "fact_orders")
 
 
-def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake.fresh(spark)
+def refresh_gold(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    lake = lake or Lake.fresh(spark)
     Layers(spark, root).with_obt_written(lake)
     return refresh.refresh_gold(lake, DEFAULT_LOAD_TIME)
 
 
 # --- bronze and silver ------------------------------------------------------
 
-def land_order_messages(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake.fresh(spark)
+def land_order_messages(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    lake = lake or Lake.fresh(spark)
     streams.drain(streams.land_bronze(
         read_messages(spark, _messages(spark, root)), lake, trigger=streams.AVAILABLE_NOW
     ))
@@ -182,16 +197,16 @@ def parse_order_messages(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).parsed
 
 
-def load_bulk_orders(spark: SparkSession, root: str) -> DataFrame:
-    return files.load_bulk_orders(Lake.fresh(spark), Layers(spark, root).bulk)
+def load_bulk_orders(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return files.load_bulk_orders(lake or Lake.fresh(spark), Layers(spark, root).bulk)
 
 
-def load_lookup_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return files.load_manifest(Lake.fresh(spark), Datasets(spark, root), files.DEFAULT_MANIFEST)
+def load_lookup_manifest(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return files.load_manifest(lake or Lake.fresh(spark), Datasets(spark, root), files.DEFAULT_MANIFEST)
 
 
-def _staged_lake(spark: SparkSession, root: str) -> Lake:
-    lake = Lake.fresh(spark)
+def _staged_lake(spark: SparkSession, root: str, lake: Lake | None) -> Lake:
+    lake = lake or Lake.fresh(spark)
     config = _config(spark, root)
     files.load_bulk_orders(lake, config.datasets.read("bulk_orders"), only_if_absent=True)
     streams.drain(
@@ -201,17 +216,17 @@ def _staged_lake(spark: SparkSession, root: str) -> Lake:
     return lake
 
 
-def stage_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _staged_lake(spark, root).table("stg_orders")
+def stage_orders(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return _staged_lake(spark, root, lake).table("stg_orders")
 
 
-def build_order_obt(spark: SparkSession, root: str) -> DataFrame:
+def build_order_obt(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     L = Layers(spark, root)
-    return Lake.fresh(spark).replace(L.obt, "silver_obt")
+    return (lake or Lake.fresh(spark)).replace(L.obt, "silver_obt")
 
 
-def stream_enriched_orders(spark: SparkSession, root: str) -> DataFrame:
-    lake = _staged_lake(spark, root)
+def stream_enriched_orders(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    lake = _staged_lake(spark, root, lake)
     files.load_manifest(lake, Datasets(spark, root), LOOKUP_NAMES)
     streams.drain(
         streams.stream_enriched_orders(
@@ -240,17 +255,17 @@ def export_orders_json(spark: SparkSession, root: str) -> DataFrame:
     return files.export_json(spark, tables, lake.folder("export"))
 
 
-def refresh_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.refresh_bronze(Lake.fresh(spark), _config(spark, root))
+def refresh_bronze(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return refresh.refresh_bronze(lake or Lake.fresh(spark), _config(spark, root))
 
 
-def run_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.run_refresh(Lake.fresh(spark), _config(spark, root))
+def run_refresh(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    return refresh.run_refresh(lake or Lake.fresh(spark), _config(spark, root))
 
 
-def ingest_live(spark: SparkSession, root: str) -> DataFrame:
+def ingest_live(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Both order streams run together until they have caught up; what has landed by partition."""
-    lake = Lake.fresh(spark)
+    lake = lake or Lake.fresh(spark)
     config = _config(spark, root)
     files.load_bulk_orders(lake, config.datasets.read("bulk_orders"), only_if_absent=True)
     running = streams.start_ingest(read_messages(spark, config.messages), lake, "1 second")
@@ -263,18 +278,18 @@ def ingest_live(spark: SparkSession, root: str) -> DataFrame:
     return A.landed_offsets(lake.table("orders_raw"))
 
 
-def stream_order_latency(spark: SparkSession, root: str) -> DataFrame:
+def stream_order_latency(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """By hour, how long after delivery messages were sent, landed and sent again."""
-    lake = Lake.fresh(spark)
+    lake = lake or Lake.fresh(spark)
     streams.drain(streams.land_arrivals(
         read_messages(spark, _messages(spark, root)), lake, trigger=streams.AVAILABLE_NOW
     ))
     return A.latency_by_hour(lake.table("message_arrivals"))
 
 
-def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Messages that lose data in parsing, set aside; all others are written as clean orders."""
-    lake = Lake.fresh(spark)
+    lake = lake or Lake.fresh(spark)
     checked = A.with_problems(Layers(spark, root).messages)
     lake.replace(A.clean_orders(checked), "clean_orders")
     return lake.replace(A.quarantined(checked), "quarantine")
@@ -380,9 +395,9 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_retention(O.dedupe_orders(Layers(spark, root).staged))
 
 
-def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+def refresh_reports(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """All business reports written as tables from stored gold tables."""
-    lake = Lake.fresh(spark)
+    lake = lake or Lake.fresh(spark)
     Layers(spark, root).with_obt_written(lake)
     refresh.refresh_gold(lake, DEFAULT_LOAD_TIME)
     return refresh.refresh_reports(lake)

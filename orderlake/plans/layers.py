@@ -10,6 +10,7 @@ report needs and pushes its filters down. The refresh jobs in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import dimensions as D
 from orderlake.operators.orders import enrich_orders, merge_orders
-from orderlake.schemas import LOOKUP_NAMES
+from orderlake.schemas import LOOKUP_NAMES, OBT_COLUMNS
 from orderlake.sources.datasets import Datasets
 from orderlake.sources.messages import parse_messages
 from orderlake.sources.tables import Lake
@@ -44,14 +45,15 @@ class Layers:
         self.load_time = load_time
         self._obt = obt
 
-    def with_obt_written(self, lake: Lake) -> Layers:
+    def with_obt_written(self, lake: Lake, columns: Sequence[str] = OBT_COLUMNS) -> Layers:
         """The same layers with the enriched orders written once to ``lake`` and read back.
 
         For jobs that read the enriched orders many times (a fact and several
         dimensions): the messages are parsed once, each reader scans only the
         Parquet columns it needs, and the lineage is cut at a durable table.
+        Only ``columns`` are written.
         """
-        obt = lake.replace(self.obt, "silver_obt")
+        obt = lake.replace(self.obt.select(*columns), "silver_obt")
         return Layers(self.spark, self.datasets.root, self.datasets.fmt, self.load_time, obt)
 
     def read(self, name: str) -> DataFrame:

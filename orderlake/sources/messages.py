@@ -133,21 +133,26 @@ def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
 def with_order(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     """Add each payload's typed fields as the struct ``order``: NULL if it is not one object."""
     text = F.col(text_col)
-    # Parsed as the only element of a JSON array, so one parse both reads the
-    # fields and proves the payload is exactly one complete object: two objects
-    # back to back are not a valid array, and two separated by a comma give two
-    # elements. A value out of its type's range is then NULL on its own.
-    # The parse is its own projection: the next one reads it twice, which keeps
-    # Catalyst from inlining (and so repeating) the parse.
-    as_array = F.from_json(
-        F.when(_is_one_object(text), F.concat(F.lit("["), text, F.lit("]"))),
-        T.ArrayType(ORDER_SCHEMA),
+    # The text is parsed as the only element of an array inside an object that
+    # ends with a key made from the text's own hash. The key is found only if
+    # all before it was read, so one parse both reads the fields and proves that
+    # the payload is exactly one complete object. A value out of its type's range
+    # is then NULL on its own.
+    # The parse is its own projection: the next one reads it more than once, which
+    # keeps Catalyst from inlining (and so repeating) the parse.
+    end = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"order":['), text, F.lit('],"'), end, F.lit('":null}'))
+    parsed = F.from_json(
+        F.when(_is_one_object(text), wrapped),
+        T.MapType(T.StringType(), T.ArrayType(ORDER_SCHEMA)),
         PAYLOAD_OPTIONS,
     )
-    orders = F.col("_orders")
+    read = F.col("_read")
+    orders = F.map_values(read)[0]
+    whole = (F.size(read) == 2) & (F.map_keys(read)[1] == end) & (F.size(orders) == 1)
     return (
-        raw.select("*", as_array.alias("_orders"))
-        .select(*raw.columns, F.when(F.size(orders) == 1, orders[0]).alias("order"))
+        raw.select("*", parsed.alias("_read"))
+        .select(*raw.columns, F.when(whole, orders[0]).alias("order"))
     )
 
 

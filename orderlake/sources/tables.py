@@ -64,6 +64,7 @@ class Lake:
         self.database = _check_name(database)
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._own = False
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
             f"LOCATION '{self.root}/warehouse'"
@@ -73,7 +74,15 @@ class Lake:
     def fresh(cls, spark: SparkSession, prefix: str = "orderlake", fmt: str = "parquet") -> Lake:
         """A new, empty lake under the session's shared root."""
         run = uuid.uuid4().hex[:12]
-        return cls(spark, f"{prefix}_{run}", f"{shared_root(spark)}/{prefix}/{run}", fmt)
+        lake = cls(spark, f"{prefix}_{run}", f"{shared_root(spark)}/{prefix}/{run}", fmt)
+        lake._own = True
+        return lake
+
+    def drop_own(self) -> None:
+        """Drop this lake's database and tables. Only a lake made by :meth:`fresh` can be dropped."""
+        if not self._own:
+            raise ValueError(f"{self.database} was not made by this session")
+        self.spark.sql(f"DROP DATABASE `{self.database}` CASCADE")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_check_name(name)}`"

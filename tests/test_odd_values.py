@@ -93,3 +93,14 @@ def test_retention_counts_each_customer_once_a_month(spark):
     december, february = dt.date(2025, 12, 1), dt.date(2026, 2, 1)
     assert [tuple(r) for r in rows] == [
         (december, 0, 2, 2, 100.0), (december, 2, 2, 1, 50.0), (february, 0, 1, 1, 100.0)]
+
+
+def test_text_after_an_object_makes_it_unreadable(spark):
+    """The payloads are deliberately broken for this test."""
+    good = '{"order_id": "a", "zone_id": "x"}'
+    broken = [good + tail for tail in (
+        "]{}", "],{}", "{}", ",{}", '],"order":[{}', '],"x":null}', '],"x":null}{}', ',"x":{}', "]}{}",
+    )]
+    raw = spark.createDataFrame([(t,) for t in [good, f" {good}\n", *broken]], "order_raw string")
+    found = [r["order_id"] for r in parse_orders(raw).collect()]
+    assert found == ["a", "a"] + [None] * len(broken)

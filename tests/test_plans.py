@@ -66,8 +66,31 @@ def test_scans_read_only_needed_columns(plan_of):
     assert "customer_email" not in bulk and "delivery_address" not in bulk
 
 
-def test_many_reader_jobs_parse_the_messages_once_then_read_a_table(plan_of):
+def test_many_readers_share_a_written_table_that_is_dropped_after(spark, data_dir, capsys):
+    from orderlake.operators import dimensions as D
+    from orderlake.plans.layers import Layers
+    from orderlake.sources.tables import Lake
+
+    lake = Lake.fresh(spark)
+    layers = Layers(spark, f"{data_dir}/sf0.001").with_obt_written(lake, D.GOLD_INPUTS)
+    assert "delivery_address" not in lake.table("silver_obt").columns
+    for frame in [layers.fact, *layers.dimensions().values()]:
+        capsys.readouterr()
+        frame.explain()
+        plan = capsys.readouterr().out
+        assert "from_json(" not in plan and "silver_obt" in plan
+    lake.drop_own()
+    before = {d.name for d in spark.catalog.listDatabases()}
     for name in ["quality_summary", "dimension_counts"]:
-        plan = plan_of(name)
-        assert "from_json(" not in plan, name
-        assert "silver_obt" in plan, name
+        assert getattr(jobs, name)(spark, f"{data_dir}/sf0.001").count() > 1
+    assert {d.name for d in spark.catalog.listDatabases()} == before
+    with pytest.raises(ValueError):
+        Lake(spark, "named_by_a_user", lake.root + "/named").drop_own()
+
+
+def test_zone_windows_run_on_a_row_per_cuisine(plan_of):
+    """Before the window over zones, restaurants are summed up by zone and cuisine."""
+    plan = plan_of("cuisine_by_city")
+    below = plan[plan.index("windowspecdefinition(zone_id"):]
+    aggregate = below[below.index("Aggregate(key=[") :].splitlines()[0]
+    assert aggregate.startswith("Aggregate(key=[zone_id#") and "max(_zone#" in aggregate
