@@ -79,7 +79,9 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     size = len(text)
     bits = max(int(size).bit_length(), 1)
     ends = text == _END
-    rank = np.where(ends, np.cumsum(ends), text + np.int64(ends.sum()))
+    symbol = np.where(ends, np.cumsum(ends), text + np.int64(ends.sum()))
+    # Word numbers can exceed the shard's size, from which the packed widths are taken.
+    rank = np.unique(symbol, return_inverse=True)[1]
     position, step = np.arange(size, dtype=np.int64), 1
     while True:
         following = np.zeros(size, np.int64)

@@ -46,6 +46,14 @@ def test_index_finds_what_a_plain_search_finds(seed, monkeypatch):
     assert [(n, sum(b - a for a, b in s), i) for n, s, i in found] == plain_search(items, texts)
 
 
+def test_short_documents_against_a_large_vocabulary():
+    words = [b"w%d" % i for i in range(4000)]
+    phrases = dc.Phrases([(5, b" ".join(words))])
+    for begin in range(0, 3990, 7):
+        text = b" ".join(words[begin : begin + 10])
+        assert dc.search_documents(phrases, [text]) == [(10, [(0, 10)], [5])]
+
+
 @pytest.mark.parametrize("pass_bytes", [1 << 20, 40])
 def test_tables(spark, make_docs, monkeypatch, pass_bytes):
     """Also with a benchmark that takes several passes."""
