@@ -15,13 +15,20 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from orderlake.llm.columns import add_columns
 from orderlake.llm.training import held_out
 
-#: The training sample, shared out among the languages, and its longest text.
-SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 8_000, 20_000
+#: The training sample, shared out among the languages, and how much of each text is read.
+SAMPLE_DOCUMENTS, SAMPLE_TEXT_CHARS = 8_000, 20_000
 #: N-grams of one to so many characters, hashed into buckets.
 NGRAM, BUCKET_BITS = 3, 16
 BUCKETS = 1 << BUCKET_BITS
@@ -156,7 +163,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     """A model from ``text`` and ``lang`` of the documents, held-out rows and NULLs aside.
 
     Each language gets an equal part of the sample, or all its documents if it
-    has fewer; which are taken depends on a hash of their ids alone.
+    has fewer; which are taken depends on a hash of their ids alone. Of a long
+    text the beginning is read.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -165,10 +173,9 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     each = SAMPLE_DOCUMENTS / len(counts)
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, each / n))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = usable.where(
-        (draw < shares[F.col("lang")]) & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    )
-    rows = sample.select("lang", "text").limit(2 * SAMPLE_DOCUMENTS).toLocalIterator()
+    sample = usable.where((draw < shares[F.col("lang")]) & F.col("text").isNotNull())
+    excerpt = F.substring("text", 1, SAMPLE_TEXT_CHARS).alias("text")
+    rows = sample.select("lang", excerpt).limit(2 * SAMPLE_DOCUMENTS).toLocalIterator()
     return LanguageModel.fit((r["lang"], r["text"]) for r in rows)
 
 
@@ -214,7 +221,16 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents that have a language, with their own columns."""
+    """The documents that have a language, with their own columns.
+
+    If nothing was learned, every text with letters is taken to have one.
+    """
     row = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    if not model.languages:
+        lettered = StructType([StructField("lettered", BooleanType())])
+        found = add_columns(
+            row, "text", lettered, lambda: lambda texts: [[bool(words_of(t)) for t in texts]]
+        )
+        return found.where("lettered").select("row.*")
     found = detect_languages(row, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")

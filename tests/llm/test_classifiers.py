@@ -75,6 +75,18 @@ def test_a_text_of_two_languages(spark, make_docs):
     assert language.drop_undetermined(docs, model).count() == 2
 
 
+def test_no_text_with_letters_is_lost_without_labels(make_docs):
+    docs = make_docs(ODD_TEXTS).withColumn("lang", F.lit(None).cast("string"))
+    kept = language.drop_undetermined(docs, language.fit_languages(docs))
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, 8, 9, 10}
+
+
+def test_languages_are_learned_from_long_texts(make_docs):
+    docs = make_docs([f"these are the words of text {i} " * 2_000 for i in range(4)])
+    assert language.fit_languages(docs).languages == ["en"]
+
+
 def test_url_rules_and_models(spark):
     urls = {
         "http://A.example.com/fr/1?x": ("a.example.com", "/fr/1", "com/", "allow"),
