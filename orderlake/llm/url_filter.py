@@ -6,11 +6,13 @@ models of variable order, in which counts after a long context are smoothed
 with those after shorter ones. All other URLs are judged by the difference of
 their log-likelihoods, divided by their length, against a threshold calibrated
 on decided URLs that the models haven't seen.
+
+The models grow with the input, so they stay distributed: a table of counts is
+joined to the distinct strings of the URLs to be judged.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from math import log
@@ -19,14 +21,16 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlake.llm.columns import add_columns, without
 
 #: Characters of the longest context, and the weight of the shorter context in each estimate.
 ORDER, SMOOTHING = 4, 2.0
-#: Strings of characters whose counts are kept, the most frequent ones; bounds the broadcast.
-KEPT_STRINGS = 200_000
+#: Distinct strings that a task counts before it hands on what it has.
+HELD_STRINGS = 200_000
+#: Logarithms are summed up as whole multiples of this part, so their order doesn't matter.
+PARTS = 1 << 32
 #: Characters that a model with no count at all spreads its chances over.
 ALPHABET = 64
 #: One decided URL in so many is kept for calibration.
@@ -34,7 +38,6 @@ CALIBRATION_PART = 5
 
 ALLOW, BLOCK = "allow", "block"
 _BEGIN, _END = "\x02", "\x03"
-_DIGITS = re.compile(r"\d+")
 
 
 class Rule(NamedTuple):
@@ -75,103 +78,128 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
     )
 
 
-def spelled(address: str) -> str:
-    """What the models read: an address with its end marked and every number written as 0."""
-    return _DIGITS.sub("0", address) + _END
-
-
-class UrlModel:
-    """Counts of strings in accepted and rejected URLs, and the calibrated threshold."""
+def spelled(address: Column) -> Column:
+    """What the models read: an address with its ends marked and every number written as 0.
 
-    def __init__(self, counts: dict[str, tuple[int, int]], threshold: float = 0.0) -> None:
-        self.counts, self.threshold = counts, threshold
-
-    def difference(self, address: str | None) -> float:
-        """Log-likelihood as an accepted less that as a rejected URL, per character."""
-        if not address or not self.counts:
-            return 0.0
-        text, none = _BEGIN + spelled(address), (0, 0)
-        find, total = self.counts.get, 0.0
-        for i in range(1, len(text)):
-            accepted = rejected = 1 / ALPHABET
-            for begin in range(i, max(i - ORDER, 0) - 1, -1):
-                context = find(text[begin:i], none)
-                if not context[0] and not context[1]:
-                    break  # no longer context was seen either
-                both = find(text[begin : i + 1], none)
-                accepted = (both[0] + SMOOTHING * accepted) / (context[0] + SMOOTHING)
-                rejected = (both[1] + SMOOTHING * rejected) / (context[1] + SMOOTHING)
-            total += log(accepted / rejected)
-        return total / (len(text) - 1)
+    NULL if there is nothing to read.
+    """
+    text = F.concat(F.lit(_BEGIN), F.regexp_replace(address, r"\p{Nd}+", "0"), F.lit(_END))
+    return F.when(address != "", text)
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task: how often each string of up to ORDER + 1 characters occurs, by verdict."""
+    """How often each string of up to ORDER + 1 characters occurs, by verdict, in several parts."""
     counts: tuple[Counter, Counter] = (Counter(), Counter())
+
+    def counted() -> pa.RecordBatch:
+        strings = list(counts[0] | counts[1])
+        columns = [pa.array([c[s] for s in strings], pa.int64()) for c in counts]
+        for c in counts:
+            c.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(strings, pa.string()), *columns], names=["string", "accepted", "rejected"]
+        )
+
     for batch in batches:
-        for verdict, address in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            text = _BEGIN + spelled(address)
+        for verdict, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             own = counts[verdict == BLOCK]
             own[""] += len(text) - 1
             for n in range(1, ORDER + 2):
                 own.update([text[i : i + n] for i in range(len(text) - n + 1)])
-    strings = list(counts[0] | counts[1])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(strings, pa.string()), *(pa.array([c[s] for s in strings], pa.int64())
-                                           for c in counts)],
-        names=["string", "accepted", "rejected"],
-    )
-
+            if len(own) >= HELD_STRINGS:
+                yield counted()
+    yield counted()
 
-def fit_url_model(ruled: DataFrame) -> UrlModel:
-    """A model from all URLs that a rule decided; ``ruled`` comes from :func:`apply_rules`.
 
-    If either verdict is missing among them, the model accepts everything.
-    """
-    decided = ruled.where("ruled IS NOT NULL").select("ruled", F.concat("host", "path").alias("at"))
-    kept_back = F.crc32("at") % CALIBRATION_PART == 0
-    table = (
-        decided.where(~kept_back)
+def count_strings(decided: DataFrame) -> DataFrame:
+    """All strings in decided URLs (columns ruled, text), with their counts by verdict."""
+    return (
+        decided.select("ruled", "text")
         .mapInArrow(_count_strings, "string string, accepted long, rejected long")
         .groupBy("string")
         .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-        .orderBy(F.desc(F.col("accepted") + F.col("rejected")), "string")
-        .limit(KEPT_STRINGS)
-        .collect()
+        .checkpoint()
     )
-    counts = {r["string"]: (r["accepted"], r["rejected"]) for r in table}
-    if not all(counts.get("", (0, 0))):
-        return UrlModel({})
-    model = UrlModel(counts)
+
+
+def log_ratio(window: str, counts: dict[str, tuple[int, int]]) -> float:
+    """How much likelier the last character is in an accepted URL, after those before it."""
+    accepted, rejected, none = 1 / ALPHABET, 1 / ALPHABET, (0, 0)
+    for begin in range(len(window) - 1, -1, -1):
+        context = counts.get(window[begin:-1], none)
+        if not context[0] and not context[1]:
+            break  # no longer context was seen either
+        both = counts.get(window[begin:], none)
+        accepted = (both[0] + SMOOTHING * accepted) / (context[0] + SMOOTHING)
+        rejected = (both[1] + SMOOTHING * rejected) / (context[1] + SMOOTHING)
+    return log(accepted / rejected)
+
+
+def score_texts(texts: DataFrame, counts: DataFrame, total: tuple[int, int]) -> DataFrame:
+    """``difference`` of each distinct ``text``: its log-likelihoods' difference per character.
+
+    Every character is judged with up to ORDER characters before it. Such a window
+    has the same value wherever it stands, so each is worked out once.
+    """
+    text, window = F.col("text"), F.col("window")
+    windows = F.transform(
+        F.sequence(F.lit(2), F.length(text)),
+        lambda i: text.substr(F.greatest(i - ORDER, F.lit(1)), F.least(i, F.lit(ORDER + 1))),
+    )
+    read = texts.where(text.isNotNull()).distinct().select("text", F.explode(windows).alias("window"))
+    places = F.sequence(F.lit(1), F.length(window))
+    strings = F.concat(
+        F.transform(places, lambda i: window.substr(i, F.length(window) - i + 1)),
+        F.transform(places, lambda i: window.substr(i, F.length(window) - i)),
+    )
+    # The empty string is in every window; its counts are the totals.
+    needed = read.select("window").distinct().select(
+        "window", F.explode(F.array_remove(F.array_distinct(strings), "")).alias("string")
+    )
+    known = F.when(F.col("accepted").isNotNull(), F.struct("string", "accepted", "rejected"))
+    found = needed.join(counts, "string", "left").groupBy("window").agg(
+        F.collect_list(known).alias("known")
+    )
+
+    def start():
+        def value(row: dict) -> int:
+            own = {k["string"]: (k["accepted"], k["rejected"]) for k in row["known"]}
+            return round(log_ratio(row["window"], own | {"": total}) * PARTS)
+
+        return lambda rows: [[value(row) for row in rows]]
+
+    values = add_columns(
+        found.select("window", F.struct("window", "known").alias("found")),
+        "found", StructType([StructField("value", LongType())]), start,
+    ).drop("found")
+    return read.join(values, "window").groupBy("text").agg(
+        (F.sum("value") / F.count("value") / PARTS).alias("difference")
+    )
+
+
+def calibrated(decided: DataFrame, scores: DataFrame) -> float:
+    """The threshold that parts decided URLs (columns ruled, text) best; 0 if it can't be told."""
     # Differences rounded to hundredths, with how many URLs of each verdict have them.
-    scores = (
-        add_differences(decided.where(kept_back), model, "at")
-        .groupBy(F.round("difference", 2).alias("score"))
+    steps = (
+        decided.groupBy("text")
         .agg(F.count_if(F.col("ruled") == ALLOW).alias("accepted"),
              F.count_if(F.col("ruled") == BLOCK).alias("rejected"))
+        .join(scores, "text")
+        .groupBy(F.round("difference", 2).alias("score"))
+        .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
         .orderBy("score")
         .collect()
     )
-    accepted, rejected = (sum(r[k] for r in scores) for k in ("accepted", "rejected"))
+    threshold = 0.0
+    accepted, rejected = (sum(r[k] for r in steps) for k in ("accepted", "rejected"))
     if accepted and rejected:
         best, lost, caught = 1.0, 0, 0
-        for r, above in zip(scores, scores[1:]):  # a threshold between two scores
+        for r, above in zip(steps, steps[1:]):  # a threshold between two scores
             lost, caught = lost + r["accepted"], caught + r["rejected"]
             balance = 1 - lost / accepted + caught / rejected
             if balance > best:
-                best, model.threshold = balance, (r["score"] + above["score"]) / 2
-    return model
-
-
-def add_differences(pages: DataFrame, model: UrlModel, address: str) -> DataFrame:
-    """Add ``difference``, how much likelier an address is as an accepted URL."""
-    shared = pages.sparkSession.sparkContext.broadcast(model.counts)
-
-    def start():
-        own = UrlModel(shared.value)
-        return lambda addresses: [[own.difference(a) for a in addresses]]
-
-    return add_columns(pages, address, StructType([StructField("difference", DoubleType())]), start)
+                best, threshold = balance, (r["score"] + above["score"]) / 2
+    return threshold
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -179,12 +207,25 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
 
     The verdict is the longest fitting rule's, else ``allow`` if the difference
     reaches the calibrated threshold and ``block`` if not. A URL that is NULL or
-    has no host or path says nothing and is allowed.
+    has no host or path says nothing and is allowed. If the rules accept no URL or
+    reject none, there is nothing to compare: all differences are 0 and allowed.
     """
     ruled = apply_rules(pages, rules, url)
-    model = fit_url_model(ruled)
-    scored = add_differences(ruled.withColumn("address", F.concat("host", "path")), model, "address")
-    known = (F.col("difference") >= model.threshold) | (F.col("address") == "")
+    address = F.concat("host", "path")
+    rows = ruled.select(F.struct("*").alias("page"), "ruled", spelled(address).alias("text"),
+                        (F.crc32(address) % CALIBRATION_PART == 0).alias("kept_back"))
+    decided = rows.where("ruled IS NOT NULL AND text IS NOT NULL")
+    counts = count_strings(decided.where("NOT kept_back"))
+    total = counts.where("string = ''").first()
+    threshold, difference = 0.0, F.lit(0.0)
+    if total and total["accepted"] and total["rejected"]:
+        total = (total["accepted"], total["rejected"])
+        scores = score_texts(rows.select("text"), counts, total).checkpoint()
+        threshold = calibrated(decided.where("kept_back"), scores)
+        rows = rows.join(scores, "text", "left")
+        difference = F.coalesce("difference", F.lit(0.0))
+    known = (difference >= threshold) | F.col("text").isNull()
     verdict = F.coalesce("ruled", F.when(known, ALLOW).otherwise(BLOCK))
-    plain = without(scored, ["verdict", "ruled", "address"])
-    return scored.select(*[F.col(f"`{c}`") for c in plain], verdict.alias("verdict"))
+    plain = without(ruled, ["verdict", "ruled", "difference"])
+    return rows.select(*[F.col(f"page.`{c}`") for c in plain], difference.alias("difference"),
+                       verdict.alias("verdict"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from zlib import crc32
+
 from pyspark.sql import functions as F
 
 from orderlake.llm import jobs, language, quality_classifier, toxicity, url_filter
@@ -106,3 +109,19 @@ def test_url_rules_and_models(spark):
         assert tuple(rows[url][c] for c in ("host", "path", "rule", "verdict")) == wanted
     assert {u: rows[u]["verdict"] for u in new} == new
     assert url_filter.filter_urls(pages.limit(0), jobs.URL_RULES).count() == 0
+
+
+def test_rare_strings_of_urls_count(spark):
+    """More distinct strings than any list of frequent ones would hold."""
+    draw = random.Random(1)
+    # Every eleventh has characters of its own, the last in order.
+    first = [0xA000 if i % 11 == 0 else 0x4E00 for i in range(1500)]
+    tails = ["".join(chr(draw.randrange(f, f + 0x400)) for _ in range(60)) for f in first]
+    known = [f"shop.com/{t}" if i % 2 else f"shop.net/es/{t}" for i, t in enumerate(tails)]
+    learned = [i for i, k in enumerate(known) if crc32(k.encode()) % url_filter.CALIBRATION_PART]
+    new = {f"http://a.org/{tails[i]}": i % 2 for i in learned}
+    pages = spark.createDataFrame([(u,) for u in [*new, *(f"http://{k}" for k in known)]], "url string")
+    rows = url_filter.filter_urls(pages, jobs.URL_RULES).where("rule IS NULL").collect()
+    assert len(rows) == len(new)
+    assert all((r["difference"] > 0.5) == new[r["url"]] for r in rows)
+    assert all((r["difference"] < -0.5) != new[r["url"]] for r in rows)
