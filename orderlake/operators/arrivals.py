@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.schemas import ORDER_FIELDS
-from orderlake.sources.messages import PAYLOAD_OPTIONS, decode_messages, with_order
+from orderlake.sources.messages import PAYLOAD_OPTIONS, computed_once, decode_messages, with_order
 
 #: Fields that a value in the payload may fail to fit. Any value fits a text field.
 _TYPED = [name for name, kind in ORDER_FIELDS if not isinstance(kind, T.StringType)]
@@ -62,19 +62,17 @@ def with_problems(messages: DataFrame) -> DataFrame:
         "order_raw", T.StructType([T.StructField(n, T.StringType()) for n in _TYPED]), PAYLOAD_OPTIONS
     )
 
-    def problem(field: str | None, text: str) -> Column:
-        return F.struct(F.lit(field).cast("string").alias("field"), F.lit(text).alias("problem"))
-
-    found = [
-        F.when(F.col(f"written.{n}").isNotNull() & F.col(f"order.{n}").isNull(), problem(n, "mistyped"))
-        for n in _TYPED
-    ]
-    found.append(F.when(F.col("order.order_id").isNull(), problem("order_id", "no order_id")))
-    return read.withColumn("written", written).withColumn(
-        "problems",
-        F.when(F.col("order").isNull(), F.array(problem(None, "unreadable")))
-        .otherwise(F.array_compact(F.array(*found))),
-    ).drop("written")
+    def problems_of(fields: Column, problem: str) -> Column:
+        return F.transform(fields, lambda f: F.struct(f.alias("field"), F.lit(problem).alias("problem")))
+
+    mistyped = F.array_compact(F.array(*[
+        F.when(F.col(f"written.{n}").isNotNull() & F.col(f"order.{n}").isNull(), F.lit(n)) for n in _TYPED
+    ]))
+    no_id = F.when(F.col("order.order_id").isNull(), F.array(F.lit("order_id"))).otherwise(F.array())
+    problems = F.when(
+        F.col("order").isNull(), problems_of(F.array(F.lit(None).cast("string")), "unreadable")
+    ).otherwise(F.concat(problems_of(mistyped, "mistyped"), problems_of(no_id, "no order_id")))
+    return read.withColumn("written", written).withColumn("problems", computed_once(problems)).drop("written")
 
 
 def quarantined(checked: DataFrame) -> DataFrame:

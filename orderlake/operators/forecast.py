@@ -22,12 +22,13 @@ def forecast_demand(orders: DataFrame, zones: DataFrame, start: datetime) -> Dat
     ``orders`` has one row per order; ``start`` has a time zone and order times
     are read as UTC. The forecast is a zone's average at the same hour of past
     weeks, drawn towards its average at that hour of any day, which steadies it
-    where orders are few. Only orders before ``start`` count. Every zone has a
-    row per hour, with 0 if nothing was ordered at that hour of the day.
+    where orders are few. Only orders before ``start`` in one of ``zones`` count.
+    Every zone has a row per hour, with 0 if nothing was ordered at that hour of the day.
     """
+    zones = zones.select("zone_id").distinct()
     begin = int(start.timestamp())
     placed = F.unix_seconds(as_utc(parse_order_time(F.col("order_timestamp"))))
-    past = orders.select("zone_id", F.floor((placed - begin) / 3600).alias("hour")).where(
+    past = orders.join(zones, "zone_id", "left_semi").select("zone_id", F.floor((placed - begin) / 3600).alias("hour")).where(
         F.col("hour").between(-WEEKS * _HOURS, -1)
     )
     # At most one row per zone and hour of the past weeks is left after this.
@@ -39,7 +40,7 @@ def forecast_demand(orders: DataFrame, zones: DataFrame, start: datetime) -> Dat
     daily = weekly.groupBy("zone_id", (F.col("slot") % 24).alias("of_day")).agg(
         (F.sum("same_hour") / 7).alias("any_day")
     )
-    grid = zones.select("zone_id").distinct().select(
+    grid = zones.select(
         "zone_id", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))).alias("slot")
     ).withColumn("of_day", F.col("slot") % 24)
     same, usual = (F.coalesce(c, F.lit(0.0)) for c in ("same_hour", "any_day"))

@@ -263,12 +263,15 @@ def run_refresh(spark: SparkSession, root: str, lake: Lake | None = None) -> Dat
     return refresh.run_refresh(lake or Lake.fresh(spark), _config(spark, root))
 
 
-def ingest_live(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+def ingest_live(
+    spark: SparkSession, root: str, lake: Lake | None = None,
+    trigger: str = streams.DEFAULT_TRIGGER,
+) -> DataFrame:
     """Both order streams run together until they have caught up; what has landed by partition."""
     lake = lake or Lake.fresh(spark)
     config = _config(spark, root)
     files.load_bulk_orders(lake, config.datasets.read("bulk_orders"), only_if_absent=True)
-    running = streams.start_ingest(read_messages(spark, config.messages), lake, "1 second")
+    running = streams.start_ingest(read_messages(spark, config.messages), lake, trigger)
     try:
         for query in running:
             query.processAllAvailable()
@@ -396,10 +399,13 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_reports(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
-    """All business reports written as tables from stored gold tables."""
-    lake = lake or Lake.fresh(spark)
-    Layers(spark, root).with_obt_written(lake)
-    refresh.refresh_gold(lake, DEFAULT_LOAD_TIME)
+    """All business reports written as tables from the gold tables stored in ``lake``.
+
+    Without a lake there are no stored tables yet, so a fresh one is filled first.
+    """
+    if lake is None:
+        lake = Lake.fresh(spark)
+        refresh_gold(spark, root, lake)
     return refresh.refresh_reports(lake)
 
 

@@ -111,3 +111,19 @@ def export_json(spark: SparkSession, tables: Mapping[str, DataFrame], folder: st
         )
         counts.append((name, int(obs.get["rows"])))
     return count_table(spark, counts)
+
+
+def write_json_arrays(df: DataFrame, folder: str, rows_per_array: int = 5_000) -> None:
+    """Write ``df`` as files that each hold one JSON array, NULL fields included.
+
+    No array has more than ``rows_per_array`` records, so none outgrows a task. An
+    empty table gives a file with an empty array.
+    """
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    # The id counts the rows of each partition from a multiple of 2^33.
+    block = F.floor(F.monotonically_increasing_id() / rows_per_array)
+    arrays = df.select(record.alias("record"), block.alias("block")).groupBy("block").agg(
+        F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]")).alias("value")
+    ).select("value")
+    empty = df.sparkSession.createDataFrame([("[]",)], "value string")
+    arrays.union(empty).write.option("maxRecordsPerFile", 1).text(folder)

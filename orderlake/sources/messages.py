@@ -67,7 +67,7 @@ class KafkaSource:
 class FileMessageSource:
     """Envelope records stored as files, picked up as they appear.
 
-    ``path`` is a folder or a glob pattern: ``<root>/order_messages.parquet*``
+    ``path`` is a folder or a glob pattern: ``<root>/order_messages.{parquet}``
     matches the dataset whether it is one file or a folder of part files.
     ``glob``, when given, keeps only the file names it matches. Files are taken
     whole, so pacing is by ``max_files_per_trigger``.
@@ -119,6 +119,16 @@ def _is_one_object(text: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, computed in one place even if later steps filter by it.
+
+    Catalyst copies a filter on a column below the step that makes it, and with
+    it all that the column is made from, such as a JSON parse. It doesn't do so
+    past a random number, so the value gets a condition with one that is always met.
+    """
+    return F.when(F.rand(0) + 1 > 0, value)
+
+
 def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     """Parse each payload into the 31 typed order fields, one row per message.
 
@@ -152,7 +162,7 @@ def with_order(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     whole = (F.size(read) == 2) & (F.map_keys(read)[1] == end) & (F.size(orders) == 1)
     return (
         raw.select("*", parsed.alias("_read"))
-        .select(*raw.columns, F.when(whole, orders[0]).alias("order"))
+        .select(*raw.columns, computed_once(F.when(whole, orders[0])).alias("order"))
     )
 
 

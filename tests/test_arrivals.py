@@ -11,7 +11,7 @@ import pytest
 import fixtures
 from orderlake.operators import arrivals as A
 from orderlake.operators.forecast import forecast_demand
-from orderlake.plans import refresh
+from orderlake.plans import jobs, refresh
 from orderlake.schemas import ENVELOPE_SCHEMA, LOOKUP_SCHEMAS
 from orderlake.sources import files
 from orderlake.sources.datasets import Datasets, read_json_arrays
@@ -98,11 +98,17 @@ def test_reports_need_every_gold_table_and_replace_themselves(spark, data_dir):
     orders = lake.table("fact_orders").count()
     assert first["hourly_pattern"][2] == first["discount_impact"][2] == orders
 
+    # The job on a named lake leaves its gold tables alone.
+    lake.replace(lake.table("fact_orders").limit(3).checkpoint(), "fact_orders")
+    rows = jobs.refresh_reports(spark, f"{data_dir}/sf0.001", lake).collect()
+    assert {r["report"]: r["orders_counted"] for r in rows}["hourly_pattern"] == 3
+
 
 def test_forecast_repeats_a_steady_week_and_ignores_later_orders(spark):
     start = datetime(2026, 3, 29, tzinfo=timezone.utc)
     every = [(f"2026-03-{d:02d}T09:30:00", 1) for d in range(1, 29) for _ in range(10)]
     late = [("2026-03-29T00:00:00", 1)] * 50 + [(None, 1), ("2026-03-20T10:00:00", None)]
+    late.append(("2026-02-05T10:00:00", 99))  # an unknown zone doesn't lengthen the history
     orders = spark.createDataFrame(every + late, "order_timestamp string, zone_id long")
     zones = spark.createDataFrame([(1,), (1,), (2,)], "zone_id long")
     rows = forecast_demand(orders, zones, start).collect()
@@ -117,3 +123,22 @@ def test_publishing_signs_in_only_with_a_user_name():
     assert set(KafkaSink("host:9", "t").options()) == {"kafka.bootstrap.servers", "topic"}
     login = KafkaSink("host:9", "t", "me", 'a"b\\c').options()["kafka.sasl.jaas.config"]
     assert login.endswith('username="me" password="a\\"b\\\\c";')
+
+
+def test_a_filter_on_checked_messages_does_not_repeat_their_parse(spark, capsys):
+    checked = A.with_problems(messages(spark, ["{}"]))
+    for result in (A.clean_orders(checked), A.quarantined(checked)):
+        capsys.readouterr()
+        result.explain()
+        assert capsys.readouterr().out.count("from_json(") <= 2
+
+
+def test_json_arrays_are_bounded_and_read_back_whole(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/zones"
+    zones = fixtures.lookups(spark)["map_delivery_zones"]
+    rows = zones.unionByName(zones).coalesce(1)
+    files.write_json_arrays(rows, folder, rows_per_array=3)
+    texts = [r["value"] for r in spark.read.text(folder, wholetext=True).collect()]
+    assert sorted(t.count("zone_id") for t in texts) == [0, 1, 3]
+    loaded = read_json_arrays(spark, folder, LOOKUP_SCHEMAS["map_delivery_zones"])
+    assert sorted(loaded.collect()) == sorted(rows.collect())
