@@ -36,6 +36,7 @@ from orderlake.sources.messages import FileMessageSource, read_messages
 from orderlake.sources.publish import FileSink, order_messages, publish
 from orderlake.sources.tables import Lake
 from orderlake.streaming import streams
+from orderlake.streaming.daily_sales import keep_daily_sales
 
 
 def _messages(spark: SparkSession, root: str) -> FileMessageSource:
@@ -281,6 +282,13 @@ def ingest_live(
     return A.landed_offsets(lake.table("orders_raw"))
 
 
+def stream_daily_sales(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Sales per day and restaurant, each order counted once in its latest version."""
+    lake = _staged_lake(spark, root, lake)
+    streams.drain(keep_daily_sales(lake, trigger=streams.AVAILABLE_NOW))
+    return lake.table("daily_sales")
+
+
 def stream_order_latency(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """By hour, how long after delivery messages were sent, landed and sent again."""
     lake = lake or Lake.fresh(spark)

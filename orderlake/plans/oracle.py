@@ -616,6 +616,14 @@ UNION ALL
 """
 
 
+DAILY_SALES = f"""
+SELECT CAST({_placed_at('order_timestamp')} AS DATE) AS order_date, restaurant_id,
+       count(*) AS orders, count(*) FILTER (order_status_id = 1) AS delivered,
+       coalesce(sum({_units('total_amount')}) FILTER (order_status_id = 1), 0) / 100.0 AS revenue
+FROM ({DEDUPE_ORDERS}) GROUP BY ALL
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per query name, each a complete statement over the dataset views."""
     dim = {d: f"SELECT * FROM {d}" for d in _DIMS}
@@ -638,6 +646,7 @@ def oracle_queries() -> dict[str, str]:
         "dim_location_history_compat": DIM_LOCATION_HISTORY_COMPAT,
         "check_single_current_zone": CHECK_SINGLE_CURRENT_ZONE,
         "dedupe_orders": _with(DEDUPE_ORDERS),
+        "stream_daily_sales": _with(DAILY_SALES),
         "revenue_by_restaurant": _with(REVENUE_BY_RESTAURANT),
         "delivery_by_zone": _with(DELIVERY_BY_ZONE),
         "payment_mix": _with(PAYMENT_MIX),

@@ -1,6 +1,6 @@
 """Structured Streaming jobs of the bronze and silver layers.
 
-All three streams are stateless appends. Each sink owns its checkpoint under
+The streams here are stateless appends. Each sink owns its checkpoint under
 the lake's root, so a stopped stream resumes where it left off: a restart
 neither repeats nor loses a row, and rows appended to a source later are taken
 once. ``trigger`` is a processing-time interval (``"30 seconds"`` for the
@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.functions.times import as_utc, parse_order_time
 from orderlake.operators.orders import enrich_orders, merge_orders
@@ -25,21 +25,25 @@ AVAILABLE_NOW = "available_now"
 DEFAULT_TRIGGER = "30 seconds"
 
 
-def start_append(
-    df: DataFrame, lake: Lake, table: str, trigger: str = DEFAULT_TRIGGER, sink: str | None = None
+def start(
+    writer: DataStreamWriter, lake: Lake, sink: str, trigger: str, table: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to a lake table under the sink's own checkpoint."""
-    writer = (
-        df.writeStream.format(lake.fmt)
-        .outputMode("append")
-        .option("checkpointLocation", lake.checkpoint(sink or table))
-        .queryName(f"{lake.database}.{sink or table}")
+    """Start a stream under the sink's own checkpoint, appending to ``table`` if one is given."""
+    writer = writer.option("checkpointLocation", lake.checkpoint(sink)).queryName(
+        f"{lake.database}.{sink}"
     )
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    return writer.toTable(lake.qualified(table))
+    return writer.toTable(lake.qualified(table)) if table else writer.start()
+
+
+def start_append(
+    df: DataFrame, lake: Lake, table: str, trigger: str = DEFAULT_TRIGGER, sink: str | None = None
+) -> StreamingQuery:
+    """Append a stream to a lake table under the sink's own checkpoint."""
+    return start(df.writeStream.format(lake.fmt).outputMode("append"), lake, sink or table, trigger, table)
 
 
 def drain(query: StreamingQuery) -> None:

@@ -18,6 +18,8 @@ ORDERED = {
 }
 REPORTS = sorted(ORDERED - {"run_refresh"})
 SQL = oracle_queries()
+#: Streams that tests don't keep waiting between triggers.
+ARGUMENTS = {"ingest_live": {"trigger": "0 seconds"}}
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ def duck_by_folder(data_dir):
 
 def _check(spark, data_dir, duck_by_folder, name, folder):
     root = f"{data_dir}/{folder}"
-    got = compare.spark_rows(getattr(jobs, name)(spark, root))
+    got = compare.spark_rows(getattr(jobs, name)(spark, root, **ARGUMENTS.get(name, {})))
     want = compare.duck_rows(duck_by_folder(folder), SQL[name])
     problem = compare.diff(got, want, name in ORDERED)
     assert problem is None, f"{name} on {folder}: {problem}"
