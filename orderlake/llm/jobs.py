@@ -25,8 +25,10 @@ from orderlake.llm import (
     token_counts,
     toxicity,
     url_filter,
+    warc,
 )
 from orderlake.llm.training import held_out
+from orderlake.sources.tables import Lake
 
 #: Documents of more tokens don't fit the context they are meant for.
 TOKEN_LIMIT = 4096
@@ -160,3 +162,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates it is in."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicate_components(docs)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to compressed web archives, and what reading them back gives."""
+    archives = Lake.fresh(spark).folder("archives")
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"),
+    )
