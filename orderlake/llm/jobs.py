@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
+    alignment,
     bpe,
     chat,
     decontamination,
@@ -172,3 +173,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how common their pairs are."""
+    lake = Lake.fresh(spark)
+    aligned = alignment.align_texts(
+        table(spark, folder, "documents").select("doc_id", "text"),
+        bpe.read_definition(tokenizer_file("byte_bpe_50k.json")),
+        token_counts.read_model(tokenizer_file("piece_bpe_32k.model")),
+        lake,
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    digests = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return alignment.weigh_links(digests, lake).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
