@@ -13,9 +13,10 @@ wherever it stands, and workers keep it. Ranges may end within a word.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate, chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ RANGE, JOINED_AT_ONCE = 65_536, 8
 #: A range ends within a word only if the word has at most so many characters.
 SPLIT_WORD = 1_024
 #: Entries of a worker's cache before it is emptied, and the longest word kept.
-CACHE_ENTRIES, CACHED_CHARS = 300_000, 64
+CACHE_ENTRIES, CACHED_CHARS = 200_000, 64
 #: Links of more than one in so many occurrences are looked up in a broadcast table, which
 #: therefore can't have more rows than this.
 FREQUENT_LINKS = 50_000
@@ -80,66 +81,91 @@ class Aligner:
             for i, p in enumerate(pieces)
         ]
         self._blank = [pieces.index(_BLANK)]
-        self._size_a = {i: len(b) for i, b in self._encoder.bytes_of.items()}
-        self._size_b = [len(b) for b in self._bytes_b]
-        self._words: dict[str, tuple] = {}
-
-    def tokens(self, words: list[str]) -> Iterator[tuple[list[int], list[int] | None]]:
-        """Both sides' tokens of words with a blank before each; no b if it changes the text."""
+        known = self._encoder.bytes_of
+        self.size_a = np.array([len(known[i]) for i in range(max(known) + 1)])
+        self.size_b = np.array([len(b) for b in self._bytes_b])
+        # How each token is written: within its side of a group, and at the side's end.
+        self._written = [f"{i}{sign}" for i in range(len(self.size_a)) for sign in ",|"]
+        self._written += [f"{i}{sign}" for i in range(len(self.size_b)) for sign in ",;"]
+        self._words: dict[str, tuple[bytes, bytes, bool]] = {}
+
+    def _tokens(self, words: list[str]) -> Iterator[tuple[bytes, bytes, bool]]:
+        """Both sides' tokens of words with a blank before each, and whether b's give the text back."""
         cut = [PRE_TOKEN.findall(" " + w) for w in words]
         merged = iter(self._encoder.merge_words([p.encode() for p in chain.from_iterable(cut)]))
         for word, parts, b in zip(words, cut, self._pieces.encode(words, num_threads=1), strict=True):
-            a = np.frombuffer(b"".join(next(merged) for _ in parts), np.int32).tolist()
             b = b if word else self._blank
             same = b"".join([self._bytes_b[i] for i in b]) == b" " + word.encode()
-            yield a, b if same else None
-
-    def align(self, a: list[int], b: list[int]) -> tuple[int, str, bytes]:
-        """Number, text and links of the groups of tokens that start and end together."""
-        groups, links, from_i, from_j, i, j = [], [], 0, 0, 0, 0
-        end_a, end_b = self._size_a[a[0]], self._size_b[b[0]]
-        while True:
-            links.append(a[i] << 32 | b[j])
-            a_ends, b_ends = end_a <= end_b, end_b <= end_a
-            i, j = i + a_ends, j + b_ends
-            if a_ends and b_ends:
-                groups.append(f"{_ids(a[from_i:i])}|{_ids(b[from_j:j])}")
-                from_i, from_j = i, j
-                if i == len(a):
-                    return len(groups), ";".join(groups), np.array(links, np.int64).tobytes()
-            if a_ends:
-                end_a += self._size_a[a[i]]
-            if b_ends:
-                end_b += self._size_b[b[j]]
+            yield b"".join(islice(merged, len(parts))), array("i", b).tobytes(), same
 
-    def whole(self, texts: list[str]) -> list[Fragment]:
-        """The alignment of texts that start and end where a word may."""
+    def tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """Both sides' tokens of texts that start and end where a word may; None if b changes one."""
         cut = [_words(t) for t in texts]
-        if len(self._words) > CACHE_ENTRIES:
-            self._words.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self._words))
-        for word, (a, b) in zip(new, self.tokens(new), strict=True):
-            aligned = (0, "", b"") if b is None else self.align(a, b)
-            self._words[word] = (b is not None, len(a), len(b or ()), *aligned)
+        known = self._words
+        if len(known) > CACHE_ENTRIES:
+            known.clear()
+        new = list(set(chain.from_iterable(cut)).difference(known))
+        known.update(zip(new, self._tokens(new), strict=True))
         found = []
         for words in cut:
-            exact, n_a, n_b, n_groups, groups, links = zip(*map(self._words.__getitem__, words))
-            found.append(Fragment(
-                all(exact), True, sum(n_a), sum(n_b), n_groups=sum(n_groups),
-                groups=";".join(groups), links=b"".join(links),
-            ))
+            a, b, same = zip(*map(known.__getitem__, words))
+            sides = (np.frombuffer(b"".join(side), np.int32) for side in (a, b))
+            found.append(tuple(sides) if all(same) else None)
         for word in new:
             if len(word) > CACHED_CHARS:
-                del self._words[word]
+                del known[word]
+        return found
+
+    def align(self, pairs: list[tuple]) -> list[tuple[int, str, bytes]]:
+        """Number, text and links of the groups in each pair of token lists over the same bytes."""
+        if not pairs:
+            return []
+        # All pairs are laid end to end, since each starts and ends with a group.
+        a, b = (np.concatenate([np.asarray(p[side], np.int64) for p in pairs]) for side in (0, 1))
+        ends_a, ends_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
+        last_a, last_b = (
+            y[np.searchsorted(y, x)] == x for x, y in ((ends_a, ends_b), (ends_b, ends_a))
+        )
+        # Between two neighbouring ends lies a stretch of exactly one token of each side.
+        ends = np.sort(np.concatenate([ends_a, ends_b[~last_b]]), kind="stable")
+        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        # Where each token is written: behind all earlier groups and, for b, its group's a.
+        until_a, until_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        written = np.empty(len(a) + len(b), np.int64)
+        before = np.append(0, until_b)[last_a.cumsum() - last_a]
+        written[np.arange(len(a)) + before] = 2 * a + last_a
+        written[np.arange(len(b)) + until_a[last_b.cumsum() - last_b]] = 2 * (len(self.size_a) + b) + last_b
+        text = list(map(self._written.__getitem__, written.tolist()))
+        size_a, size_b = (np.cumsum([len(p[side]) for p in pairs]) for side in (0, 1))
+        groups = np.searchsorted(until_a, size_a, side="right")
+        linked = np.searchsorted(ends, ends_a[size_a - 1], side="right")
+        found, from_text, from_group, from_link = [], 0, 0, 0
+        for to_text, to_group, to_link in zip(*(x.tolist() for x in (size_a + size_b, groups, linked)), strict=True):
+            found.append((
+                to_group - from_group, "".join(text[from_text:to_text])[:-1], links[from_link:to_link].tobytes()
+            ))
+            from_text, from_group, from_link = to_text, to_group, to_link
         return found
 
+    def whole(self, texts: list[str]) -> list[Fragment]:
+        """The alignment of texts that start and end where a word may."""
+        tokens = self.tokens(texts)
+        aligned = iter(self.align([t for t in tokens if t]))
+        return [
+            Fragment(True, True, *map(len, t), [], [], *next(aligned)) if t else Fragment(exact=False)
+            for t in tokens
+        ]
+
+    def _group(self, a: list[int], b: list[int]) -> tuple[int, str, bytes]:
+        return self.align([(a, b)])[0] if a else (0, "", b"")
+
     def halves(self, word: str, cut: int) -> tuple[Fragment, Fragment]:
         """The fragments of a word before and behind its byte ``cut``; a token is where it ends."""
-        [(a, b)] = self.tokens([word])
-        if b is None:
+        [tokens] = self.tokens([word])
+        if tokens is None:
             return Fragment(exact=False), Fragment(exact=False)
-        ends_a = list(accumulate(self._size_a[i] for i in a))
-        ends_b = list(accumulate(self._size_b[i] for i in b))
+        a, b = (side.tolist() for side in tokens)
+        ends_a, ends_b = self.size_a[a].cumsum().tolist(), self.size_b[b].cumsum().tolist()
         common = sorted({0, *ends_a} & {0, *ends_b})
         before = max(e for e in common if e <= cut)
         behind = min((e for e in common if e > cut), default=cut)
@@ -152,8 +178,7 @@ class Aligner:
 
         def closed(low: int, high: int) -> dict:
             tokens = between(low, high)
-            n, groups, links = self.align(*tokens) if tokens[0] else (0, "", b"")
-            return {"n_groups": n, "groups": groups, "links": links}
+            return dict(zip(("n_groups", "groups", "links"), self._group(*tokens), strict=True))
 
         left, right = between(0, cut), between(cut, ends_a[-1])
         last, first = between(before, cut), between(cut, behind)
@@ -175,7 +200,7 @@ class Aligner:
             )
         if not left.ends:
             return right._replace(n_a=counts[0], n_b=counts[1], first_a=a, first_b=b)
-        n, groups, links = self.align(a, b) if a else (0, "", b"")
+        n, groups, links = self._group(a, b)
         return Fragment(
             True, True, *counts, left.first_a, left.first_b, left.n_groups + n + right.n_groups,
             ";".join(filter(None, (left.groups, groups, right.groups))), left.links + links + right.links,
@@ -183,10 +208,6 @@ class Aligner:
         )
 
 
-def _ids(tokens: list[int]) -> str:
-    return ",".join(map(str, tokens))
-
-
 def _words(text: str) -> list[str]:
     """A text's words without the blank before each; a run of blanks stays with a word."""
     if text.startswith(" ") or _BLANK_RUN.search(text):
