@@ -16,7 +16,7 @@ import json
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import chain, islice
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from orderlake.llm.bpe import PRE_TOKEN, BytePairEncoder
-from orderlake.llm.columns import add_columns
+from orderlake.llm.bpe import BytePairEncoder
+from orderlake.llm.columns import SLICE_ROWS
 from orderlake.sources.tables import Lake
 
 #: Longer texts are aligned in ranges of about so many characters, and so many of
@@ -37,7 +37,9 @@ from orderlake.sources.tables import Lake
 RANGE, JOINED_AT_ONCE = 65_536, 8
 #: A range ends within a word only if the word has at most so many characters.
 SPLIT_WORD = 1_024
-#: Entries of a worker's cache before it is emptied, and the longest word kept.
+#: Characters of the texts that a worker aligns together; bounds its memory.
+ALIGNED_AT_ONCE = 500_000
+#: Entries of each of a worker's caches before it is emptied, and the longest word kept.
 CACHE_ENTRIES, CACHED_CHARS = 200_000, 64
 #: Links of more than one in so many occurrences are looked up in a broadcast table, which
 #: therefore can't have more rows than this.
@@ -73,7 +75,7 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes) -> None:
         # Without special tokens their strings are plain text.
-        self._encoder = BytePairEncoder(json.loads(definition) | {"added_tokens": []})
+        self._encoder = BytePairEncoder(json.loads(definition) | {"added_tokens": []}, CACHE_ENTRIES)
         self._pieces = SentencePieceProcessor(model_proto=model)
         pieces = [self._pieces.id_to_piece(i) for i in range(self._pieces.vocab_size())]
         self._bytes_b = [
@@ -87,34 +89,29 @@ class Aligner:
         # How each token is written: within its side of a group, and at the side's end.
         self._written = [f"{i}{sign}" for i in range(len(self.size_a)) for sign in ",|"]
         self._written += [f"{i}{sign}" for i in range(len(self.size_b)) for sign in ",;"]
-        self._words: dict[str, tuple[bytes, bytes, bool]] = {}
+        self._words: dict[str, tuple[bytes, bool]] = {}
 
-    def _tokens(self, words: list[str]) -> Iterator[tuple[bytes, bytes, bool]]:
-        """Both sides' tokens of words with a blank before each, and whether b's give the text back."""
-        cut = [PRE_TOKEN.findall(" " + w) for w in words]
-        merged = iter(self._encoder.merge_words([p.encode() for p in chain.from_iterable(cut)]))
-        for word, parts, b in zip(words, cut, self._pieces.encode(words, num_threads=1), strict=True):
+    def _pieces_of(self, words: list[str]) -> Iterator[tuple[bytes, bool]]:
+        """Side b's tokens of words with a blank before each, and whether they give the word back."""
+        for word, b in zip(words, self._pieces.encode(words, num_threads=1), strict=True):
             b = b if word else self._blank
             same = b"".join([self._bytes_b[i] for i in b]) == b" " + word.encode()
-            yield b"".join(islice(merged, len(parts))), array("i", b).tobytes(), same
+            yield array("i", b).tobytes(), same
 
-    def tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+    def tokens(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Both sides' tokens of texts that start and end where a word may; None if b changes one."""
         cut = [_words(t) for t in texts]
         known = self._words
         if len(known) > CACHE_ENTRIES:
             known.clear()
         new = list(set(chain.from_iterable(cut)).difference(known))
-        known.update(zip(new, self._tokens(new), strict=True))
-        found = []
-        for words in cut:
-            a, b, same = zip(*map(known.__getitem__, words))
-            sides = (np.frombuffer(b"".join(side), np.int32) for side in (a, b))
-            found.append(tuple(sides) if all(same) else None)
+        known.update(zip(new, self._pieces_of(new), strict=True))
+        for a, words in zip(self._encoder.encode_batch([" " + t for t in texts]), cut, strict=True):
+            b, same = zip(*map(known.__getitem__, words))
+            yield (a, np.frombuffer(b"".join(b), np.int32)) if all(same) else None
         for word in new:
             if len(word) > CACHED_CHARS:
                 del known[word]
-        return found
 
     def align(self, pairs: list[tuple]) -> list[tuple[int, str, bytes]]:
         """Number, text and links of the groups in each pair of token lists over the same bytes."""
@@ -149,12 +146,16 @@ class Aligner:
 
     def whole(self, texts: list[str]) -> list[Fragment]:
         """The alignment of texts that start and end where a word may."""
-        tokens = self.tokens(texts)
-        aligned = iter(self.align([t for t in tokens if t]))
-        return [
-            Fragment(True, True, *map(len, t), [], [], *next(aligned)) if t else Fragment(exact=False)
-            for t in tokens
-        ]
+        found, begin = [], 0
+        for end in _portions(texts):
+            tokens = list(self.tokens(texts[begin:end]))
+            aligned = iter(self.align([t for t in tokens if t]))
+            found += [
+                Fragment(True, True, *map(len, t), [], [], *next(aligned)) if t else Fragment(exact=False)
+                for t in tokens
+            ]
+            begin = end
+        return found
 
     def _group(self, a: list[int], b: list[int]) -> tuple[int, str, bytes]:
         return self.align([(a, b)])[0] if a else (0, "", b"")
@@ -208,6 +209,18 @@ class Aligner:
         )
 
 
+def _portions(texts: list[str]) -> Iterator[int]:
+    """Where to cut a list so that each part has about ALIGNED_AT_ONCE characters at most."""
+    held = 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > ALIGNED_AT_ONCE:
+            yield i
+            held = 0
+        held += len(text)
+    if texts:
+        yield len(texts)
+
+
 def _words(text: str) -> list[str]:
     """A text's words without the blank before each; a run of blanks stays with a word."""
     if text.startswith(" ") or _BLANK_RUN.search(text):
@@ -332,16 +345,17 @@ def align_texts(
     docs = docs.select(F.col(f"`{text}`").alias("_text"), *[F.col(f"`{c}`") for c in others])
     long = F.coalesce(F.char_length("_text") > size, F.lit(False))
 
-    def start():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-
-        def compute(texts: list) -> list:
-            found = iter(aligner.whole([t for t in texts if t]))
-            return _columns([next(found) if t else Fragment() for t in texts])
-
-        return compute
-
-    short = add_columns(docs.where(~long), "_text", _RESULT, start).drop("_text")
+        for batch in batches:
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(begin, SLICE_ROWS)
+                texts = part.column(0).to_pylist()
+                found = iter(aligner.whole([t for t in texts if t]))
+                new = _columns([next(found) if t else Fragment() for t in texts])
+                yield pa.record_batch([*part.columns[1:], *map(pa.array, new)], names=[*others, *_RESULT.names])
+
+    short = docs.where(~long).mapInArrow(run, StructType([*docs.drop("_text").schema.fields, *_RESULT.fields]))
     kept = lake.write_new(docs.where(long).withColumn("_row", F.monotonically_increasing_id()), "long_texts")
     aligned = _align_long(kept.select("_row", F.col("_text").alias("text")), shared, size)
     return short.unionByName(kept.drop("_text").join(aligned, "_row").drop("_row"))

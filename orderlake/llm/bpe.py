@@ -54,7 +54,8 @@ def byte_alphabet() -> dict[str, int]:
 class BytePairEncoder:
     """Encodes and decodes with the vocabulary, merges and special tokens of a tokenizer."""
 
-    def __init__(self, definition: dict) -> None:
+    def __init__(self, definition: dict, cache_entries: int = CACHE_ENTRIES) -> None:
+        self._cache_entries = cache_entries
         to_byte = byte_alphabet()
         vocabulary = definition["model"]["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
@@ -187,7 +188,7 @@ class BytePairEncoder:
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of whole texts; special tokens written in a text count as such."""
         cache = self._cache
-        if len(cache) > CACHE_ENTRIES:
+        if len(cache) > self._cache_entries:
             cache.clear()
         cache.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
         cut = [self._chunks(t) for t in texts]
