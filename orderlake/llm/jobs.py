@@ -23,6 +23,7 @@ from orderlake.llm import (
     line_quality,
     near_duplicates,
     quality_classifier,
+    ranked_search,
     token_counts,
     toxicity,
     url_filter,
@@ -189,3 +190,10 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.weigh_links(digests, lake).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark"), Lake.fresh(spark)
+    )
