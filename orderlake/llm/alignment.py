@@ -274,7 +274,7 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str | None, int, str | N
 _RANGES = "_row long, seq long, first string, first_cut int, words string, last string, last_cut int"
 _FRAGMENTS = (
     "_row long, seq long, exact boolean, ends boolean, n_a long, n_b long, first_a array<int>, "
-    "first_b array<int>, n_groups long, groups string, links binary, last_a array<int>, last_b array<int>"
+    "first_b array<int>, n_groups long, groups string, links array<long>, last_a array<int>, last_b array<int>"
 )
 
 
@@ -287,8 +287,13 @@ def _align_long(texts: DataFrame, shared, size: int) -> DataFrame:
                 for seq, part in enumerate(byte_ranges(text, size)):
                     yield pd.DataFrame([(row, seq, *part)], columns=[c.split()[0] for c in _RANGES.split(", ")])
 
-    def rows(found: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(found, columns=[c.split()[0] for c in _FRAGMENTS.split(", ")])
+    def rows(row: int, seq: int, found: Fragment) -> pd.DataFrame:
+        found = found._replace(links=np.frombuffer(found.links, np.int64))
+        return pd.DataFrame([(row, seq, *found)], columns=[c.split()[0] for c in _FRAGMENTS.split(", ")])
+
+    def fragment(values: tuple) -> Fragment:
+        found = Fragment(*[v.tolist() if isinstance(v, np.ndarray) and v.dtype == np.int32 else v for v in values])
+        return found._replace(links=found.links.tobytes())
 
     def start(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = _aligner(*shared.value)
@@ -299,20 +304,11 @@ def _align_long(texts: DataFrame, shared, size: int) -> DataFrame:
                     parts.insert(0, aligner.halves(first, first_cut)[1])
                 if last is not None:
                     parts.append(aligner.halves(last, last_cut)[0])
-                yield rows([(row, seq, *reduce(aligner.join, parts))])
+                yield rows(row, seq, reduce(aligner.join, parts))
 
     def join(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        parts = [
-            Fragment(*[v.tolist() if isinstance(v, np.ndarray) else v for v in row[2:]])
-            for row in frame.sort_values("seq").itertuples(index=False)
-        ]
-        return rows([(*key, *reduce(_aligner(*shared.value).join, parts))])
-
-    def finish(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["_row", *_RESULT.names]
-        for batch in frames:
-            found = [Fragment(*list(r.values())[2:]) for r in batch.to_pylist()]
-            yield pa.record_batch([batch.column(0), *map(pa.array, _columns(found))], names=names)
+        parts = [fragment(row[2:]) for row in frame.sort_values("seq").itertuples(index=False)]
+        return rows(*key, reduce(_aligner(*shared.value).join, parts))
 
     ranges = texts.mapInPandas(cut, _RANGES).repartition("_row", "seq")
     fragments = ranges.mapInPandas(start, _FRAGMENTS)
@@ -322,7 +318,7 @@ def _align_long(texts: DataFrame, shared, size: int) -> DataFrame:
         level = F.floor(F.col("seq") / JOINED_AT_ONCE).alias("seq")
         fragments = fragments.groupBy("_row", level).applyInPandas(join, _FRAGMENTS)
         width *= JOINED_AT_ONCE
-    return fragments.mapInArrow(finish, StructType([StructField("_row", LongType()), *_RESULT.fields]))
+    return fragments.select("_row", *_RESULT.names)
 
 
 def align_texts(
