@@ -19,6 +19,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import arrivals as A
 from orderlake.operators import dimensions as D
@@ -27,7 +28,7 @@ from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
 from orderlake.operators.forecast import forecast_demand as forecast
 from orderlake.operators.relational import row_counts
-from orderlake.plans import refresh
+from orderlake.plans import erasure, refresh
 from orderlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from orderlake.schemas import LOOKUP_NAMES
 from orderlake.sources import files
@@ -289,6 +290,18 @@ def stream_daily_sales(spark: SparkSession, root: str, lake: Lake | None = None)
     return lake.table("daily_sales")
 
 
+def erase_customers(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Personal data of every customer whose id ends in 0 erased from all tables of a full lake."""
+    lake = _staged_lake(spark, root, lake)
+    if not lake.exists("silver_obt"):
+        files.load_manifest(lake, Datasets(spark, root), LOOKUP_NAMES)
+        obt = refresh.build_order_obt(lake)
+        lake.replace(D.fact_orders(obt), "fact_orders")
+        lake.replace(D.dim_customer(obt), "dim_customer")
+    asked = lake.table("stg_orders").where(F.col("customer_id").endswith("0")).select("customer_id")
+    return erasure.erase_customers(lake, asked, _messages(spark, root))
+
+
 def stream_order_latency(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """By hour, how long after delivery messages were sent, landed and sent again."""
     lake = lake or Lake.fresh(spark)

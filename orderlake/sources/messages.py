@@ -11,6 +11,7 @@ DataFrame, so everything downstream is source-agnostic.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,23 +41,27 @@ def login_options(username: str | None, password: str | None) -> dict[str, str]:
 class KafkaSource:
     """Subscription to one topic, from the earliest offset, failing on data loss."""
 
+    #: The setting that bounds what one batch takes; None takes all there is.
+    PACE: ClassVar[str] = "max_offsets_per_trigger"
+
     bootstrap_servers: str
     topic: str
     username: str | None = None
     password: str | None = None
-    max_offsets_per_trigger: int = 10_000
+    max_offsets_per_trigger: int | None = 10_000
     starting_offsets: str = "earliest"
     fail_on_data_loss: bool = True
     request_timeout_ms: int = 10_000
     session_timeout_ms: int = 10_000
 
     def options(self) -> dict[str, str]:
+        pace = self.max_offsets_per_trigger
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
-            "maxOffsetsPerTrigger": str(self.max_offsets_per_trigger),
+            **({"maxOffsetsPerTrigger": str(pace)} if pace else {}),
             "kafka.request.timeout.ms": str(self.request_timeout_ms),
             "kafka.session.timeout.ms": str(self.session_timeout_ms),
             **login_options(self.username, self.password),
@@ -73,6 +78,8 @@ class FileMessageSource:
     whole, so pacing is by ``max_files_per_trigger``.
     """
 
+    PACE: ClassVar[str] = "max_files_per_trigger"
+
     path: str
     glob: str | None = None
     fmt: str = "parquet"

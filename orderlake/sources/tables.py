@@ -93,9 +93,27 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def setting(self, name: str) -> str | None:
+        """A setting kept with the lake's database."""
+        described = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database}`").collect()
+        kept = next((r[1] for r in described if r[0] == "Properties"), "")
+        found = re.search(rf"\({re.escape(name)},([^()]*)\)", kept)
+        return found[1] if found else None
+
+    def set(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ('{name}' = '{value}')")
+
     def checkpoint(self, sink: str) -> str:
         """Checkpoint folder of one streaming sink; it belongs to that sink only."""
-        return f"{self.root}/checkpoints/{_check_name(sink)}"
+        return f"{self.root}/{self.setting(f'checkpoint.{sink}') or f'checkpoints/{_check_name(sink)}'}"
+
+    def new_checkpoint(self, sink: str) -> str:
+        """An unused checkpoint folder for a sink, relative to the lake's root."""
+        return f"checkpoints/{_check_name(sink)}-{uuid.uuid4().hex[:12]}"
+
+    def set_checkpoint(self, sink: str, folder: str) -> None:
+        """Let a sink's stream go on from another checkpoint folder."""
+        self.set(f"checkpoint.{sink}", folder)
 
     def folder(self, name: str) -> str:
         """A folder for files this lake writes outside the catalog (exports, messages)."""

@@ -23,12 +23,17 @@ from orderlake.sources.tables import Lake
 
 AVAILABLE_NOW = "available_now"
 DEFAULT_TRIGGER = "30 seconds"
+#: The lake's setting that keeps streams from starting while tables are replaced.
+REPLACING = "replacing"
 
 
 def start(
-    writer: DataStreamWriter, lake: Lake, sink: str, trigger: str, table: str | None = None
+    writer: DataStreamWriter, lake: Lake, sink: str, trigger: str, table: str | None = None,
+    replacing: bool = False,
 ) -> StreamingQuery:
     """Start a stream under the sink's own checkpoint, appending to ``table`` if one is given."""
+    if lake.setting(REPLACING) and not replacing:
+        raise RuntimeError("an unfinished erasure is replacing the lake's tables; run it again first")
     writer = writer.option("checkpointLocation", lake.checkpoint(sink)).queryName(
         f"{lake.database}.{sink}"
     )
@@ -40,10 +45,12 @@ def start(
 
 
 def start_append(
-    df: DataFrame, lake: Lake, table: str, trigger: str = DEFAULT_TRIGGER, sink: str | None = None
+    df: DataFrame, lake: Lake, table: str, trigger: str = DEFAULT_TRIGGER, sink: str | None = None,
+    replacing: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a lake table under the sink's own checkpoint."""
-    return start(df.writeStream.format(lake.fmt).outputMode("append"), lake, sink or table, trigger, table)
+    writer = df.writeStream.format(lake.fmt).outputMode("append")
+    return start(writer, lake, sink or table, trigger, table, replacing)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -100,6 +107,32 @@ def stage_orders(
     return start_append(merge_orders(live, bulk), lake, table, trigger)
 
 
+def pass_over_staged(lake: Lake, raw_table: str = "orders_raw", bulk_table: str = "bulk_orders") -> str:
+    """A new checkpoint for staging that has passed over all rows now in its source tables."""
+    checkpoint = lake.new_checkpoint("stg_orders")
+    # No limit on files, so that one batch takes all; nothing is read of them.
+    present = [stream_table(lake, t, None).select(F.lit(1)).where(F.lit(False)) for t in (raw_table, bulk_table)]
+    drain(
+        present[0].union(present[1]).writeStream.format("noop")
+        .option("checkpointLocation", f"{lake.root}/{checkpoint}").trigger(availableNow=True).start()
+    )
+    return checkpoint
+
+
+def replace_streamed(lake: Lake, copy: str, table: str, checkpoint: str) -> None:
+    """Replace a table that a stream appends to by its rewritten ``copy``.
+
+    Only what streams have written counts as such a table's content, so the copy is
+    put in place by a stream of one batch. The table's own stream then goes on from
+    ``checkpoint``, which must hold exactly one batch: both logs continue with the next.
+    """
+    lake.spark.sql(f"DROP TABLE IF EXISTS {lake.qualified(table)}")
+    rows = stream_table(lake, copy, None).drop("_erased")
+    lake.set_checkpoint(table, lake.new_checkpoint(table))
+    drain(start_append(rows, lake, table, AVAILABLE_NOW, replacing=True))
+    lake.set_checkpoint(table, checkpoint)
+
+
 def start_ingest(
     messages: DataFrame, lake: Lake, trigger: str = DEFAULT_TRIGGER
 ) -> tuple[StreamingQuery, StreamingQuery]:
