@@ -13,6 +13,7 @@ unioned with the closed history.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,6 +174,44 @@ def scd2_merge(
     return history.select(*cols).unionByName(merged.select(*cols))
 
 
+def zone_history(
+    snapshots: DataFrame, tracked: tuple[str, ...] = ("region", "zone_name"), compat: bool = False
+) -> DataFrame:
+    """The Type 2 dimension that merging all loads in ``snapshot_at`` order gives, in one pass.
+
+    The rules are those of :func:`scd2_merge`. A zone's history depends on no other
+    zone, so each zone's loads (one row per load) are folded into its versions.
+    """
+    loads = latest_per_key(snapshots, ["snapshot_at", "zone_id"], LOCATION_ATTRS, [])
+    per_zone = loads.groupBy("zone_id").agg(
+        F.array_sort(F.collect_list(F.struct("snapshot_at", *LOCATION_ATTRS))).alias("loads")
+    )
+    version = "struct<" + ",".join(
+        f"{f.name}:{f.dataType.simpleString()}" for f in DIM_LOCATION_SCHEMA.fields if f.name != "zone_id"
+    ) + ">"
+
+    def opened(load: Column) -> Column:
+        return F.struct(*[load[c].alias(c) for c in LOCATION_ATTRS], load["snapshot_at"].alias("effective_from"),
+                        F.lit(None).cast("timestamp").alias("effective_to"), F.lit(True).alias("is_current"))
+
+    def merge(state: Column, load: Column) -> Column:
+        current = state["current"]
+        changed = reduce(Column.__or__, [_differs(current[c], load[c], not compat) for c in tracked])
+        closed = current.withField("effective_to", load["snapshot_at"]).withField("is_current", F.lit(False))
+        following = F.lit(None).cast(version) if compat else opened(load)
+        return (
+            F.when(current.isNull(), F.struct(state["past"].alias("past"), opened(load).alias("current")))
+            .when(changed, F.struct(F.concat(state["past"], F.array(closed)).alias("past"), following.alias("current")))
+            .otherwise(state)
+        )
+
+    nothing = F.struct(F.array().cast(f"array<{version}>").alias("past"), F.lit(None).cast(version).alias("current"))
+    versions = F.aggregate("loads", nothing, merge, lambda s: F.array_compact(F.concat(s["past"], F.array(s["current"]))))
+    if compat:  # a NULL zone never matches, so every load opens it again
+        versions = F.when(F.col("zone_id").isNull(), F.transform("loads", opened)).otherwise(versions)
+    return per_zone.select("zone_id", F.inline(versions))
+
+
 def fact_orders(obt: DataFrame) -> DataFrame:
     """The 20-column order fact: one row per enriched row, values unchanged."""
     return obt.select(*FACT_COLUMNS)

@@ -24,7 +24,7 @@ from orderlake.operators.orders import enrich_orders
 from orderlake.operators.quality import quality_summary
 from orderlake.operators.relational import row_counts
 from orderlake.plans.layers import DIMENSION_NAMES
-from orderlake.schemas import DIM_LOCATION_SCHEMA, LOOKUP_NAMES
+from orderlake.schemas import LOOKUP_NAMES
 from orderlake.sources.datasets import Datasets
 from orderlake.sources.files import load_bulk_orders, load_manifest
 from orderlake.sources.messages import MessageSource, read_messages
@@ -137,31 +137,8 @@ def refresh_reports(lake: Lake) -> DataFrame:
 def replay_zone_history(
     lake: Lake, snapshots: DataFrame, table: str = "dim_location", compat: bool = False
 ) -> DataFrame:
-    """Apply zone loads in ``snapshot_at`` order to a Type 2 table, each stamped with its time.
-
-    The first load creates the table; each later one is merged and written
-    through a staging table. Loads are applied one after another, so this
-    loops over the distinct load times (one per monthly load), never over rows.
-    """
-    times = [
-        r["us"]
-        for r in snapshots.select(F.unix_micros("snapshot_at").alias("us"))
-        .distinct().orderBy("us").collect()
-    ]
-    for us in times:
-        lake.recover(table)
-        as_of = F.timestamp_micros(F.lit(us))
-        load = D.latest_snapshot_rows(snapshots.where(F.col("snapshot_at") == as_of))
-        if not lake.exists(table):
-            lake.write_new(D.scd2_merge(_empty_location(lake), load, as_of, compat=compat), table)
-        else:
-            merged = D.scd2_merge(lake.table(table), load, as_of, compat=compat)
-            lake.replace_via_staging(merged, table)
-    return lake.table(table)
-
-
-def _empty_location(lake: Lake) -> DataFrame:
-    return lake.spark.createDataFrame([], DIM_LOCATION_SCHEMA)
+    """Write the history that all zone loads in ``snapshots`` give as a new Type 2 table."""
+    return lake.write_new(D.zone_history(snapshots, compat=compat), table)
 
 
 def run_refresh(lake: Lake, config: RefreshConfig) -> DataFrame:

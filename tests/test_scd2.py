@@ -154,3 +154,14 @@ def test_merge_matches_a_brute_force_replay(spark, loads, compat):
     got = sorted(((r.zone_id, r.zone_name, r.region, r.effective_from, r.effective_to,
                    r.is_current) for r in dim.collect()), key=str)
     assert got == _brute_force(stamped, compat)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(_load, min_size=1, max_size=5), st.booleans())
+def test_history_in_one_pass_matches_a_brute_force_replay(spark, loads, compat):
+    stamped = [(datetime(2024, i + 1, 1), rows) for i, rows in enumerate(loads)]
+    rows = [(at, z, n, "c", "s", r) for at, load in stamped for z, n, r in load]
+    dim = D.zone_history(spark.createDataFrame(rows, ZONE_SNAPSHOT_SCHEMA), compat=compat)
+    assert dim.schema.simpleString() == DIM_LOCATION_SCHEMA.simpleString()
+    got = dim.select("zone_id", "zone_name", "region", "effective_from", "effective_to", "is_current").collect()
+    assert sorted(map(tuple, got), key=str) == _brute_force(stamped, compat)
