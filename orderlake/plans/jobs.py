@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import arrivals as A
+from orderlake.operators import corrections, customers, deliveries
 from orderlake.operators import dimensions as D
 from orderlake.operators import orders as O
 from orderlake.operators import quality as Q
@@ -419,6 +420,28 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_retention(O.dedupe_orders(Layers(spark, root).staged))
 
 
+def deliveries_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries under way at once, per zone and hour."""
+    return deliveries.deliveries_under_way(O.dedupe_orders(Layers(spark, root).staged))
+
+
+def driver_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver's shifts, with the time spent delivering."""
+    return deliveries.driver_shifts(O.dedupe_orders(Layers(spark, root).staged))
+
+
+def order_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that changed when an order's message was sent again."""
+    L = Layers(spark, root)
+    return corrections.order_corrections(L.messages.unionByName(L.read("order_resends")))
+
+
+def active_customers(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Distinct customers of the 1, 7 and 30 days up to each day, from stored daily summaries."""
+    lake = lake or Lake.fresh(spark)
+    return customers.active_customers(customers.summarise_days(lake, Layers(spark, root).staged), (1, 7, 30))
+
+
 def refresh_reports(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """All business reports written as tables from the gold tables stored in ``lake``.
 

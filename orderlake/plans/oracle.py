@@ -624,6 +624,68 @@ FROM ({DEDUPE_ORDERS}) GROUP BY ALL
 """
 
 
+_DELIVERIES = f"""
+SELECT * FROM (
+    SELECT zone_id, driver_id, {_placed_at('pickup_timestamp')} AS b, {_placed_at('delivery_timestamp')} AS e
+    FROM ({DEDUPE_ORDERS}) WHERE order_status_id = 1
+) WHERE e - b BETWEEN INTERVAL 1 MINUTE AND INTERVAL 180 MINUTE
+"""
+
+DELIVERIES_UNDER_WAY = f"""
+SELECT n.zone_id, CAST(n.hour AS TIMESTAMPTZ), n.deliveries, p.peak, CAST(p.peak_at AS TIMESTAMPTZ)
+FROM (SELECT zone_id, hour, count(*) AS deliveries FROM pieces GROUP BY ALL) n
+JOIN (
+    SELECT x.zone_id, x.hour, x.b AS peak_at, count(*) AS peak
+    FROM (SELECT DISTINCT zone_id, hour, b FROM pieces) x
+    JOIN pieces y ON x.zone_id IS NOT DISTINCT FROM y.zone_id AND x.hour = y.hour AND y.b <= x.b AND y.e > x.b
+    GROUP BY x.zone_id, x.hour, x.b
+    QUALIFY row_number() OVER (PARTITION BY x.zone_id, x.hour ORDER BY count(*) DESC, x.b) = 1
+) p ON n.zone_id IS NOT DISTINCT FROM p.zone_id AND n.hour = p.hour
+"""
+_PIECES = f"""
+SELECT zone_id, hour, greatest(b, hour) AS b, e
+FROM (SELECT *, unnest(range(date_trunc('hour', b), e, INTERVAL 1 HOUR)) AS hour FROM ({_DELIVERIES}))
+"""
+
+DRIVER_SHIFTS = f"""
+SELECT driver_id, CAST(min(b) AS TIMESTAMPTZ), CAST(max(e) AS TIMESTAMPTZ), count(*),
+       sum(greatest(0, epoch_us(e) - greatest(epoch_us(b), coalesce(epoch_us(until), 0)))) / 1e6
+FROM (
+    SELECT *, count(*) FILTER (until IS NULL OR b > until + INTERVAL 4 HOUR)
+              OVER (PARTITION BY driver_id ORDER BY b, e ROWS UNBOUNDED PRECEDING) AS shift
+    FROM (SELECT *, max(e) OVER (PARTITION BY driver_id ORDER BY b, e
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until
+          FROM ({_DELIVERIES}) WHERE driver_id IS NOT NULL)
+) GROUP BY driver_id, shift
+"""
+
+
+def _order_corrections() -> str:
+    def text(name: str, dtype: T.DataType) -> str:
+        plain = f"CAST({name} AS VARCHAR)"
+        return f"regexp_replace({plain}, '\\.0$', '')" if isinstance(dtype, T.DoubleType) else plain
+
+    changed = " UNION ALL ".join(
+        f"""SELECT topic, partition, "offset", '{name}', order_id, restaurant_id, "timestamp",
+        {text('old.' + name, dtype)}, {text(name, dtype)} FROM pairs
+        WHERE old IS NOT NULL AND old.{name} IS DISTINCT FROM {name}"""
+        for name, dtype in ORDER_FIELDS if name != "order_id"
+    )
+    fields = ", ".join(_field(n, t) for n, t in ORDER_FIELDS)
+    return f"""
+    WITH docs AS (
+        SELECT *, CASE WHEN json_valid(raw) THEN CASE WHEN json_type(raw) = 'OBJECT' THEN raw END END AS doc
+        FROM (SELECT *, TRY(decode(value)) AS raw
+              FROM (SELECT * FROM order_messages UNION ALL SELECT * FROM order_resends))
+    ), sent AS (SELECT topic, partition, "offset", "timestamp", {fields} FROM docs WHERE doc IS NOT NULL),
+    pairs AS (
+        SELECT *, lag(s) OVER (PARTITION BY order_id ORDER BY "timestamp", topic, partition, "offset") AS old
+        FROM sent s WHERE order_id IS NOT NULL
+    )
+    {changed}
+    """
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per query name, each a complete statement over the dataset views."""
     dim = {d: f"SELECT * FROM {d}" for d in _DIMS}
@@ -682,4 +744,7 @@ def oracle_queries() -> dict[str, str]:
         "resolve_order_keys": _with(RESOLVE_ORDER_KEYS),
         "ingest_live": LANDED_OFFSETS,
         "quarantine_messages": QUARANTINED_MESSAGES,
+        "order_corrections": _order_corrections(),
+        "deliveries_under_way": _with(f"SELECT * FROM (WITH pieces AS ({_PIECES}) {DELIVERIES_UNDER_WAY})"),
+        "driver_shifts": _with(DRIVER_SHIFTS),
     }

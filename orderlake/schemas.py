@@ -109,6 +109,7 @@ DATASET_SCHEMAS: dict[str, T.StructType] = {
     **LOOKUP_SCHEMAS,
     "bulk_orders": ORDER_SCHEMA,
     "order_messages": ENVELOPE_SCHEMA,
+    "order_resends": ENVELOPE_SCHEMA,
     "zone_snapshots": ZONE_SNAPSHOT_SCHEMA,
 }
 

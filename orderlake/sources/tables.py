@@ -126,6 +126,16 @@ class Lake:
         """
         return self._save(df, name, "overwrite")
 
+    def replace_partitions(self, df: DataFrame, name: str) -> None:
+        """Replace only those partitions of a table that ``df`` has rows for."""
+        conf, setting = self.spark.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(setting)
+        conf.set(setting, "dynamic")
+        try:
+            df.write.mode("overwrite").insertInto(self.qualified(name))
+        finally:
+            conf.set(setting, before)
+
     def write_new(self, df: DataFrame, name: str) -> DataFrame:
         """Create a table that must not exist yet."""
         return self._save(df, name, "errorifexists")

@@ -11,6 +11,7 @@ import duckdb
 DATASETS = [
     "order_messages", "bulk_orders", "map_restaurants", "map_cuisines", "map_payment_methods",
     "map_order_statuses", "map_delivery_zones", "map_cancellation_reasons", "zone_snapshots",
+    "order_resends",
 ]
 
 

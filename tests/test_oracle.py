@@ -16,7 +16,7 @@ ORDERED = {
     "validate_order_identity", "validate_order_references", "validate_order_ranges",
     "validate_status_reason", "orphan_order_keys",
 }
-REPORTS = sorted(ORDERED - {"run_refresh"})
+REPORTS = sorted(ORDERED - {"run_refresh"} | {"deliveries_under_way", "driver_shifts", "order_corrections"})
 SQL = oracle_queries()
 #: Streams that tests don't keep waiting between triggers.
 ARGUMENTS = {"ingest_live": {"trigger": "0 seconds"}}
