@@ -38,9 +38,9 @@ RANGE, JOINED_AT_ONCE = 65_536, 8
 #: A range ends within a word only if the word has at most so many characters.
 SPLIT_WORD = 1_024
 #: Characters of the texts that a worker aligns together; bounds its memory.
-ALIGNED_AT_ONCE = 500_000
+ALIGNED_AT_ONCE = 250_000
 #: Entries of each of a worker's caches before it is emptied, and the longest word kept.
-CACHE_ENTRIES, CACHED_CHARS = 200_000, 64
+CACHE_ENTRIES, CACHED_CHARS = 40_000, 64
 #: Links of more than one in so many occurrences are looked up in a broadcast table, which
 #: therefore can't have more rows than this.
 FREQUENT_LINKS = 50_000
