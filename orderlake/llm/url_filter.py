@@ -78,13 +78,14 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
     )
 
 
-def spelled(address: Column) -> Column:
-    """What the models read: an address with its ends marked and every number written as 0.
+def spelled(url: Column) -> Column:
+    """What the models read: the whole URL with its ends marked; NULL if there is nothing to read."""
+    return F.when(url != "", F.concat(F.lit(_BEGIN), url, F.lit(_END)))
 
-    NULL if there is nothing to read.
-    """
-    text = F.concat(F.lit(_BEGIN), F.regexp_replace(address, r"\p{Nd}+", "0"), F.lit(_END))
-    return F.when(address != "", text)
+
+def text_key(text: Column) -> Column:
+    """Sixteen bytes that stand for a text where it is repeated or shuffled."""
+    return F.when(text.isNotNull(), F.struct(F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b")))
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,7 @@ def log_ratio(window: str, counts: dict[str, tuple[int, int]]) -> float:
 
 
 def score_texts(texts: DataFrame, counts: DataFrame, total: tuple[int, int]) -> DataFrame:
-    """``difference`` of each distinct ``text``: its log-likelihoods' difference per character.
+    """``difference`` by ``key`` (see :func:`text_key`) of each distinct ``text``, per character.
 
     Every character is judged with up to ORDER characters before it. Such a window
     has the same value wherever it stands, so each is worked out once.
@@ -146,7 +147,9 @@ def score_texts(texts: DataFrame, counts: DataFrame, total: tuple[int, int]) ->
         F.sequence(F.lit(2), F.length(text)),
         lambda i: text.substr(F.greatest(i - ORDER, F.lit(1)), F.least(i, F.lit(ORDER + 1))),
     )
-    read = texts.where(text.isNotNull()).distinct().select("text", F.explode(windows).alias("window"))
+    read = texts.where(text.isNotNull()).distinct().select(
+        text_key(text).alias("key"), F.explode(windows).alias("window")
+    )
     places = F.sequence(F.lit(1), F.length(window))
     strings = F.concat(
         F.transform(places, lambda i: window.substr(i, F.length(window) - i + 1)),
@@ -172,19 +175,19 @@ def score_texts(texts: DataFrame, counts: DataFrame, total: tuple[int, int]) ->
         found.select("window", F.struct("window", "known").alias("found")),
         "found", StructType([StructField("value", LongType())]), start,
     ).drop("found")
-    return read.join(values, "window").groupBy("text").agg(
+    return read.join(values, "window").groupBy("key").agg(
         (F.sum("value") / F.count("value") / PARTS).alias("difference")
     )
 
 
 def calibrated(decided: DataFrame, scores: DataFrame) -> float:
-    """The threshold that parts decided URLs (columns ruled, text) best; 0 if it can't be told."""
+    """The threshold that parts decided URLs (columns ruled, key) best; 0 if it can't be told."""
     # Differences rounded to hundredths, with how many URLs of each verdict have them.
     steps = (
-        decided.groupBy("text")
+        decided.groupBy("key")
         .agg(F.count_if(F.col("ruled") == ALLOW).alias("accepted"),
              F.count_if(F.col("ruled") == BLOCK).alias("rejected"))
-        .join(scores, "text")
+        .join(scores, "key")
         .groupBy(F.round("difference", 2).alias("score"))
         .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
         .orderBy("score")
@@ -206,13 +209,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
     """Add ``host``, ``path``, ``rule``, ``difference`` and ``verdict`` to every page.
 
     The verdict is the longest fitting rule's, else ``allow`` if the difference
-    reaches the calibrated threshold and ``block`` if not. A URL that is NULL or
-    has no host or path says nothing and is allowed. If the rules accept no URL or
+    reaches the calibrated threshold and ``block`` if not. The models read the whole
+    URL, what follows the path included. A NULL or empty one says nothing and is allowed. If the rules accept no URL or
     reject none, there is nothing to compare: all differences are 0 and allowed.
     """
     ruled = apply_rules(pages, rules, url)
-    address = F.concat("host", "path")
+    address = F.col(f"`{url}`")
     rows = ruled.select(F.struct("*").alias("page"), "ruled", spelled(address).alias("text"),
+                        text_key(spelled(address)).alias("key"),
                         (F.crc32(address) % CALIBRATION_PART == 0).alias("kept_back"))
     decided = rows.where("ruled IS NOT NULL AND text IS NOT NULL")
     counts = count_strings(decided.where("NOT kept_back"))
@@ -222,7 +226,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
         total = (total["accepted"], total["rejected"])
         scores = score_texts(rows.select("text"), counts, total).checkpoint()
         threshold = calibrated(decided.where("kept_back"), scores)
-        rows = rows.join(scores, "text", "left")
+        rows = rows.join(scores, "key", "left")
         difference = F.coalesce("difference", F.lit(0.0))
     known = (difference >= threshold) | F.col("text").isNull()
     verdict = F.coalesce("ruled", F.when(known, ALLOW).otherwise(BLOCK))

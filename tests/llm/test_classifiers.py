@@ -97,17 +97,19 @@ def test_url_rules_and_models(spark):
         "http://www.example.com/en/1#t": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://shop1.com": ("shop1.com", "", None, "allow"),  # no path, so no rule: the models decide
-        "mailto:someone": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     known = [f"http://shop{i}.com/fr/{i}" for i in range(60)]
     known += [f"http://pills{i}.net/es/{i}" for i in range(60)]
     new = {"http://shop7.org/fr/9": "allow", "http://pills7.org/es/9": "block"}
-    pages = spark.createDataFrame([(u, "x") for u in [*urls, *known, *new]], "url string, rule string")
+    pages = spark.createDataFrame([(u, "x") for u in [*urls, "mailto:someone", *known, *new]], "url string, rule string")
     rows = {r["url"]: r for r in url_filter.filter_urls(pages, jobs.URL_RULES).collect()}
     for url, wanted in urls.items():
         assert tuple(rows[url][c] for c in ("host", "path", "rule", "verdict")) == wanted
     assert {u: rows[u]["verdict"] for u in new} == new
+    # Without a host no rule fits; the models read it like any other.
+    assert [rows["mailto:someone"][c] for c in ("host", "path", "rule")] == ["", "", None]
+    assert rows["mailto:someone"]["difference"] != 0
     assert url_filter.filter_urls(pages.limit(0), jobs.URL_RULES).count() == 0
 
 
@@ -118,10 +120,33 @@ def test_rare_strings_of_urls_count(spark):
     first = [0xA000 if i % 11 == 0 else 0x4E00 for i in range(1500)]
     tails = ["".join(chr(draw.randrange(f, f + 0x400)) for _ in range(60)) for f in first]
     known = [f"shop.com/{t}" if i % 2 else f"shop.net/es/{t}" for i, t in enumerate(tails)]
-    learned = [i for i, k in enumerate(known) if crc32(k.encode()) % url_filter.CALIBRATION_PART]
+    learned = [i for i, k in enumerate(known) if crc32(f"http://{k}".encode()) % url_filter.CALIBRATION_PART]
     new = {f"http://a.org/{tails[i]}": i % 2 for i in learned}
     pages = spark.createDataFrame([(u,) for u in [*new, *(f"http://{k}" for k in known)]], "url string")
     rows = url_filter.filter_urls(pages, jobs.URL_RULES).where("rule IS NULL").collect()
     assert len(rows) == len(new)
     assert all((r["difference"] > 0.5) == new[r["url"]] for r in rows)
     assert all((r["difference"] < -0.5) != new[r["url"]] for r in rows)
+
+
+def test_models_read_what_follows_the_path_as_a_plain_loop_does(spark):
+    """Made-up URLs: those that rules reject carry a session in the query, accepted ones a page."""
+    known = [f"http://{'a.com' if i % 2 else 'b.net/es'}/{i}?{'page' if i % 2 else 'session'}={i}" for i in range(200)]
+    new = ["http://c.org/x?page=7", "http://c.org/x?session=7", "http://c.org/x#page", ""]
+    pages = spark.createDataFrame([(u,) for u in [*known, *new, None]], "url string")
+    rows = {r["url"]: r for r in url_filter.filter_urls(pages, jobs.URL_RULES).collect()}
+    assert rows[new[0]]["difference"] > rows[new[1]]["difference"]
+    assert rows[""]["verdict"] == rows[None]["verdict"] == "allow"
+
+    counts: dict[str, list[int]] = {}
+    for u in known:
+        if crc32(u.encode()) % url_filter.CALIBRATION_PART:
+            text, side = f"\x02{u}\x03", "b.net" in u
+            counts.setdefault("", [0, 0])[side] += len(text) - 1
+            for i in range(len(text)):
+                for end in range(i + 1, min(i + url_filter.ORDER + 1, len(text)) + 1):
+                    counts.setdefault(text[i:end], [0, 0])[side] += 1
+    for u in new[:3]:
+        text = f"\x02{u}\x03"
+        values = [url_filter.log_ratio(text[max(0, i - url_filter.ORDER) : i + 1], counts) for i in range(1, len(text))]
+        assert abs(rows[u]["difference"] - sum(values) / len(values)) < 1e-6
