@@ -26,18 +26,19 @@ MENU_MARKS, MENU_LEAST = "|»›•·", 3
 MOST_SYMBOLS, MOST_CAPITALS = 0.3, 0.7
 
 #: Phrases (in lower case) of notices that sites put around their texts.
-BOILERPLATE = (
-    "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript",
-    "licensed under", "log in", "lorem ipsum", "privacy policy", "read more", "sign up",
-    "subscribe to", "terms of service", "terms of use",
+NOTICES = (
+    "all rights reserved", "cookie policy", "enable javascript", "licensed under", "lorem ipsum",
+    "privacy policy", "terms of service", "terms of use",
 )
+#: Invitations that are boilerplate only where a line begins with them; prose has these words too.
+INVITATIONS = ("accept cookies", "click here", "log in", "read more", "sign up", "subscribe to")
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _CONTINUATION = bytes(range(0x80, 0xC0))  # every byte of a UTF-8 character but its first
 _SENTENCE_END = re.compile(r"""[.!?…。！？:;]["'”’»)\]]*(?:\s|$)""")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
-_BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)))
+_BOILERPLATE = re.compile(rf"\b(?:{'|'.join(NOTICES)})\b|^\W*(?:{'|'.join(INVITATIONS)})\b")
 
 
 def repeated_words(words: list[bytes]) -> int:

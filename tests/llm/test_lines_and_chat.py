@@ -93,3 +93,11 @@ def test_rendering_runs_no_python(spark):
     table = spark.createDataFrame([(1, 1, "a", "b")], "conv_id long, turn long, role string, text string")
     plan = chat.render_perspectives(table)._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
+def test_prose_with_the_words_of_an_invitation_stays():
+    for line in ("She found the catalog in the hall.", "The dialog in the film is sharp.",
+                 "I read more books last year than ever."):
+        assert line_quality.keeps_line(line)
+    for line in ("Log in to comment.", "» Read more.", "Copyright 2026. All rights reserved."):
+        assert not line_quality.keeps_line(line)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
+import pytest
+
 import corpus_pipeline
 from orderlake.llm import jobs
 
@@ -20,3 +24,20 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_dir):
 
 def test_odd_tables_pass_through(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
+
+
+def test_a_stopped_run_goes_on_behind_its_last_finished_stage(spark, data_dir, monkeypatch):
+    calls, name = [], uuid.uuid4().hex
+
+    def stage(number, fails=False):
+        def run(spark, docs, folder):
+            calls.append(number)
+            return docs.where("missing") if fails else docs.limit(5 - number)
+        return number, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(0), stage(1, fails=True)])
+    with pytest.raises(Exception, match="missing"):
+        corpus_pipeline.run(spark, f"{data_dir}/odd", name)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(0), stage(1)])
+    assert corpus_pipeline.run(spark, f"{data_dir}/odd", name).count() == 4
+    assert calls == [0, 1, 1]
