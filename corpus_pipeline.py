@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +55,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the encoded corpus.
 
     Each stage is written as Parquet below the session's ``spark.checkpoint.dir``
-    and read again as the next one's input.
+    and read again as the next one's input. A run with the ``name`` of an earlier one
+    goes on behind the last stage that finished there. The folders of the stages
+    stay until their owner removes them.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/corpus-{name or uuid.uuid4().hex}"
     docs = jobs.table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        finished = f"{folder}/{number}-finished"  # holds the place of the whole output
+        try:
+            output = spark.read.text(finished).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            output = f"{folder}/{number}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(output)
+            spark.createDataFrame([(output,)], "value string").coalesce(1).write.text(finished)
+        docs = spark.read.parquet(output)
     return docs
