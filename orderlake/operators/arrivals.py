@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.schemas import ORDER_FIELDS
+from orderlake.schemas import ORDER_COLUMNS, ORDER_FIELDS
 from orderlake.sources.messages import PAYLOAD_OPTIONS, computed_once, decode_messages, with_order
 
 #: Fields that a value in the payload may fail to fit. Any value fits a text field.
@@ -85,3 +85,40 @@ def quarantined(checked: DataFrame) -> DataFrame:
 def clean_orders(checked: DataFrame) -> DataFrame:
     """The typed orders of all messages without a problem."""
     return checked.where(F.size("problems") == 0).select("order.*")
+
+
+#: JSON types by the first word of the SQL type that a value is read as; all others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Every top-level field of readable payloads by JSON type: how many messages carry it, and when.
+
+    ``declared`` tells whether it is one of the order's fields, whose names are
+    compared exactly. Of a field that a payload repeats, the last value counts, as
+    in parsing. A payload with an inner object that repeats a key is read only
+    under ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    read = with_order(decode_messages(messages), fields=T.MapType(T.StringType(), T.VariantType()))
+    entries = F.map_entries("order")
+    names = F.map_keys("order")
+    last = F.filter(
+        entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"])
+    )
+    once = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+    read_as = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = F.coalesce(*[F.when(read_as == k, F.lit(v)) for k, v in _JSON_TYPES.items()], F.lit("number"))
+    return (
+        read.select("timestamp", F.inline(once).alias("field", "value"))
+        .select("timestamp", "field", json_type.alias("json_type"))
+        .groupBy("field", "json_type")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("timestamp").alias("first_sent"),
+            F.max("timestamp").alias("last_sent"),
+        )
+        .select(
+            "field", "json_type", F.col("field").isin(ORDER_COLUMNS).alias("declared"),
+            "messages", "first_sent", "last_sent",
+        )
+    )

@@ -29,7 +29,7 @@ from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
 from orderlake.operators.forecast import forecast_demand as forecast
 from orderlake.operators.relational import row_counts
-from orderlake.plans import erasure, refresh
+from orderlake.plans import clean_gold, erasure, refresh
 from orderlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from orderlake.schemas import LOOKUP_NAMES
 from orderlake.sources import files
@@ -186,6 +186,14 @@ def refresh_gold(spark: SparkSession, root: str, lake: Lake | None = None) -> Da
     return refresh.refresh_gold(lake, DEFAULT_LOAD_TIME)
 
 
+def publish_clean_gold(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """The order fact of a star schema that passes every quality check."""
+    L = Layers(spark, root)
+    return clean_gold.publish_clean_gold(
+        lake or Lake.fresh(spark), L.staged, L.bulk, L.lookups, DEFAULT_LOAD_TIME
+    )
+
+
 # --- bronze and silver ------------------------------------------------------
 
 def land_order_messages(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
@@ -320,6 +328,11 @@ def quarantine_messages(spark: SparkSession, root: str, lake: Lake | None = None
     return lake.replace(A.quarantined(checked), "quarantine")
 
 
+def profile_payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and value type that live messages carry."""
+    return A.payload_fields(Layers(spark, root).messages)
+
+
 # --- reports ----------------------------------------------------------------
 # Over the raw datasets the dimensions are built from the same enriched rows as
 # the fact, so each report takes its one-pass form: one scan, one aggregate.

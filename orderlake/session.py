@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution coalesces small shuffles and
-# splits skewed join partitions at run time; UTC keeps timestamp text stable.
+# splits skewed join partitions at run time; UTC keeps timestamp text stable;
+# payloads whose inner objects repeat a key can be profiled.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

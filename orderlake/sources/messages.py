@@ -136,19 +136,26 @@ def computed_once(value: Column) -> Column:
     return F.when(F.rand(0) + 1 > 0, value)
 
 
-def parse_orders(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
-    """Parse each payload into the 31 typed order fields, one row per message.
+def parse_orders(
+    raw: DataFrame, text_col: str = "order_raw", fields: T.DataType = ORDER_SCHEMA
+) -> DataFrame:
+    """Parse each payload into typed ``fields``, by default the 31 of an order, one row per message.
 
     Parsing is permissive: a NULL or unreadable payload gives an all-NULL row,
     a field whose value does not fit its type is NULL on its own, a JSON whole
     number fits a double, absent fields are NULL and extra fields are dropped.
     Text is kept exactly as sent.
     """
-    return with_order(raw, text_col).select("order.*")
+    return with_order(raw, text_col, fields).select("order.*")
 
 
-def with_order(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
-    """Add each payload's typed fields as the struct ``order``: NULL if it is not one object."""
+def with_order(
+    raw: DataFrame, text_col: str = "order_raw", fields: T.DataType = ORDER_SCHEMA
+) -> DataFrame:
+    """Add each payload's typed fields as the column ``order``: NULL if it is not one object.
+
+    ``fields`` is what the object is read as, a struct or a map.
+    """
     text = F.col(text_col)
     # The text is parsed as the only element of an array inside an object that
     # ends with a key made from the text's own hash. The key is found only if
@@ -161,7 +168,7 @@ def with_order(raw: DataFrame, text_col: str = "order_raw") -> DataFrame:
     wrapped = F.concat(F.lit('{"order":['), text, F.lit('],"'), end, F.lit('":null}'))
     parsed = F.from_json(
         F.when(_is_one_object(text), wrapped),
-        T.MapType(T.StringType(), T.ArrayType(ORDER_SCHEMA)),
+        T.MapType(T.StringType(), T.ArrayType(fields)),
         PAYLOAD_OPTIONS,
     )
     read = F.col("_read")

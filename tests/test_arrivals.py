@@ -45,6 +45,20 @@ def test_every_message_is_either_quarantined_or_clean(spark):
     assert [r["order_id"] for r in A.clean_orders(checked).collect()] == ["a"]
 
 
+def test_fields_are_profiled_by_the_type_they_were_sent_with(spark):
+    """The payloads are deliberately odd for this test."""
+    sent = messages(spark, [
+        '{"order_id": "4", "rating": 4, "Rating": {"rating": 1, "rating": 2}}', None, '{"rating": 4',
+        '{"order_id": null, "rating": 4.0, "tags": [], "": true}', '{"rating": "4", "rating": 1e400}', "{}",
+    ])
+    rows = A.payload_fields(sent).orderBy("field", "json_type").collect()
+    assert [(r.field, r.json_type, r.declared, r.messages, r.first_sent.minute, r.last_sent.minute) for r in rows] == [
+        ("", "boolean", False, 1, 3, 3), ("Rating", "object", False, 1, 0, 0),
+        ("order_id", "null", True, 1, 3, 3), ("order_id", "string", True, 1, 0, 0),
+        ("rating", "number", True, 3, 0, 4), ("tags", "array", False, 1, 3, 3),
+    ]
+
+
 def test_redeliveries_are_counted_from_the_first_copy(spark):
     arrivals = spark.createDataFrame(
         [("t", 0, i, datetime(2026, 3, 1, h, m, tzinfo=timezone.utc), p) for i, (h, m, p) in
