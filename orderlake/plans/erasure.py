@@ -1,23 +1,15 @@
 """Erase customers' personal data from every table of a lake, without disturbing its streams.
 
-A stream takes every new file of a table it reads, so a rewritten table would be
-staged again, and the files that streams append are listed in a log that only
-streams write. So rewritten rows are put in place by a stream of one batch, and the
-streams go on from new checkpoints whose first batch passes over what is there:
-
-1. All six tables are rewritten beside the old ones, which stay until then.
-2. The lake is marked. From here on a run that stops is finished by the next.
-3. Each table is replaced and its copy dropped, the streams' inputs first.
-
-The order streams must be stopped meanwhile. Tables that other streams derive from
-the staged orders are dropped and filled anew when those streams start again.
+All six tables are rewritten beside the old ones, which stay until then, and put in
+place as :mod:`orderlake.plans.replacing` describes. The order streams must be stopped
+meanwhile. Tables that other streams derive from the staged orders are dropped and
+filled anew when those streams start again.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from dataclasses import replace
 from json.decoder import scanstring
 
 import pandas as pd
@@ -25,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderlake.sources.messages import MessageSource, decode_messages, read_messages, with_order
+from orderlake.plans import replacing
+from orderlake.plans.replacing import copy_of
+from orderlake.sources.messages import MessageSource, parse_orders, read_messages, with_order
 from orderlake.sources.tables import Lake
 from orderlake.streaming import streams
 
@@ -35,8 +29,6 @@ PERSONAL = (
     "delivery_latitude", "delivery_longitude",
 )
 TABLES = ("orders_raw", "bulk_orders", "stg_orders", "silver_obt", "fact_orders", "dim_customer")
-#: Tables that streams derive from the staged orders, and those streams' names.
-DERIVED = {"silver_obt_live": "silver_obt_live", "daily_sales_changes": "daily_sales"}
 
 _SPACE = re.compile(r"[ \t\r\n]*")
 _DECODER = json.JSONDecoder(strict=False)
@@ -111,45 +103,6 @@ def erase_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _pass_over_landed(lake: Lake, source: MessageSource, checkpoint: str) -> DataFrame:
-    """Take all present messages into a new checkpoint; those not landed yet are returned."""
-    landed = lake.table("orders_raw").select("topic", "partition", "offset")
-    schema = lake.table("orders_raw").schema
-    lake.replace(lake.spark.createDataFrame([], schema), "late_messages")
-
-    def keep_late(batch: DataFrame, _: int) -> None:
-        new = decode_messages(batch).join(landed, ["topic", "partition", "offset"], "left_anti")
-        lake.replace(new.select(schema.names), "late_messages")
-
-    messages = read_messages(lake.spark, replace(source, **{source.PACE: None}))
-    streams.drain(
-        messages.writeStream.foreachBatch(keep_late).option("checkpointLocation", f"{lake.root}/{checkpoint}")
-        .trigger(availableNow=True).start()
-    )
-    lake.spark.catalog.refreshTable(lake.qualified("late_messages"))  # written by the stream's session
-    return lake.table("late_messages")
-
-
-def _put_in_place(lake: Lake) -> None:
-    """Replace every table that has a finished copy; can be repeated from any point."""
-    for name in TABLES:
-        copy = f"{name}__erased"
-        if not lake.exists(copy):
-            continue
-        if name == "orders_raw":
-            streams.replace_streamed(lake, copy, name, lake.setting(streams.REPLACING))
-        elif name == "stg_orders":
-            streams.replace_streamed(lake, copy, name, streams.pass_over_staged(lake))
-            for table, sink in DERIVED.items():
-                if lake.exists(table):
-                    lake.spark.sql(f"DROP TABLE {lake.qualified(table)}")
-                    lake.set_checkpoint(sink, lake.new_checkpoint(sink))
-        else:
-            lake.replace(lake.table(copy).drop("_erased"), name)
-        lake.spark.sql(f"DROP TABLE {lake.qualified(copy)}")
-    lake.set(streams.REPLACING, "")
-
-
 def erase_customers(lake: Lake, customers: DataFrame, messages: MessageSource) -> DataFrame:
     """Make the personal data of ``customers`` (column ``customer_id``) NULL in all six tables.
 
@@ -161,8 +114,7 @@ def erase_customers(lake: Lake, customers: DataFrame, messages: MessageSource) -
     State that the daily sales stream kept of these orders stays in its old checkpoint
     folder under the lake's root, which can be removed afterwards.
     """
-    if lake.setting(streams.REPLACING):
-        _put_in_place(lake)
+    replacing.finish(lake)
     # All that has landed is staged, so the new checkpoints may pass over it.
     landing = streams.land_bronze(read_messages(lake.spark, messages), lake, trigger=streams.AVAILABLE_NOW)
     streams.drain(landing)
@@ -176,24 +128,24 @@ def erase_customers(lake: Lake, customers: DataFrame, messages: MessageSource) -
         changed = erase_payloads(rows, ids) if name == "orders_raw" else erase_rows(rows, ids)
         if name == "dim_customer":
             changed = rows.join(ids, F.col("customer_id") == F.col("_asked"), "left_anti")
-            copy = lake.replace(changed.withColumn("_erased", F.lit(False)), f"{name}__erased")
+            copy = lake.replace(changed.withColumn("_erased", F.lit(False)), copy_of(name))
             left = copy.count()
             report.append((name, rows.count() - left, left))
         else:
-            copy = lake.replace(changed, f"{name}__erased")
+            copy = lake.replace(changed, copy_of(name))
             report.append((name, *copy.agg(F.count_if("_erased"), F.count("*")).first()))
     if any(erased for _, erased, _ in report):
         checkpoint = lake.new_checkpoint("orders_raw")
-        late = _pass_over_landed(lake, messages, checkpoint)
+        late = replacing.pass_over_landed(lake, messages, checkpoint)
         if not late.isEmpty():  # sent since landing was stopped: landed and staged with the rest
-            for name, rows in (("orders_raw", late), ("stg_orders", with_order(late).select("order.*"))):
+            for name, rows in (("orders_raw", late), ("stg_orders", parse_orders(late, fields=streams.staged_fields(lake)))):
                 rows = rows.withColumn("_erased", F.lit(False))
-                rows.write.mode("append").format(lake.fmt).saveAsTable(lake.qualified(f"{name}__erased"))
-        lake.set(streams.REPLACING, checkpoint)
-        _put_in_place(lake)
+                rows.write.mode("append").format(lake.fmt).saveAsTable(lake.qualified(copy_of(name)))
+        replacing.begin(lake, orders_raw=checkpoint)
+        replacing.finish(lake)
     else:
         for name in TABLES:
-            lake.spark.sql(f"DROP TABLE {lake.qualified(f'{name}__erased')}")
+            lake.spark.sql(f"DROP TABLE {lake.qualified(copy_of(name))}")
     for name in ("erased_ids", "late_messages"):
         lake.spark.sql(f"DROP TABLE IF EXISTS {lake.qualified(name)}")
     return lake.spark.createDataFrame(report, "table_name string, rows_erased long, row_count long")

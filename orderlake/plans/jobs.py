@@ -29,7 +29,7 @@ from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
 from orderlake.operators.forecast import forecast_demand as forecast
 from orderlake.operators.relational import row_counts
-from orderlake.plans import clean_gold, erasure, refresh
+from orderlake.plans import added_fields, clean_gold, erasure, refresh
 from orderlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from orderlake.schemas import LOOKUP_NAMES
 from orderlake.sources import files
@@ -244,7 +244,7 @@ def stream_enriched_orders(spark: SparkSession, root: str, lake: Lake | None = N
             lake, refresh.lookup_tables(lake), trigger=streams.AVAILABLE_NOW
         )
     )
-    return lake.table("silver_obt_live")
+    return lake.table("enriched_orders")
 
 
 def dedupe_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -311,6 +311,15 @@ def erase_customers(spark: SparkSession, root: str, lake: Lake | None = None) ->
     return erasure.erase_customers(lake, asked, _messages(spark, root))
 
 
+def add_order_fields(
+    spark: SparkSession, root: str, lake: Lake | None = None,
+    fields: str = "app_version string, promo_code string, device string",
+) -> DataFrame:
+    """Staged orders with further ``fields`` of their payloads, for messages landed before too."""
+    lake = _staged_lake(spark, root, lake)
+    return added_fields.add_order_fields(lake, spark.createDataFrame([], fields).schema)
+
+
 def stream_order_latency(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """By hour, how long after delivery messages were sent, landed and sent again."""
     lake = lake or Lake.fresh(spark)

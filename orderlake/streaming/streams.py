@@ -11,13 +11,17 @@ bounded micro-batches and stops, for scheduled refreshes and backfills.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.functions.times import as_utc, parse_order_time
-from orderlake.operators.orders import enrich_orders, merge_orders
+from orderlake.operators.orders import enrich_orders
+from orderlake.schemas import ORDER_COLUMNS, ORDER_SCHEMA
+from orderlake.sources.datasets import conform
 from orderlake.sources.messages import decode_messages, parse_orders, with_order
 from orderlake.sources.tables import Lake
 
@@ -33,7 +37,7 @@ def start(
 ) -> StreamingQuery:
     """Start a stream under the sink's own checkpoint, appending to ``table`` if one is given."""
     if lake.setting(REPLACING) and not replacing:
-        raise RuntimeError("an unfinished erasure is replacing the lake's tables; run it again first")
+        raise RuntimeError("an unfinished job is replacing the lake's tables; run it again first")
     writer = writer.option("checkpointLocation", lake.checkpoint(sink)).queryName(
         f"{lake.database}.{sink}"
     )
@@ -88,6 +92,23 @@ def stream_table(
     return reader.table(lake.qualified(table))
 
 
+def staged_fields(lake: Lake, table: str = "stg_orders") -> T.StructType:
+    """The fields that are staged: an order's, and those added to the table since."""
+    present = lake.table(table).schema if lake.exists(table) else ORDER_SCHEMA
+    return T.StructType([*ORDER_SCHEMA, *[f for f in present if f.name not in ORDER_COLUMNS]])
+
+
+def merged_orders(
+    lake: Lake, fields: T.StructType, raw_table: str = "orders_raw", bulk_table: str = "bulk_orders",
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
+    """Stream of parsed live messages and the bulk history, which lacks fields added later."""
+    live = parse_orders(stream_table(lake, raw_table, max_files_per_trigger), fields=fields)
+    bulk = stream_table(lake, bulk_table, max_files_per_trigger)
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in fields if f.name not in ORDER_COLUMNS]
+    return live.unionByName(conform(bulk, ORDER_SCHEMA).select("*", *added))
+
+
 def stage_orders(
     lake: Lake,
     raw_table: str = "orders_raw",
@@ -100,34 +121,40 @@ def stage_orders(
     The two streams are unioned by column name under the order schema, with
     nothing deduplicated or repaired. The bulk table is taken once through the
     checkpoint; it must be loaded once and not overwritten, or its rows would
-    be staged again.
+    be staged again. Fields that were added to the table are staged too.
     """
-    live = parse_orders(stream_table(lake, raw_table))
-    bulk = stream_table(lake, bulk_table)
-    return start_append(merge_orders(live, bulk), lake, table, trigger)
+    orders = merged_orders(lake, staged_fields(lake, table), raw_table, bulk_table)
+    return start_append(orders, lake, table, trigger)
 
 
-def pass_over_staged(lake: Lake, raw_table: str = "orders_raw", bulk_table: str = "bulk_orders") -> str:
-    """A new checkpoint for staging that has passed over all rows now in its source tables."""
-    checkpoint = lake.new_checkpoint("stg_orders")
+def pass_over(lake: Lake, sink: str, *tables: str) -> str:
+    """A new checkpoint for a sink's stream that has passed over all rows now in its source tables."""
+    checkpoint = lake.new_checkpoint(sink)
     # No limit on files, so that one batch takes all; nothing is read of them.
-    present = [stream_table(lake, t, None).select(F.lit(1)).where(F.lit(False)) for t in (raw_table, bulk_table)]
+    present = [stream_table(lake, t, None).select(F.lit(1)).where(F.lit(False)) for t in tables]
     drain(
-        present[0].union(present[1]).writeStream.format("noop")
+        reduce(DataFrame.union, present).writeStream.format("noop")
         .option("checkpointLocation", f"{lake.root}/{checkpoint}").trigger(availableNow=True).start()
     )
     return checkpoint
 
 
+def pass_over_staged(lake: Lake) -> str:
+    """A new checkpoint for staging that has passed over all landed messages and the bulk history."""
+    return pass_over(lake, "stg_orders", "orders_raw", "bulk_orders")
+
+
 def replace_streamed(lake: Lake, copy: str, table: str, checkpoint: str) -> None:
     """Replace a table that a stream appends to by its rewritten ``copy``.
 
     Only what streams have written counts as such a table's content, so the copy is
     put in place by a stream of one batch. The table's own stream then goes on from
     ``checkpoint``, which must hold exactly one batch: both logs continue with the next.
+    The table gets as many files as the copy has.
     """
+    files = lake.table(copy).select("_metadata.file_path").distinct().count()
     lake.spark.sql(f"DROP TABLE IF EXISTS {lake.qualified(table)}")
-    rows = stream_table(lake, copy, None).drop("_erased")
+    rows = stream_table(lake, copy, None).drop("_erased").coalesce(max(files, 1))
     lake.set_checkpoint(table, lake.new_checkpoint(table))
     drain(start_append(rows, lake, table, AVAILABLE_NOW, replacing=True))
     lake.set_checkpoint(table, checkpoint)
@@ -162,7 +189,7 @@ def stream_enriched_orders(
     lake: Lake,
     lookups: Mapping[str, DataFrame],
     staged_table: str = "stg_orders",
-    table: str = "silver_obt_live",
+    table: str = "enriched_orders",
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Keep an enriched order table current from the staging stream.

@@ -7,6 +7,7 @@ import time
 
 import pytest
 
+import lakes
 from orderlake.session import build_session
 
 # Timestamps come back to Python in the process's zone; keep it UTC.
@@ -30,3 +31,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def filled(spark):
+    """A small lake that streams have filled: (lake, message source, its folder)."""
+    return lakes.fill(spark)

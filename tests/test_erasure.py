@@ -2,54 +2,15 @@
 
 from __future__ import annotations
 
-import json
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-import fixtures
-from orderlake.operators import dimensions as D
-from orderlake.plans import erasure, refresh
-from orderlake.schemas import ENVELOPE_SCHEMA, ORDER_COLUMNS
-from orderlake.sources.files import load_bulk_orders
-from orderlake.sources.messages import FileMessageSource, read_messages
-from orderlake.sources.tables import Lake
+from lakes import ingest, payload, send
+from orderlake.plans import erasure, replacing
 from orderlake.streaming import streams
 
 
-def send(spark, folder, payloads, start):
-    """Made-up payloads appended to the topic's files."""
-    rows = [(None, p if p is None else p.encode(), "t", 0, start + i, None, 0) for i, p in enumerate(payloads)]
-    spark.createDataFrame(rows, ENVELOPE_SCHEMA).withColumn(
-        "timestamp", F.lit("2026-06-01 00:00:00").cast("timestamp")
-    ).coalesce(1).write.mode("append").parquet(folder)
-
-
-def payload(n, **fields):
-    return json.dumps(dict(zip(ORDER_COLUMNS, fixtures.order(n, **fields))))
-
-
-def ingest(spark, lake, source):
-    streams.drain(streams.land_bronze(read_messages(spark, source), lake, trigger=streams.AVAILABLE_NOW))
-    streams.drain(streams.stage_orders(lake, trigger=streams.AVAILABLE_NOW))
-
-
-@pytest.fixture
-def filled(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/messages"
-    source, lake = FileMessageSource(folder, "*.parquet"), Lake.fresh(spark)
-    send(spark, folder, [payload(1), payload(2), None, '{"customer_id": "cust-1", cut', '{"x": "cust-'], 0)
-    load_bulk_orders(lake, fixtures.orders(spark, [fixtures.order(1), fixtures.order(3), fixtures.order(4, customer_id=None)]))
-    ingest(spark, lake, source)
-    for name, rows in fixtures.lookups(spark).items():
-        lake.replace(rows, name)
-    obt = refresh.build_order_obt(lake)
-    lake.replace(D.fact_orders(obt), "fact_orders")
-    lake.replace(D.dim_customer(obt), "dim_customer")
-    return lake, source, folder
-
-
 def test_erased_rows_stay_and_streams_take_only_new_ones(spark, filled):
     lake, source, folder = filled
     sales = lake.table("fact_orders").agg(F.sum("total_amount")).first()
@@ -74,18 +35,18 @@ def test_erased_rows_stay_and_streams_take_only_new_ones(spark, filled):
 def test_a_stopped_replacement_is_finished_and_late_messages_are_kept(spark, filled, monkeypatch):
     lake, source, folder = filled
     asked = spark.createDataFrame([("cust-2",)], "customer_id string")
-    put, pass_over = streams.pass_over_staged, erasure._pass_over_landed
+    put, pass_over = streams.pass_over_staged, replacing.pass_over_landed
 
     def late(*arguments):
         send(spark, folder, [payload(6)], 5)
         return pass_over(*arguments)
 
-    monkeypatch.setattr(erasure, "_pass_over_landed", late)
+    monkeypatch.setattr(replacing, "pass_over_landed", late)
     monkeypatch.setattr(streams, "pass_over_staged", lambda lake: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         erasure.erase_customers(lake, asked, source)
     monkeypatch.setattr(streams, "pass_over_staged", put)
-    monkeypatch.setattr(erasure, "_pass_over_landed", pass_over)
+    monkeypatch.setattr(replacing, "pass_over_landed", pass_over)
     with pytest.raises(RuntimeError, match="unfinished"):
         ingest(spark, lake, source)
     assert {r.rows_erased for r in erasure.erase_customers(lake, asked, source).collect()} == {0}

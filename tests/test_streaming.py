@@ -72,7 +72,7 @@ def test_staging_equals_the_batch_union_and_resumes(spark):
     streams.drain(streams.stream_enriched_orders(lake, fixtures.lookups(spark),
                                                  trigger=streams.AVAILABLE_NOW))
     batch = enrich_orders(staged, fixtures.lookups(spark))
-    assert sorted(map(tuple, lake.table("silver_obt_live").collect()), key=str) == sorted(
+    assert sorted(map(tuple, lake.table("enriched_orders").collect()), key=str) == sorted(
         map(tuple, batch.collect()), key=str)
 
 
