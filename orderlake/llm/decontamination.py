@@ -32,7 +32,7 @@ SHARD_WORDS, BLOCK_WORDS = 1 << 19, 256
 SAMPLED_EVERY = 8
 #: Bytes of benchmark text searched for in one pass over the documents. What is
 #: broadcast is bounded by it; a larger benchmark takes more passes.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 8 << 20
 
 #: Words are runs of ASCII digits, letters and anything beyond ASCII; A-Z are lower-cased.
 _WORD_BYTES = bytes(
@@ -279,11 +279,18 @@ def find_contamination(
     where there is nothing to cut. A phrase is any ten consecutive words of an
     item, or all words of a shorter one. NULL and empty texts have no words;
     items without id or text are passed over; an empty benchmark hits nothing.
+
+    A large benchmark is searched in several passes. Each but the last is checkpointed,
+    so only one pass's phrases are held at a time.
     """
-    context = docs.sparkSession.sparkContext
+    context, shared = docs.sparkSession.sparkContext, None
     result = docs.select([F.col(f"`{c}`") for c in without(docs, _ADDED.names)])
     for number, items in enumerate(_benchmark_passes(benchmark, item_id, item_text)):
-        result = _search_pass(result, text, context.broadcast(Phrases(items)), number > 0)
+        if shared:
+            result = result.checkpoint()
+            shared.destroy()
+        shared = context.broadcast(Phrases(items))
+        result = _search_pass(result, text, shared, number > 0)
     return result
 
 
