@@ -110,9 +110,6 @@ def erase_customers(lake: Lake, customers: DataFrame, messages: MessageSource) -
     unreadable one that contains an id becomes NULL. ``messages`` is the source that
     ``orders_raw`` is landed from. Returns (table_name, rows_erased, row_count).
     A second run with the same customers erases nothing and rewrites nothing.
-
-    State that the daily sales stream kept of these orders stays in its old checkpoint
-    folder under the lake's root, which can be removed afterwards.
     """
     replacing.finish(lake)
     # All that has landed is staged, so the new checkpoints may pass over it.

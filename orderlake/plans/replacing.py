@@ -26,7 +26,9 @@ from orderlake.streaming import streams
 #: Tables in the order in which they are replaced: a stream's input before its output.
 TABLES = ("orders_raw", "bulk_orders", "stg_orders", "enriched_orders", "silver_obt", "fact_orders", "dim_customer")
 #: Tables that streams derive from the staged orders, and those streams' names.
-DERIVED = {"enriched_orders": "enriched_orders", "daily_sales_changes": "daily_sales"}
+DERIVED = {
+    "enriched_orders": "enriched_orders", "daily_sales_changes": "daily_sales", "daily_sales_versions": "daily_sales",
+}
 
 
 def copy_of(name: str) -> str:

@@ -1,90 +1,78 @@
 """Daily sales per restaurant, kept current while orders arrive.
 
 An order counts once, in its latest version, however often and however late its
-copies arrive. The stream keeps the latest version of every order as state. When
-a copy wins, it emits the version it replaces with -1 and itself with +1, so the
-order leaves its old row and enters its new one. Each trigger adds up its changes
-and writes them as a partition of its own, which a repeated trigger overwrites.
+copies arrive. The stream keeps the latest versions of all orders in the table
+``daily_sales_versions``. When a copy wins, the version it replaces counts with -1
+and itself with +1, so the order leaves its old row and enters its new one. Each
+trigger writes its versions and its added-up changes as partitions of their own,
+which a repeated trigger overwrites.
 
 Readers query the view ``daily_sales``, which adds up the changes. Every
 :data:`TOTAL_EVERY` triggers a partition takes up all that came before, so a
-reader never adds up more than that many partitions.
+reader never adds up more than that many partitions. The versions that came since
+the last time are merged into one partition then.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlake.functions.exact import units
-from orderlake.functions.times import as_utc, parse_order_time
+from orderlake.functions.times import parse_order_time
 from orderlake.schemas import ORDER_COLUMNS, ORDER_SCHEMA
+from orderlake.sources.datasets import conform
 from orderlake.sources.tables import Lake
 from orderlake.streaming.streams import DEFAULT_TRIGGER, start, stream_table
 
-CHANGES, VIEW = "daily_sales_changes", "daily_sales"
+CHANGES, VERSIONS, VIEW = "daily_sales_changes", "daily_sales_versions", "daily_sales"
 #: Triggers after which one partition takes up all earlier ones.
 TOTAL_EVERY = 500
 
 _OTHERS = [c for c in ORDER_COLUMNS if c != "order_id"]
-_NUMBERS = [not isinstance(ORDER_SCHEMA[c].dataType, T.StringType) for c in _OTHERS]
-#: How JSON writes the numbers it has no literal for, with their place in the order.
-_SPECIAL = {"-Infinity": (1, float("-inf")), "Infinity": (1, float("inf")), "NaN": (2, 0)}
+#: What the sales are made from.
+_SOLD = ("order_timestamp", "restaurant_id", "order_status_id", "total_amount")
 
 
-def _rank(version: str) -> list[tuple]:
+def _version() -> Column:
     """What versions of an order are compared by: order time, then every field; NULL is least."""
-    placed, *fields = json.loads(version).values()
-    rank = [(0,) if placed is None else (1, placed)]
-    for value, number in zip(fields, _NUMBERS, strict=True):
-        if value is None:
-            rank.append((0,))
-        else:
-            rank.append(_SPECIAL[value] if number and isinstance(value, str) else (1, value))
-    return rank
-
-
-def _replaced(key: tuple, rows: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The version that an order's new copies replace (-1) and the one that counts now (+1)."""
-    old = state.get[0] if state.exists else None
-    best, rank = old, None
-    for frame in rows:
-        for version in frame["version"]:
-            if version == best:
-                continue
-            if best is not None:
-                rank = rank or _rank(best)
-                if (new := _rank(version)) <= rank:
-                    continue
-                rank = new
-            best = version
-    if best != old:
-        state.update((best,))
-        found = [(old, -1), (best, 1)] if old is not None else [(best, 1)]
-        yield pd.DataFrame(found, columns=["version", "change"])
-
-
-def version_changes(orders: DataFrame) -> DataFrame:
-    """Stream of order versions (JSON) that begin (+1) or cease (-1) to count."""
-    placed = F.unix_micros(as_utc(parse_order_time(F.col("order_timestamp"))))
-    version = F.to_json(F.struct(placed.alias("placed"), *_OTHERS), {"ignoreNullFields": "false"})
-    return (
-        orders.where("order_id IS NOT NULL")
-        .select("order_id", version.alias("version"))
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            _replaced, "version string, change long", "version string", "update",
-            GroupStateTimeout.NoTimeout,
-        )
+    return F.struct(parse_order_time(F.col("order_timestamp")).alias("placed"), *_OTHERS)
+
+
+def _latest(orders: DataFrame, name: str) -> DataFrame:
+    return orders.groupBy("order_id").agg(F.max(_version()).alias(name))
+
+
+def _change(version: str, change: int) -> Column:
+    sold = F.to_json(F.struct(*[F.col(f"{version}.{c}") for c in _SOLD]))
+    return F.struct(F.when(F.col(version).isNotNull(), sold).alias("version"), F.lit(change).alias("change"))
+
+
+def _version_changes(table: str, total_every: int, orders: DataFrame, batch: int) -> DataFrame:
+    """Keep the orders' latest versions; those that begin (+1) or cease (-1) to count are returned."""
+    spark = orders.sparkSession
+    latest = _latest(orders.where("order_id IS NOT NULL"), "new").select("order_id", *[f"new.{c}" for c in _OTHERS])
+    spark.sql(
+        f"INSERT OVERWRITE {table} PARTITION (total = false, batch = {batch}) SELECT * FROM {{latest}}",
+        latest=latest,
     )
+    versions = spark.table(table)
+    merged = versions.where(f"total AND batch < {batch}").agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    if batch % total_every == total_every - 1:
+        # Partitions that a plan names only as it writes them may be in a table that it reads.
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        since = versions.where(f"NOT total AND batch > {merged} AND batch <= {batch}")
+        since.withColumns({"total": F.lit(True), "batch": F.lit(batch).cast("long")}).write.insertInto(table, overwrite=True)
+    # Read back, so that the planner knows its size: the versions of a small trigger are broadcast.
+    new = versions.where(f"NOT total AND batch = {batch}")
+    earlier = versions.where(f"batch < {batch} AND (total OR batch > {merged})").join(new, "order_id", "left_semi")
+    won = (
+        new.select("order_id", _version().alias("new"))
+        .join(_latest(earlier, "old"), "order_id", "left").where("old IS NULL OR new > old")
+    )
+    changes = F.explode(F.array(_change("new", 1), _change("old", -1)))
+    return won.select(changes.alias("c")).select("c.*").where("version IS NOT NULL")
 
 
 def _sales(changes: DataFrame) -> DataFrame:
@@ -138,6 +126,9 @@ def keep_daily_sales(
     its checkpoint and counts nothing twice.
     """
     table = lake.qualified(CHANGES)
+    if lake.exists(CHANGES) and not lake.exists(VERSIONS):  # no versions to compare with: filled anew
+        lake.spark.sql(f"DROP TABLE {table}")
+        lake.set_checkpoint(VIEW, lake.new_checkpoint(VIEW))
     lake.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (order_date DATE, restaurant_id BIGINT, orders BIGINT,"
         f" delivered BIGINT, cents DECIMAL(38,0), total BOOLEAN, batch BIGINT)"
@@ -149,6 +140,15 @@ def keep_daily_sales(
         f" CAST(sum(cents) AS DOUBLE) / 100 AS revenue"
         f" FROM ({_since_total(table)}) GROUP BY order_date, restaurant_id HAVING sum(orders) > 0"
     )
-    changes = version_changes(stream_table(lake, staged_table))
-    writer = changes.writeStream.outputMode("update").foreachBatch(partial(_write, table, total_every))
-    return start(writer, lake, VIEW, trigger)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_SCHEMA)
+    versions = lake.qualified(VERSIONS)
+    lake.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {versions} ({fields}, total BOOLEAN, batch BIGINT)"
+        f" USING {lake.fmt} PARTITIONED BY (total, batch)"
+    )
+
+    def keep(orders: DataFrame, batch: int) -> None:
+        _write(table, total_every, _version_changes(versions, total_every, orders, batch), batch)
+
+    orders = conform(stream_table(lake, staged_table), ORDER_SCHEMA)
+    return start(orders.writeStream.foreachBatch(keep), lake, VIEW, trigger)

@@ -62,3 +62,12 @@ def test_a_repeated_trigger_overwrites_its_own_changes(spark):
         daily_sales._write(lake.qualified(daily_sales.CHANGES), 500, changes, 7)
     after = sorted(map(str, lake.table("daily_sales").collect()))
     assert len(after) == len(before) + 1 and set(before) < set(after)
+
+
+def test_orders_are_kept_in_a_table_and_not_in_memory(spark):
+    lake = Lake.fresh(spark)
+    fixtures.orders(spark, ARRIVALS).write.saveAsTable(lake.qualified("stg_orders"))
+    query = daily_sales.keep_daily_sales(lake, trigger=streams.AVAILABLE_NOW)
+    streams.drain(query)
+    assert [p.stateOperators for p in query.recentProgress if p.numInputRows] == [[]]
+    assert lake.table(daily_sales.VERSIONS).count() == 7
