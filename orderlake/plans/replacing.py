@@ -73,12 +73,15 @@ def finish(lake: Lake) -> None:
 
 def pass_over_landed(lake: Lake, source: MessageSource, checkpoint: str) -> DataFrame:
     """Take all present messages into a new checkpoint; those not landed yet are returned."""
-    landed = lake.table("orders_raw").select("topic", "partition", "offset")
+    place = ["topic", "partition", "offset"]
+    landed = lake.table("orders_raw").select(place)
     schema = lake.table("orders_raw").schema
     lake.replace(lake.spark.createDataFrame([], schema), "late_messages")
 
     def keep_late(batch: DataFrame, _: int) -> None:
-        new = decode_messages(batch).join(landed, ["topic", "partition", "offset"], "left_anti")
+        # Only places are compared, so payloads aren't shuffled; few messages are late.
+        late = lake.replace(batch.select(place).join(landed, place, "left_anti").distinct(), "late_places")
+        new = decode_messages(batch).join(late, place, "left_semi")
         lake.replace(new.select(schema.names), "late_messages")
 
     messages = read_messages(lake.spark, replace(source, **{source.PACE: None}))
@@ -86,5 +89,6 @@ def pass_over_landed(lake: Lake, source: MessageSource, checkpoint: str) -> Data
         messages.writeStream.foreachBatch(keep_late).option("checkpointLocation", f"{lake.root}/{checkpoint}")
         .trigger(availableNow=True).start()
     )
+    lake.spark.sql(f"DROP TABLE IF EXISTS {lake.qualified('late_places')}")
     lake.spark.catalog.refreshTable(lake.qualified("late_messages"))  # written by the stream's session
     return lake.table("late_messages")

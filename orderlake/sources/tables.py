@@ -19,6 +19,9 @@ import uuid
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+#: How tables are compressed. Orders are mostly text, which the default codec leaves about twice as large.
+COMPRESSION = "zstd"
+
 _SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -146,7 +149,7 @@ class Lake:
         They stay where they are, since another run made them, and the table
         gets a folder of its own beside them.
         """
-        writer = df.write.format(self.fmt).mode(mode)
+        writer = df.write.format(self.fmt).mode(mode).option("compression", COMPRESSION)
         try:
             writer.saveAsTable(self.qualified(name))
         except PySparkException as error:

@@ -23,7 +23,7 @@ from orderlake.operators.orders import enrich_orders
 from orderlake.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from orderlake.sources.datasets import conform
 from orderlake.sources.messages import decode_messages, parse_orders, with_order
-from orderlake.sources.tables import Lake
+from orderlake.sources.tables import COMPRESSION, Lake
 
 AVAILABLE_NOW = "available_now"
 DEFAULT_TRIGGER = "30 seconds"
@@ -53,7 +53,7 @@ def start_append(
     replacing: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a lake table under the sink's own checkpoint."""
-    writer = df.writeStream.format(lake.fmt).outputMode("append")
+    writer = df.writeStream.format(lake.fmt).outputMode("append").option("compression", COMPRESSION)
     return start(writer, lake, sink or table, trigger, table, replacing)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakes import enrich, ingest, payload, send
-from orderlake.plans import compaction
+from orderlake.plans import compaction, replacing
 from orderlake.streaming import streams
 
 
@@ -46,3 +46,20 @@ def test_small_files_are_merged_once_and_streams_go_on(spark, filled, monkeypatc
     files = [lake.table(name).inputFiles() for name in compaction.TABLES]
     assert [(r.files_before, r.files_after) for r in compaction.compact_tables(lake, source).collect()] == [(1, 1)] * 3
     assert [lake.table(name).inputFiles() for name in compaction.TABLES] == files
+
+
+def test_late_messages_are_found_without_their_payloads(spark, filled, monkeypatch):
+    lake, source, folder = filled
+    send(spark, folder, [payload(6)], 5)
+    plans, put = [], lake.replace
+
+    def planned(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return put(rows, name)
+
+    monkeypatch.setattr(lake, "replace", planned)
+    late = replacing.pass_over_landed(lake, source, lake.new_checkpoint("orders_raw"))
+    assert [r.offset for r in late.collect()] == [5]
+    compared = [plan for plan in plans if "LeftAnti" in plan]
+    assert compared and not any("order_raw" in plan for plan in compared)
+    assert all(".zstd." in file for name in ("orders_raw", "stg_orders") for file in lake.table(name).inputFiles())
