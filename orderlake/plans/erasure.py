@@ -73,14 +73,25 @@ def _holding_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return pieces.join(ids, "_asked", "left_semi").select("_text").distinct()
 
 
+def _match(rows: DataFrame, key: str, found: DataFrame, to: str, other: str) -> DataFrame:
+    """``rows`` left-joined to the texts ``to`` that equal their ``key``.
+
+    Most rows may have no key. They match nothing and are dealt out by the column
+    ``other``; as equal keys they would all go to one task.
+    """
+    at = F.when(F.col(key).isNull(), F.xxhash64(other)).otherwise(F.xxhash64(key))
+    equal = (F.col("_at") == F.col("_to")) & (F.col(key) == F.col(to))
+    return rows.withColumn("_at", at).join(found.withColumn("_to", F.xxhash64(to)), equal, "left").drop("_at", "_to")
+
+
 def erase_payloads(raw: DataFrame, ids: DataFrame) -> DataFrame:
     """Landed messages without the personal data of ``ids`` (column ``_asked``), and ``_erased``."""
     read = with_order(raw).select(
         *raw.columns, F.col("order.customer_id").alias("_id"),
         F.when(F.col("order").isNull(), F.col("order_raw")).alias("_text"),
     )
-    unreadable = _holding_ids(read.where("_text IS NOT NULL").select("_text"), ids).withColumn("_held", F.lit(True))
-    found = read.join(ids, F.col("_id") == F.col("_asked"), "left").join(unreadable, "_text", "left")
+    unreadable = _holding_ids(read.where("_text IS NOT NULL").select("_text"), ids).withColumnRenamed("_text", "_held")
+    found = _match(_match(read, "_id", ids, "_asked", "offset"), "_text", unreadable, "_held", "offset")
     asked = F.col("_asked").isNotNull()
     blank = F.when(asked, _blanked(F.when(asked, F.col("order_raw"))))
     kept = ~asked & F.col("_held").isNull()
@@ -95,7 +106,7 @@ def erase_payloads(raw: DataFrame, ids: DataFrame) -> DataFrame:
 
 def erase_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Order rows without the personal data of ``ids`` (column ``_asked``), and ``_erased``."""
-    found = rows.join(ids, F.col("customer_id") == F.col("_asked"), "left")
+    found = _match(rows, "customer_id", ids, "_asked", "order_id")
     kept: Column = F.col("_asked").isNull()
     return found.select(
         *[F.when(kept, F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in rows.columns],
@@ -122,13 +133,13 @@ def erase_customers(lake: Lake, customers: DataFrame, messages: MessageSource) -
     report = []
     for name in TABLES:
         rows = lake.table(name)
-        changed = erase_payloads(rows, ids) if name == "orders_raw" else erase_rows(rows, ids)
         if name == "dim_customer":
             changed = rows.join(ids, F.col("customer_id") == F.col("_asked"), "left_anti")
             copy = lake.replace(changed.withColumn("_erased", F.lit(False)), copy_of(name))
             left = copy.count()
             report.append((name, rows.count() - left, left))
         else:
+            changed = erase_payloads(rows, ids) if name == "orders_raw" else erase_rows(rows, ids)
             copy = lake.replace(changed, copy_of(name))
             report.append((name, *copy.agg(F.count_if("_erased"), F.count("*")).first()))
     if any(erased for _, erased, _ in report):

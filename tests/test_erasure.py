@@ -61,3 +61,15 @@ def test_only_personal_fields_of_a_payload_change():
         ' { "a":[1,{"customer_id":"x"}], "customer_id" : null,\n"customer_name":null,"t":1.50 } '
     )
     assert erasure.blank_payload("{}") == "{}" and erasure.blank_payload(None) is None
+
+
+def test_messages_without_a_key_are_dealt_out_over_all_tasks(spark):
+    rows = spark.range(1000).selectExpr("id AS offset", "CAST(NULL AS STRING) AS _text")
+    found = spark.createDataFrame([("a",)], "_held string").hint("merge")
+    joined = erasure._match(rows, "_text", found, "_held", "offset")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r[0] for r in joined.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 1000 and max(sizes) < 500
