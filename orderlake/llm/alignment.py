@@ -13,10 +13,9 @@ wherever it stands, and workers keep it. Ranges may end within a word.
 from __future__ import annotations
 
 import json
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import chain
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +38,9 @@ RANGE, JOINED_AT_ONCE = 65_536, 8
 SPLIT_WORD = 1_024
 #: Characters of the texts that a worker aligns together; bounds its memory.
 ALIGNED_AT_ONCE = 250_000
-#: Entries of each of a worker's caches before it is emptied, and the longest word kept.
-CACHE_ENTRIES, CACHED_CHARS = 40_000, 64
+#: Words whose alignment a worker keeps before it drops those met only once, and the longest
+#: word kept.
+CACHE_ENTRIES, CACHED_CHARS = 100_000, 64
 #: Links of more than one in so many occurrences are looked up in a broadcast table, which
 #: therefore can't have more rows than this.
 FREQUENT_LINKS = 50_000
@@ -70,12 +70,19 @@ class Fragment(NamedTuple):
     last_b: list[int] = []
 
 
+class Tokens(NamedTuple):
+    """One side's tokens of several words, end to end."""
+
+    ids: np.ndarray
+    sizes: np.ndarray  #: Tokens of each word.
+
+
 class Aligner:
     """Aligns texts between a byte-level BPE tokenizer (a) and a SentencePiece model (b)."""
 
     def __init__(self, definition: str, model: bytes) -> None:
         # Without special tokens their strings are plain text.
-        self._encoder = BytePairEncoder(json.loads(definition) | {"added_tokens": []}, CACHE_ENTRIES)
+        self._encoder = BytePairEncoder(json.loads(definition) | {"added_tokens": []})
         self._pieces = SentencePieceProcessor(model_proto=model)
         pieces = [self._pieces.id_to_piece(i) for i in range(self._pieces.vocab_size())]
         self._bytes_b = [
@@ -89,83 +96,111 @@ class Aligner:
         # How each token is written: within its side of a group, and at the side's end.
         self._written = [f"{i}{sign}" for i in range(len(self.size_a)) for sign in ",|"]
         self._written += [f"{i}{sign}" for i in range(len(self.size_b)) for sign in ",;"]
-        self._words: dict[str, tuple[bytes, bool]] = {}
-
-    def _pieces_of(self, words: list[str]) -> Iterator[tuple[bytes, bool]]:
-        """Side b's tokens of words with a blank before each, and whether they give the word back."""
-        for word, b in zip(words, self._pieces.encode(words, num_threads=1), strict=True):
-            b = b if word else self._blank
-            same = b"".join([self._bytes_b[i] for i in b]) == b" " + word.encode()
-            yield array("i", b).tobytes(), same
-
-    def tokens(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
-        """Both sides' tokens of texts that start and end where a word may; None if b changes one."""
-        cut = [_words(t) for t in texts]
-        known = self._words
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(known))
-        known.update(zip(new, self._pieces_of(new), strict=True))
-        for a, words in zip(self._encoder.encode_batch([" " + t for t in texts]), cut, strict=True):
-            b, same = zip(*map(known.__getitem__, words))
-            yield (a, np.frombuffer(b"".join(b), np.int32)) if all(same) else None
-        for word in new:
-            if len(word) > CACHED_CHARS:
-                del known[word]
-
-    def align(self, pairs: list[tuple]) -> list[tuple[int, str, bytes]]:
-        """Number, text and links of the groups in each pair of token lists over the same bytes."""
-        if not pairs:
-            return []
-        # All pairs are laid end to end, since each starts and ends with a group.
-        a, b = (np.concatenate([np.asarray(p[side], np.int64) for p in pairs]) for side in (0, 1))
-        ends_a, ends_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
-        last_a, last_b = (
-            y[np.searchsorted(y, x)] == x for x, y in ((ends_a, ends_b), (ends_b, ends_a))
-        )
+        self._written_size = np.array([len(w) for w in self._written])
+        # Tokens of both sides, groups, their text and their links by word; all zero if b changes it.
+        self._words: dict[str, tuple[int, int, int, str, bytes]] = {}
+        self._met_again: set[str] = set()
+
+    def tokens(self, words: list[str]) -> tuple[Tokens, Tokens, np.ndarray]:
+        """Both sides' tokens of words with a blank before each, and which words b gives back."""
+        blanked = [" " + w for w in words]
+        # Side a starts a token at a blank before a visible character, whatever stands before it.
+        starts = [i for i, w in enumerate(words) if not w or w[0].isspace()]
+        ids = self._encoder.encode_once(["".join(blanked[i:j]) for i, j in pairwise([0, *starts, len(words)])])
+        size = np.array([len(w.encode()) for w in blanked])
+        ends = np.searchsorted(self.size_a[ids].cumsum(), size.cumsum(), side="right")
+        a = Tokens(ids, np.diff(ends, prepend=0))
+        cut = [b if w else self._blank for w, b in zip(words, self._pieces.encode(words, num_threads=1), strict=True)]
+        b = Tokens(np.fromiter(chain.from_iterable(cut), np.int32), np.array([len(c) for c in cut]))
+        same = _per_word(self.size_b[b.ids], b.sizes) == size
+        given = b"".join(map(self._bytes_b.__getitem__, b.ids[np.repeat(same, b.sizes)].tolist()))
+        wanted = "".join(compress(blanked, same)).encode()
+        if given != wanted:
+            differ = np.flatnonzero(np.frombuffer(given, np.uint8) != np.frombuffer(wanted, np.uint8))
+            same[np.flatnonzero(same)[np.searchsorted(size[same].cumsum(), differ, side="right")]] = False
+        return a, b, same
+
+    def align(self, a: Tokens, b: Tokens) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """Tokens of both sides, groups, their text and their links, by word.
+
+        Both sides' tokens of a word make up the same bytes, and there are some.
+        """
+        # Words are laid end to end, since each starts and ends with a group.
+        ends_a, ends_b = self.size_a[a.ids].cumsum(), self.size_b[b.ids].cumsum()
+        in_a, in_b = np.zeros((2, ends_a[-1] + 1), bool)
+        in_a[ends_a] = in_b[ends_b] = True
+        last_a, last_b = in_b[ends_a], in_a[ends_b]
         # Between two neighbouring ends lies a stretch of exactly one token of each side.
-        ends = np.sort(np.concatenate([ends_a, ends_b[~last_b]]), kind="stable")
-        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        ends = in_a | in_b
+        token_a, token_b = ((x.cumsum() - x)[ends] for x in (in_a, in_b))
+        links = (a.ids[token_a].astype(np.int64) << 32 | b.ids[token_b]).tobytes()
         # Where each token is written: behind all earlier groups and, for b, its group's a.
         until_a, until_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
-        written = np.empty(len(a) + len(b), np.int64)
+        written = np.empty(len(a.ids) + len(b.ids), np.int64)
         before = np.append(0, until_b)[last_a.cumsum() - last_a]
-        written[np.arange(len(a)) + before] = 2 * a + last_a
-        written[np.arange(len(b)) + until_a[last_b.cumsum() - last_b]] = 2 * (len(self.size_a) + b) + last_b
-        text = list(map(self._written.__getitem__, written.tolist()))
-        size_a, size_b = (np.cumsum([len(p[side]) for p in pairs]) for side in (0, 1))
-        groups = np.searchsorted(until_a, size_a, side="right")
-        linked = np.searchsorted(ends, ends_a[size_a - 1], side="right")
-        found, from_text, from_group, from_link = [], 0, 0, 0
-        for to_text, to_group, to_link in zip(*(x.tolist() for x in (size_a + size_b, groups, linked)), strict=True):
-            found.append((
-                to_group - from_group, "".join(text[from_text:to_text])[:-1], links[from_link:to_link].tobytes()
-            ))
-            from_text, from_group, from_link = to_text, to_group, to_link
-        return found
+        written[np.arange(len(a.ids)) + before] = 2 * a.ids + last_a
+        written[np.arange(len(b.ids)) + until_a[last_b.cumsum() - last_b]] = 2 * (len(self.size_a) + b.ids) + last_b
+        text = "".join(map(self._written.__getitem__, written.tolist()))
+        # Where each word ends among the groups, in their text and among the links.
+        to_a = a.sizes.cumsum() - 1
+        to_group = last_a.cumsum()[to_a]
+        to_text = self._written_size[written].cumsum()[to_a + b.sizes.cumsum()]
+        to_link = 8 * ends.cumsum()[ends_a[to_a]]
+        from_text = from_link = 0
+        for n_a, n_b, n_groups, end, link in zip(
+            *(x.tolist() for x in (a.sizes, b.sizes, np.diff(to_group, prepend=0), to_text, to_link)), strict=True
+        ):
+            yield n_a, n_b, n_groups, text[from_text : end - 1], links[from_link:link]
+            from_text, from_link = end, link
+
+    def _learn(self, words: set[str]) -> list[str]:
+        """Align the words that aren't known yet, and return them."""
+        if len(self._words) > CACHE_ENTRIES:
+            # Most words are rare; those that came back are likely to do so again.
+            self._words = {w: self._words[w] for w in self._met_again}
+            self._met_again = set()
+        new = words.difference(self._words)
+        self._met_again |= words - new
+        new = list(new)
+        if new:
+            a, b, same = self.tokens(new)
+            if same.any():
+                exact = (Tokens(x.ids[np.repeat(same, x.sizes)], x.sizes[same]) for x in (a, b))
+                self._words.update(zip(compress(new, same), self.align(*exact), strict=True))
+            self._words.update(dict.fromkeys(compress(new, ~same), (0, 0, 0, "", b"")))
+        return new
 
     def whole(self, texts: list[str]) -> list[Fragment]:
         """The alignment of texts that start and end where a word may."""
         found, begin = [], 0
         for end in _portions(texts):
-            tokens = list(self.tokens(texts[begin:end]))
-            aligned = iter(self.align([t for t in tokens if t]))
-            found += [
-                Fragment(True, True, *map(len, t), [], [], *next(aligned)) if t else Fragment(exact=False)
-                for t in tokens
-            ]
+            cut = [_words(t) for t in texts[begin:end]]
+            new = self._learn(set().union(*cut))
+            for words in cut:
+                n_a, n_b, n_groups, groups, links = zip(*map(self._words.__getitem__, words))
+                found.append(
+                    Fragment(
+                        True, True, sum(n_a), sum(n_b), [], [], sum(n_groups), ";".join(groups), b"".join(links)
+                    ) if all(n_a) else Fragment(exact=False)
+                )
+            for word in new:
+                if len(word) > CACHED_CHARS:
+                    del self._words[word]
             begin = end
         return found
 
     def _group(self, a: list[int], b: list[int]) -> tuple[int, str, bytes]:
-        return self.align([(a, b)])[0] if a else (0, "", b"")
+        if not a:
+            return 0, "", b""
+        [found] = self.align(*(Tokens(np.array(side), np.array([len(side)])) for side in (a, b)))
+        return found[2:]
 
     def halves(self, word: str, cut: int) -> tuple[Fragment, Fragment]:
         """The fragments of a word before and behind its byte ``cut``; a token is where it ends."""
-        [tokens] = self.tokens([word])
-        if tokens is None:
+        *sides, same = self.tokens([word])
+        if not same[0]:
             return Fragment(exact=False), Fragment(exact=False)
-        a, b = (side.tolist() for side in tokens)
+        a, b = (side.ids.tolist() for side in sides)
         ends_a, ends_b = self.size_a[a].cumsum().tolist(), self.size_b[b].cumsum().tolist()
         common = sorted({0, *ends_a} & {0, *ends_b})
         before = max(e for e in common if e <= cut)
@@ -209,6 +244,11 @@ class Aligner:
         )
 
 
+def _per_word(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each word's values, of which it has as many as its size."""
+    return np.diff(np.append(0, values.cumsum())[sizes.cumsum()], prepend=0)
+
+
 def _portions(texts: list[str]) -> Iterator[int]:
     """Where to cut a list so that each part has about ALIGNED_AT_ONCE characters at most."""
     held = 0

@@ -54,8 +54,7 @@ def byte_alphabet() -> dict[str, int]:
 class BytePairEncoder:
     """Encodes and decodes with the vocabulary, merges and special tokens of a tokenizer."""
 
-    def __init__(self, definition: dict, cache_entries: int = CACHE_ENTRIES) -> None:
-        self._cache_entries = cache_entries
+    def __init__(self, definition: dict) -> None:
         to_byte = byte_alphabet()
         vocabulary = definition["model"]["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
@@ -63,14 +62,15 @@ class BytePairEncoder:
         self.bytes_of = {i: bytes(to_byte[c] for c in t) for t, i in vocabulary.items()}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.bytes_of = _TokenBytes(self.bytes_of)
-        self.byte_ids = np.zeros(256, np.int64)
+        self.byte_ids = np.zeros(256, np.int32)
         for char, byte in to_byte.items():
             self.byte_ids[byte] = vocabulary[char]
         # Sorted keys of all pairs that merge, their ranks, and the token each rank makes.
         keys = np.array([vocabulary[a] << _ID_BITS | vocabulary[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
-        self._keys, self._ranks = np.append(keys[order], _NO_KEY), np.append(order, _NO_RANK)
-        self._made = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
+        self._keys, self._ranks = np.append(keys[order], _NO_KEY), np.append(order, _NO_RANK).astype(np.int32)
+        self._made = np.array([vocabulary[a + b] for a, b in pairs], np.int32)
+        self._byte_ranks = self._rank(*np.broadcast_arrays(self.byte_ids[:, None], self.byte_ids))
         longest_first = sorted(self.special, key=len, reverse=True)
         self._specials = (
             regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
@@ -81,10 +81,10 @@ class BytePairEncoder:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens; a padding token (-1) on either side has none."""
-        key = left << _ID_BITS | right
+        key = left.astype(np.int64) << _ID_BITS | right
         at = np.searchsorted(self._keys, key)
         at[at == len(self._keys)] = -1
-        return np.where(self._keys[at] == key, self._ranks[at], _NO_RANK)
+        return np.where(self._keys[at] == key, self._ranks[at], np.int32(_NO_RANK))
 
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each pre-token, as 32-bit integers."""
@@ -102,12 +102,12 @@ class BytePairEncoder:
     def _merge_block(self, words: list[bytes]) -> list[bytes]:
         size = np.array([len(w) for w in words])
         width = int(size.max()) + 1  # one column of padding at least
-        parts = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8)
-        parts = self.byte_ids[parts.reshape(-1, width)]
+        written = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
         columns = np.arange(width)
-        parts[columns >= size[:, None]] = -1
-        ranks = np.full(parts.shape, _NO_RANK)
-        ranks[:, :-1] = self._rank(parts[:, :-1], parts[:, 1:])
+        inside = columns < size[:, None]
+        parts = np.where(inside, self.byte_ids[written], np.int32(-1))
+        ranks = np.full(parts.shape, _NO_RANK, np.int32)
+        np.copyto(ranks[:, :-1], self._byte_ranks[written[:, :-1], written[:, 1:]], where=inside[:, 1:])
         result, open_rows = parts.copy(), np.arange(len(words))
         while True:
             best = ranks.argmin(axis=1)
@@ -130,7 +130,7 @@ class BytePairEncoder:
             row, before = row[inner], best[inner] - 1
             ranks[row, before] = self._rank(parts[row, before], parts[row, before + 1])
         ends = 4 * ((result >= 0).sum(axis=1) + width * np.arange(len(words)))
-        ids = result.astype(np.int32).tobytes()
+        ids = result.tobytes()
         return [ids[4 * width * i : end] for i, end in enumerate(ends.tolist())]
 
     def _merge_long(self, word: bytes) -> bytes:
@@ -188,7 +188,7 @@ class BytePairEncoder:
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of whole texts; special tokens written in a text count as such."""
         cache = self._cache
-        if len(cache) > self._cache_entries:
+        if len(cache) > CACHE_ENTRIES:
             cache.clear()
         cache.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
         cut = [self._chunks(t) for t in texts]
@@ -203,6 +203,13 @@ class BytePairEncoder:
                 cache.pop(chunk, None)
         return encoded
 
+    def encode_once(self, texts: list[str]) -> np.ndarray:
+        """Token ids of texts without special tokens, end to end; nothing is kept for later texts."""
+        cut = list(chain.from_iterable(map(PRE_TOKEN.findall, texts)))
+        words = list(set(cut))
+        merged = dict(zip(words, self.merge_words([w.encode() for w in words]), strict=True))
+        return np.frombuffer(b"".join(map(merged.__getitem__, cut)), np.int32)
+
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that aren't UTF-8 become U+FFFD, unknown ids nothing."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")

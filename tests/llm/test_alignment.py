@@ -99,6 +99,23 @@ def test_fragments_join_in_any_grouping(files):
     assert from_left == aligner.join(parts[0], aligner.join(parts[1], aligner.join(*parts[2:])))
 
 
+def test_common_words_are_aligned_once_however_many_rare_ones_pass(files, monkeypatch):
+    monkeypatch.setattr(alignment, "CACHE_ENTRIES", 50)
+    aligner = alignment.Aligner(bpe.read_definition(files[0]), token_counts.read_model(files[1]))
+    pieces, encoded = aligner._pieces, Counter()
+
+    class Counting:
+        def encode(self, words, **options):
+            encoded.update(words)
+            return pieces.encode(words, **options)
+
+    aligner._pieces = Counting()
+    for i in range(10):
+        aligner.whole([" ".join(["common", *(f"rare{i}x{j}" for j in range(40)), "words"])])
+    assert encoded["common"] == encoded["words"] == 1
+    assert len(aligner._words) <= 50 + 42
+
+
 def test_an_empty_table_has_no_alignment(spark, make_docs, files):
     lake = Lake.fresh(spark)
     aligned = alignment.align_texts(
